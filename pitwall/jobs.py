@@ -160,3 +160,211 @@ def append_table_twice(spark: SparkSession, folder: str) -> DataFrame:
     batch = table(spark, folder, "results")
     append_table(batch, target, lake.fmt)
     return append_table(batch, target, lake.fmt)
+
+
+# ---------------------------------------------------------------- analytics
+
+from pitwall.functions.columns import preview_rows  # noqa: E402
+from pitwall.operators.numbering import sequential_id  # noqa: E402
+from pitwall.plans import championship, corrections, laps, quality  # noqa: E402
+
+DELIVERED = ("circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops", "lap_times")
+
+
+def _t(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    return [table(spark, folder, n) for n in names]
+
+
+def fastest_lap_per_race(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.fastest_lap_per_race(*_t(spark, folder, "lap_times"))
+
+
+def lap_stats_per_driver_race(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_stats_per_driver_race(*_t(spark, folder, "lap_times"))
+
+
+def lap_time_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_time_percentiles(*_t(spark, folder, "lap_times"))
+
+
+def approx_distinct_drivers_per_season(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.approx_distinct_drivers_per_season(*_t(spark, folder, "lap_times", "races"))
+
+
+def gap_to_leader(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.gap_to_leader(*_t(spark, folder, "lap_times"))
+
+
+def laps_led(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.laps_led(*_t(spark, folder, "lap_times"))
+
+
+def race_stints(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.race_stints(*_t(spark, folder, "lap_times", "pit_stops"))
+
+
+def pit_stop_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pit_stop_summary(*_t(spark, folder, "pit_stops"))
+
+
+def pit_stop_by_constructor_season(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pit_stop_by_constructor_season(*_t(spark, folder, "pit_stops", "results", "races"))
+
+
+def lap_overtakes(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_overtakes(*_t(spark, folder, "lap_times"))
+
+
+def circuit_lap_records(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.circuit_lap_records(*_t(spark, folder, "lap_times", "races"))
+
+
+def career_laps_by_driver(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.career_laps_by_driver(*_t(spark, folder, "lap_times"))
+
+
+def dedup_lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.dedup_lap_times(*_t(spark, folder, "lap_times"))
+
+
+def teammate_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.teammate_head_to_head(*_t(spark, folder, "results", "races"))
+
+
+def driver_age_at_first_win(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.driver_age_at_first_win(*_t(spark, folder, "drivers", "results", "races"))
+
+
+def qualifying_best_time(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.qualifying_best_time(*_t(spark, folder, "qualifying"))
+
+
+def dnf_rate_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.dnf_rate_by_season(*_t(spark, folder, "results", "races"))
+
+
+def dnf_rate_by_constructor_season(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.dnf_rate_by_constructor_season(*_t(spark, folder, "results", "races"))
+
+
+def circuit_history(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.circuit_history(*_t(spark, folder, "circuits", "races"))
+
+
+def points_rescore_standings(spark: SparkSession, folder: str, scale=championship.DEFAULT_POINTS_SCALE) -> DataFrame:
+    return championship.points_rescore_standings(*_t(spark, folder, "results", "races"), scale=scale)
+
+
+def season_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.season_calendar(*_t(spark, folder, "races"))
+
+
+def driver_season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.driver_season_standings(*_t(spark, folder, "results", "races"))
+
+
+def constructor_season_standings(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.constructor_season_standings(*_t(spark, folder, "results", "races"))
+
+
+def driver_points_running_total(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.driver_points_running_total(*_t(spark, folder, "results", "races"))
+
+
+def constructor_race_points(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.constructor_race_points(*_t(spark, folder, "results"))
+
+
+def driver_career_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.driver_career_summary(*_t(spark, folder, "results", "races", "qualifying", "drivers"))
+
+
+def race_winners(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.race_winners(*_t(spark, folder, "races", "results", "drivers", "constructors"))
+
+
+def race_results_enriched(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.race_results_enriched(
+        *_t(spark, folder, "results", "races", "circuits", "drivers", "constructors")
+    )
+
+
+def pole_to_win_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.pole_to_win_by_circuit(*_t(spark, folder, "races", "qualifying", "results", "circuits"))
+
+
+def positions_gained(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.positions_gained(*_t(spark, folder, "results", "races"))
+
+
+def orphan_references(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.orphan_references({n: table(spark, folder, n) for n in DELIVERED})
+
+
+def duplicate_rows_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.duplicate_rows_report({n: table(spark, folder, n) for n in DELIVERED + ("result_feed",)})
+
+
+def missing_value_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.missing_value_profile({n: table(spark, folder, n) for n in DELIVERED + ("result_feed",)})
+
+
+def invalid_dates_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.invalid_dates_report(*_t(spark, folder, "drivers", "races"))
+
+
+def dedup_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.dedup_drivers(*_t(spark, folder, "drivers"))
+
+
+def scan_results_feed_permissive(spark: SparkSession, folder: str) -> DataFrame:
+    return corrections.parse_feed(*_t(spark, folder, "result_feed"))
+
+
+def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the quarantine table of bad feed lines and return it."""
+    lake = fresh_lake(spark)
+    from pitwall.plans.lake import create_layers
+
+    create_layers(spark, lake, ["tracking"])
+    bad = corrections.quarantine_bad_feed_lines(*_t(spark, folder, "result_feed"))
+    return append_table(bad, lake.table("tracking", "feed_quarantine"), lake.fmt)
+
+
+def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Upsert the feed into a results table, twice, showing the merge is idempotent."""
+    from pitwall.plans.lake import create_layers, replace_table
+
+    lake = fresh_lake(spark)
+    create_layers(spark, lake, ["silver", "tracking"])
+    results, feed = _t(spark, folder, "results", "result_feed")
+    target = lake.table("silver", "results_merged")
+    parsed = corrections.parse_feed(feed)
+    append_table(
+        parsed.where(parsed.resultId.isNull()).join(feed, corrections.FEED_KEYS).select("path", "line_no", "line"),
+        lake.table("tracking", "feed_without_id"),
+        lake.fmt,
+    )
+    replace_table(spark, corrections.merge_result_corrections(results, parsed), target, lake.fmt)
+    return replace_table(spark, corrections.merge_result_corrections(spark.table(target), parsed), target, lake.fmt)
+
+
+def preview_races(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
+    return preview_rows(*_t(spark, folder, "races"), n=n)
+
+
+def sequential_id_laps(spark: SparkSession, folder: str) -> DataFrame:
+    lap_times = table(spark, folder, "lap_times")
+    return sequential_id(lap_times, lap_times.columns, "lap_row_id")
+
+
+def upsert_lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the lap delivery into an empty keyed table twice; laps never duplicate."""
+    from pitwall.plans.lake import create_layers, upsert_table
+
+    lake = fresh_lake(spark)
+    create_layers(spark, lake, ["gold"])
+    delivery = table(spark, folder, "lap_times")
+    target = lake.table("gold", "lap_times_keyed")
+    upsert_table(spark, delivery, target, laps.LAP_KEY, lake.fmt)
+    return upsert_table(spark, delivery, target, laps.LAP_KEY, lake.fmt)

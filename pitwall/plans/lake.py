@@ -87,3 +87,34 @@ def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]
         for layer, name in tables
     ]
     return reduce(DataFrame.unionAll, parts)
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
+    """Make ``df`` the new content of table ``name``, even when ``df`` reads that table.
+
+    The new content is written completely to a staging table first; only then
+    is the old table dropped and the staging table renamed into its place.
+    """
+    staging = f"{name}__staging"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    df.write.format(fmt).mode("errorifexists").saveAsTable(staging)
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
+    return spark.table(name)
+
+
+def upsert_table(
+    spark: SparkSession, delivery: DataFrame, name: str, keys: list[str], fmt: str = "parquet"
+) -> DataFrame:
+    """Merge a delivery into a keyed table: new keys are inserted, existing keys take the delivered values.
+
+    Repeated delivery rows of one key are identical, so one is kept. Rerunning
+    the same delivery changes nothing.
+    """
+    incoming = delivery.dropDuplicates(keys)
+    if not spark.catalog.tableExists(name):
+        incoming.write.format(fmt).mode("errorifexists").saveAsTable(name)
+        return spark.table(name)
+    current = spark.table(name)
+    kept = current.join(incoming.select(*keys), keys, "left_anti")
+    return replace_table(spark, kept.unionByName(incoming), name, fmt)
