@@ -14,9 +14,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans import ingest, publish
+from pitwall.functions.columns import preview_rows
+from pitwall.operators.numbering import sequential_id
+from pitwall.plans import championship, corrections, ingest, laps, publish, quality
 from pitwall.plans.ingest import LoadOptions, parquet_folder
-from pitwall.plans.lake import Lake, append_table, row_counts
+from pitwall.plans.lake import Lake, append_table, create_layers, replace_table, row_counts, upsert_table
 from pitwall.sources import schemas
 from pitwall.sources.readers import scan_parquet
 from pitwall.workspace import new_folder
@@ -153,8 +155,6 @@ def resume_ingest_after_stop(spark: SparkSession, folder: str, k: int = 4, ancho
 def append_table_twice(spark: SparkSession, folder: str) -> DataFrame:
     """Append the same results batch twice to a new table: every row appears twice."""
     lake = fresh_lake(spark)
-    from pitwall.plans.lake import create_layers
-
     create_layers(spark, lake, ["silver"])
     target = lake.table("silver", "results_appended")
     batch = table(spark, folder, "results")
@@ -164,9 +164,6 @@ def append_table_twice(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analytics
 
-from pitwall.functions.columns import preview_rows  # noqa: E402
-from pitwall.operators.numbering import sequential_id  # noqa: E402
-from pitwall.plans import championship, corrections, laps, quality  # noqa: E402
 
 DELIVERED = ("circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops", "lap_times")
 
@@ -324,8 +321,6 @@ def scan_results_feed_permissive(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine table of bad feed lines and return it."""
     lake = fresh_lake(spark)
-    from pitwall.plans.lake import create_layers
-
     create_layers(spark, lake, ["tracking"])
     bad = corrections.quarantine_bad_feed_lines(*_t(spark, folder, "result_feed"))
     return append_table(bad, lake.table("tracking", "feed_quarantine"), lake.fmt)
@@ -333,8 +328,6 @@ def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the feed into a results table, twice, showing the merge is idempotent."""
-    from pitwall.plans.lake import create_layers, replace_table
-
     lake = fresh_lake(spark)
     create_layers(spark, lake, ["silver", "tracking"])
     results, feed = _t(spark, folder, "results", "result_feed")
@@ -360,8 +353,6 @@ def sequential_id_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_lap_times(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the lap delivery into an empty keyed table twice; laps never duplicate."""
-    from pitwall.plans.lake import create_layers, upsert_table
-
     lake = fresh_lake(spark)
     create_layers(spark, lake, ["gold"])
     delivery = table(spark, folder, "lap_times")
