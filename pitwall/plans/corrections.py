@@ -34,14 +34,15 @@ def parse_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*FEED_KEYS, parsed.alias("_r")).select(*FEED_KEYS, *[F.col(f"_r.{f}").alias(f) for f in FIELDS])
 
 
-def _kind(value: F.Column) -> F.Column:
-    return F.schema_of_variant(value)
+def _parsed_object(line: F.Column) -> tuple[F.Column, F.Column]:
+    """The line as a VARIANT and whether it is one JSON object."""
+    doc = F.try_parse_json(F.trim(line))
+    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
+    return doc, is_object
 
 
-def _acceptable(value: F.Column, dtype: T.DataType) -> F.Column:
-    """True when a JSON value is null, the missing-value token, or of the field's kind."""
-    kind = _kind(value)
-    is_token = F.try_variant_get(value, "$", "string") == F.lit(NULL_TOKEN)
+def _fits(kind: F.Column, is_token: F.Column, dtype: T.DataType) -> F.Column:
+    """True when a JSON value (given by its kind) is absent, null, the missing-value token or of the field's kind."""
     integer = kind.isin(*_INTEGER_KINDS)
     number = integer | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
     if isinstance(dtype, (T.IntegerType, T.LongType)):
@@ -50,7 +51,13 @@ def _acceptable(value: F.Column, dtype: T.DataType) -> F.Column:
         fits = number
     else:
         fits = (kind == "STRING") | number
-    return value.isNull() | (kind == "VOID") | (is_token & (kind == "STRING")) | fits
+    return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & is_token) | fits
+
+
+def unparseable_lines(feed: DataFrame) -> DataFrame:
+    """Feed lines that are not one JSON object."""
+    _, is_object = _parsed_object(F.col("line"))
+    return feed.where(~is_object).select("path", "line_no", "line", F.lit("unparseable").alias("reason"))
 
 
 def quarantine_bad_feed_lines(feed: DataFrame) -> DataFrame:
@@ -58,24 +65,33 @@ def quarantine_bad_feed_lines(feed: DataFrame) -> DataFrame:
 
     unparseable: not one JSON object; missing_id: resultId absent, null, the
     token or not a JSON integer; bad_value: another known field holds a value
-    of the wrong kind.
+    of the wrong kind. The kind of every field is read once from the VARIANT
+    form of the line, then the rules are checked on those kinds.
     """
-    doc = F.try_parse_json(F.trim(F.col("line")))
-    with_doc = feed.select("path", "line_no", "line", doc.alias("_doc"))
-    fields = {f.name: F.try_variant_get(F.col("_doc"), f"$.{f.name}", "variant") for f in schemas.RESULTS.fields}
-    unparseable = F.col("_doc").isNull() | ~F.coalesce(_kind(F.col("_doc")).startswith("OBJECT"), F.lit(False))
-    rid = fields["resultId"]
-    missing_id = rid.isNull() | ~F.coalesce(_kind(rid).isin(*_INTEGER_KINDS), F.lit(False))
+    doc, is_object = _parsed_object(F.col("line"))
+    kinds = feed.select(
+        "path", "line_no", "line", is_object.alias("_object"),
+        *[
+            F.schema_of_variant(F.try_variant_get(doc, f"$.{f.name}", "variant")).alias(f"_k{i}")
+            for i, f in enumerate(schemas.RESULTS.fields)
+        ],
+        *[
+            (F.try_variant_get(doc, f"$.{f.name}", "string") == F.lit(NULL_TOKEN)).alias(f"_t{i}")
+            for i, f in enumerate(schemas.RESULTS.fields)
+        ],
+    )
+    id_kind = F.col("_k0")
+    missing_id = ~F.coalesce(id_kind.isin(*_INTEGER_KINDS), F.lit(False))
     bad_value = F.lit(False)
-    for f in schemas.RESULTS.fields:
-        if f.name != "resultId":
-            bad_value = bad_value | ~F.coalesce(_acceptable(fields[f.name], f.dataType), F.lit(True))
+    for i, f in enumerate(schemas.RESULTS.fields):
+        if i > 0:
+            bad_value = bad_value | ~F.coalesce(_fits(F.col(f"_k{i}"), F.col(f"_t{i}"), f.dataType), F.lit(True))
     reason = (
-        F.when(unparseable, "unparseable")
+        F.when(~F.col("_object"), "unparseable")
         .when(missing_id, "missing_id")
         .when(bad_value, "bad_value")
     )
-    return with_doc.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return kinds.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
 def latest_versions(parsed_feed: DataFrame) -> DataFrame:
