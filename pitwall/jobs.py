@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.functions.columns import preview_rows
 from pitwall.operators.numbering import sequential_id
-from pitwall.plans import championship, corrections, ingest, laps, publish, quality
+from pitwall.plans import championship, corrections, ingest, laps, pace, prediction, publish, quality, ratings
+from pitwall.plans.export import export_by_season, read_export
 from pitwall.plans.ingest import LoadOptions, parquet_folder
 from pitwall.plans.lake import Lake, append_table, create_layers, replace_table, row_counts, upsert_table
 from pitwall.sources import schemas
@@ -359,3 +360,30 @@ def upsert_lap_times(spark: SparkSession, folder: str) -> DataFrame:
     target = lake.table("gold", "lap_times_keyed")
     upsert_table(spark, delivery, target, laps.LAP_KEY, lake.fmt)
     return upsert_table(spark, delivery, target, laps.LAP_KEY, lake.fmt)
+
+
+def export_results_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the enriched results by season twice into one folder and read them back."""
+    enriched = championship.race_results_enriched(
+        *_t(spark, folder, "results", "races", "circuits", "drivers", "constructors")
+    )
+    target = new_folder(spark, "export")
+    for _ in range(2):
+        export_by_season(enriched, target)
+    return read_export(spark, target, enriched.columns)
+
+
+def driver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
+    return ratings.driver_pagerank(*_t(spark, folder, "results"))
+
+
+def lap_pace_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    return pace.lap_pace_clusters(*_t(spark, folder, "lap_times"))
+
+
+def predict_finish_position(spark: SparkSession, folder: str, split_year: int = 2020) -> DataFrame:
+    """Train on races before ``split_year``, save the model, score the later races."""
+    model_path = new_folder(spark, "model")
+    return prediction.train_and_score(
+        *_t(spark, folder, "results", "races", "qualifying"), model_path=model_path, split_year=split_year
+    )
