@@ -47,12 +47,12 @@ def combine_date_clock(day: Column | str, clock: Column | str) -> Column:
     """Timestamp of the wall-clock ``clock`` on ``day`` in the session time zone.
 
     NULL when the day or clock is NULL, the clock does not have exactly three
-    numeric parts, or the moment does not exist (hour 25, minute 60).
+    numeric parts, or the moment does not exist (hour 25, minute 60, second 60).
     """
     d = _col(day)
     hour, minute, second, three = clock_parts(clock)
     stamp = F.try_make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hour, minute, second)
-    return F.when(three & d.isNotNull(), stamp)
+    return F.when(three & d.isNotNull() & (second < 60), stamp)
 
 
 def race_start(day: Column | str, clock: Column | str) -> Column:

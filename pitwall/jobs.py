@@ -387,3 +387,41 @@ def predict_finish_position(spark: SparkSession, folder: str, split_year: int =
     return prediction.train_and_score(
         *_t(spark, folder, "results", "races", "qualifying"), model_path=model_path, split_year=split_year
     )
+
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) for the jobs above
+# whose result is a direct function of the delivered tables.
+
+INGEST_PIT_STOPS_SQL = ingest.ingest_pit_stops_sql(DEFAULT_ANCHOR_DATE.isoformat())
+
+_APPENDED = [(d.layer, n) for n, d in ingest.DATASETS.items()]
+_PUBLISHED_ONLY = {"seasons": "races", "driverStandings": "results", "constructorStandings": "results",
+                   "constructorResults": "results"}
+
+RERUN_INGEST_PUBLISH_SQL = "\nUNION ALL\n".join(
+    ["SELECT 'tracking' AS layer, 'summary' AS table_name, 0::BIGINT AS row_count"]
+    + [f"SELECT '{layer}', '{name}', (2 * count(*))::BIGINT FROM {name}" for layer, name in _APPENDED]
+    + [f"SELECT 'gold', '{name}', count(*)::BIGINT FROM {source}" for name, source in _PUBLISHED_ONLY.items()]
+    + [f"SELECT 'gold', '{name}', count(*)::BIGINT FROM {name}" for name in _SILVER]
+)
+
+RESUME_INGEST_AFTER_STOP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{layer}' AS layer, '{name}' AS table_name, ({2 if i < 4 else 1} * count(*))::BIGINT AS row_count FROM {name}"
+    for i, (layer, name) in enumerate(_APPENDED)
+)
+
+APPEND_TABLE_TWICE_SQL = "SELECT * FROM results UNION ALL SELECT * FROM results"
+
+PREVIEW_RACES_SQL = """
+SELECT * FROM races
+ORDER BY raceId NULLS FIRST, year NULLS FIRST, round NULLS FIRST, circuitId NULLS FIRST, name NULLS FIRST,
+         date NULLS FIRST, time NULLS FIRST, url NULLS FIRST
+LIMIT 20
+"""
+
+SEQUENTIAL_ID_LAPS_SQL = """
+SELECT row_number() OVER (ORDER BY raceId NULLS FIRST, driverId NULLS FIRST, lap NULLS FIRST, position NULLS FIRST,
+                                   time NULLS FIRST, milliseconds NULLS FIRST)::BIGINT AS lap_row_id, *
+FROM lap_times
+"""

@@ -320,3 +320,204 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     return per_race.groupBy("year", "driverId", "teammateId").agg(
         F.count(F.lit(1)).alias("races_together"), F.sum("ahead").cast("bigint").alias("ahead")
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what each
+# query returns; the test suite compares the DataFrame jobs with it.
+
+_ISO_DATE_SQL = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN try_strptime({0}, '%Y-%m-%d')::DATE END"
+)
+_RESULTS_YEAR_SQL = """
+r AS (SELECT DISTINCT * FROM results),
+y AS (SELECT DISTINCT raceId, year FROM races),
+ry AS (SELECT r.*, y.year FROM r JOIN y ON y.raceId = r.raceId)"""
+
+DRIVER_SEASON_STANDINGS_SQL = f"""
+WITH {_RESULTS_YEAR_SQL},
+s AS (SELECT year, driverId, sum(coalesce(points::DOUBLE, 0)) AS points,
+             count(*) FILTER (WHERE position = 1) AS wins, count(DISTINCT raceId) AS races
+      FROM ry GROUP BY year, driverId)
+SELECT year, driverId, points, wins::BIGINT AS wins, races::BIGINT AS races,
+       (rank() OVER (PARTITION BY year ORDER BY points DESC, wins DESC))::INT AS position
+FROM s
+"""
+
+CONSTRUCTOR_SEASON_STANDINGS_SQL = f"""
+WITH {_RESULTS_YEAR_SQL},
+s AS (SELECT year, constructorId, sum(coalesce(points::DOUBLE, 0)) AS points,
+             count(*) FILTER (WHERE position = 1) AS wins
+      FROM ry GROUP BY year, constructorId)
+SELECT year, constructorId, points, wins::BIGINT AS wins,
+       (rank() OVER (PARTITION BY year ORDER BY points DESC, wins DESC))::INT AS position
+FROM s
+"""
+
+POINTS_RESCORE_STANDINGS_SQL = f"""
+WITH {_RESULTS_YEAR_SQL},
+s AS (SELECT year, driverId,
+             sum(CASE WHEN position BETWEEN 1 AND 10 THEN [25, 18, 15, 12, 10, 8, 6, 4, 2, 1][position]
+                      ELSE 0 END)::DOUBLE AS points
+      FROM ry GROUP BY year, driverId)
+SELECT year, driverId, points, (rank() OVER (PARTITION BY year ORDER BY points DESC))::INT AS position FROM s
+"""
+
+DRIVER_POINTS_RUNNING_TOTAL_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM results),
+d AS (SELECT DISTINCT raceId, year, {_ISO_DATE_SQL.format('date')} AS race_date FROM races),
+j AS (SELECT r.resultId, d.year, r.raceId, r.driverId, r.points, r.position, d.race_date
+      FROM r JOIN d ON d.raceId = r.raceId WHERE d.race_date IS NOT NULL)
+SELECT resultId, year, raceId, driverId,
+       sum(coalesce(points::DOUBLE, 0)) OVER w AS points_to_date,
+       (sum(CASE WHEN position = 1 THEN 1 ELSE 0 END) OVER w)::BIGINT AS wins_to_date
+FROM j WINDOW w AS (PARTITION BY year, driverId ORDER BY race_date, raceId
+                    RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+CONSTRUCTOR_RACE_POINTS_SQL = """
+SELECT raceId, constructorId, sum(coalesce(points::DOUBLE, 0)) AS points, count(*)::BIGINT AS cars
+FROM (SELECT DISTINCT * FROM results) GROUP BY raceId, constructorId
+"""
+
+POSITIONS_GAINED_SQL = f"""
+WITH {_RESULTS_YEAR_SQL}
+SELECT year, driverId, count(*)::BIGINT AS finishes, avg((grid - position)::DOUBLE) AS avg_gain
+FROM ry WHERE position IS NOT NULL AND grid > 0 GROUP BY year, driverId
+"""
+
+DNF_RATE_BY_SEASON_SQL = f"""
+WITH {_RESULTS_YEAR_SQL}
+SELECT year, count(*)::BIGINT AS entries, count(*) FILTER (WHERE position IS NULL)::BIGINT AS unclassified,
+       (count(*) FILTER (WHERE position IS NULL))::DOUBLE / count(*) AS rate
+FROM ry GROUP BY year
+"""
+
+DNF_RATE_BY_CONSTRUCTOR_SEASON_SQL = f"""
+WITH {_RESULTS_YEAR_SQL}
+SELECT year, constructorId, count(*)::BIGINT AS entries,
+       count(*) FILTER (WHERE position IS NULL)::BIGINT AS unclassified,
+       (count(*) FILTER (WHERE position IS NULL))::DOUBLE / count(*) AS rate
+FROM ry GROUP BY year, constructorId
+"""
+
+SEASON_CALENDAR_SQL = f"""
+WITH r AS (SELECT DISTINCT raceId, year, {_ISO_DATE_SQL.format('date')} AS race_date FROM races)
+SELECT year, count(DISTINCT raceId)::BIGINT AS races, min(race_date) AS first_date, max(race_date) AS last_date
+FROM r GROUP BY year
+"""
+
+CIRCUIT_HISTORY_SQL = """
+WITH r AS (SELECT DISTINCT raceId, circuitId, year FROM races),
+h AS (SELECT circuitId, count(*) AS races, min(year) AS first_year, max(year) AS last_year FROM r GROUP BY circuitId)
+SELECT c.circuitId, c.name, c.country, coalesce(h.races, 0)::BIGINT AS races,
+       h.first_year::INT AS first_year, h.last_year::INT AS last_year
+FROM circuits AS c LEFT JOIN h ON h.circuitId = c.circuitId
+"""
+
+_LAP_TIME_MS_SQL = (
+    "CASE WHEN regexp_full_match({0}, '([0-9]{{1,2}}):([0-5][0-9])\\.([0-9]{{3}})') THEN "
+    "regexp_extract({0}, '([0-9]{{1,2}}):([0-5][0-9])\\.([0-9]{{3}})', 1)::BIGINT * 60000 + "
+    "regexp_extract({0}, '([0-9]{{1,2}}):([0-5][0-9])\\.([0-9]{{3}})', 2)::BIGINT * 1000 + "
+    "regexp_extract({0}, '([0-9]{{1,2}}):([0-5][0-9])\\.([0-9]{{3}})', 3)::BIGINT END"
+)
+
+QUALIFYING_BEST_TIME_SQL = f"""
+WITH q AS (SELECT qualifyId, raceId, driverId, {_LAP_TIME_MS_SQL.format('q1')} AS t1,
+                  {_LAP_TIME_MS_SQL.format('q2')} AS t2, {_LAP_TIME_MS_SQL.format('q3')} AS t3 FROM qualifying)
+SELECT qualifyId, raceId, driverId,
+       ((t1 IS NOT NULL)::INT + (t2 IS NOT NULL)::INT + (t3 IS NOT NULL)::INT)::INT AS sessions,
+       least(t1, t2, t3)::BIGINT AS best_ms
+FROM q
+"""
+
+_NAMES_SQL = """
+d AS (SELECT DISTINCT driverId, struct_extract(name, 'forename') AS forename,
+                      struct_extract(name, 'surname') AS surname FROM drivers)"""
+
+DRIVER_AGE_AT_FIRST_WIN_SQL = f"""
+WITH rd AS (SELECT DISTINCT raceId, {_ISO_DATE_SQL.format('date')} AS race_date FROM races),
+w AS (SELECT DISTINCT r.driverId, rd.race_date, r.raceId
+      FROM results AS r JOIN rd ON rd.raceId = r.raceId WHERE r.positionOrder = 1 AND rd.race_date IS NOT NULL),
+f AS (SELECT driverId, min(race_date) AS first_win_date FROM w GROUP BY driverId),
+fr AS (SELECT f.driverId, f.first_win_date, min(w.raceId) AS first_win_raceId
+       FROM f JOIN w ON w.driverId = f.driverId AND w.race_date = f.first_win_date
+       GROUP BY f.driverId, f.first_win_date),
+b AS (SELECT DISTINCT driverId, {_ISO_DATE_SQL.format('dob')} AS dob FROM drivers)
+SELECT fr.driverId, fr.first_win_date, fr.first_win_raceId,
+       (year(fr.first_win_date) - year(b.dob)
+        - CASE WHEN month(fr.first_win_date) > month(b.dob)
+                 OR (month(fr.first_win_date) = month(b.dob) AND day(fr.first_win_date) >= day(b.dob))
+               THEN 0 ELSE 1 END)::INT AS age_years
+FROM fr LEFT JOIN b ON b.driverId = fr.driverId
+"""
+
+RACE_WINNERS_SQL = f"""
+WITH w AS (SELECT raceId, driverId, min(constructorId) AS constructorId
+           FROM (SELECT DISTINCT * FROM results) WHERE positionOrder = 1 GROUP BY raceId, driverId),
+ra AS (SELECT DISTINCT raceId, year, name, date FROM races),
+{_NAMES_SQL},
+c AS (SELECT DISTINCT constructorId, name FROM constructors)
+SELECT w.raceId, w.driverId, ra.year, ra.name AS race_name, {_ISO_DATE_SQL.format('ra.date')} AS date,
+       d.forename, d.surname, w.constructorId, c.name AS constructor_name
+FROM w JOIN ra ON ra.raceId = w.raceId
+LEFT JOIN d ON d.driverId = w.driverId
+LEFT JOIN c ON c.constructorId = w.constructorId
+"""
+
+RACE_RESULTS_ENRICHED_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM results),
+ra AS (SELECT DISTINCT raceId, year, name, date, circuitId FROM races),
+ci AS (SELECT DISTINCT circuitId, name FROM circuits),
+{_NAMES_SQL},
+c AS (SELECT DISTINCT constructorId, name FROM constructors)
+SELECT r.resultId, r.raceId, ra.year, ra.name AS race_name, {_ISO_DATE_SQL.format('ra.date')} AS race_date,
+       ci.name AS circuit_name, r.driverId, d.forename, d.surname, r.constructorId, c.name AS constructor_name,
+       r.positionOrder, r.points, r.statusId
+FROM r LEFT JOIN ra ON ra.raceId = r.raceId
+LEFT JOIN ci ON ci.circuitId = ra.circuitId
+LEFT JOIN d ON d.driverId = r.driverId
+LEFT JOIN c ON c.constructorId = r.constructorId
+"""
+
+POLE_TO_WIN_BY_CIRCUIT_SQL = """
+WITH poles AS (SELECT DISTINCT raceId, driverId FROM qualifying WHERE position = 1),
+wins AS (SELECT DISTINCT raceId, driverId FROM results WHERE positionOrder = 1),
+counted AS (SELECT DISTINCT raceId FROM poles WHERE raceId IN (SELECT raceId FROM wins)),
+conv AS (SELECT DISTINCT p.raceId FROM poles AS p JOIN wins AS w ON p.raceId = w.raceId AND p.driverId = w.driverId),
+ra AS (SELECT DISTINCT raceId, circuitId FROM races),
+per AS (SELECT ra.circuitId, c.raceId, CASE WHEN c.raceId IN (SELECT raceId FROM conv) THEN 1 ELSE 0 END AS won
+        FROM counted AS c JOIN ra ON ra.raceId = c.raceId),
+ci AS (SELECT DISTINCT circuitId, name FROM circuits)
+SELECT per.circuitId, ci.name AS circuit_name, count(*)::BIGINT AS races, sum(won)::BIGINT AS pole_wins,
+       sum(won)::DOUBLE / count(*) AS rate
+FROM per LEFT JOIN ci ON ci.circuitId = per.circuitId GROUP BY per.circuitId, ci.name
+"""
+
+DRIVER_CAREER_SUMMARY_SQL = f"""
+WITH r AS (SELECT DISTINCT * FROM results),
+y AS (SELECT DISTINCT raceId, year FROM races),
+{_NAMES_SQL},
+c AS (SELECT r.driverId, count(DISTINCT r.raceId) AS races, count(*) FILTER (WHERE r.position = 1) AS wins,
+             count(*) FILTER (WHERE r.position BETWEEN 1 AND 3) AS podiums,
+             sum(coalesce(r.points::DOUBLE, 0)) AS points, min(y.year) AS first_year, max(y.year) AS last_year
+      FROM r LEFT JOIN y ON y.raceId = r.raceId GROUP BY r.driverId),
+p AS (SELECT driverId, count(DISTINCT raceId) AS poles FROM qualifying WHERE position = 1 GROUP BY driverId)
+SELECT c.driverId, d.forename, d.surname, c.races::BIGINT AS races, c.wins::BIGINT AS wins,
+       c.podiums::BIGINT AS podiums, c.points, coalesce(p.poles, 0)::BIGINT AS poles,
+       c.first_year::INT AS first_year, c.last_year::INT AS last_year
+FROM c LEFT JOIN p ON p.driverId = c.driverId LEFT JOIN d ON d.driverId = c.driverId
+"""
+
+TEAMMATE_HEAD_TO_HEAD_SQL = f"""
+WITH {_RESULTS_YEAR_SQL},
+c AS (SELECT year, raceId, constructorId, driverId, min(positionOrder) AS place
+      FROM ry GROUP BY year, raceId, constructorId, driverId),
+p AS (SELECT a.year, a.driverId, b.driverId AS teammateId, a.raceId,
+             max(CASE WHEN a.place < b.place THEN 1 ELSE 0 END) AS ahead
+      FROM c AS a JOIN c AS b ON a.raceId = b.raceId AND a.constructorId = b.constructorId
+                              AND a.driverId <> b.driverId
+      GROUP BY a.year, a.driverId, b.driverId, a.raceId)
+SELECT year, driverId, teammateId, count(*)::BIGINT AS races_together, sum(ahead)::BIGINT AS ahead
+FROM p GROUP BY year, driverId, teammateId
+"""

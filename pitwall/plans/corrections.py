@@ -111,3 +111,63 @@ def merge_result_corrections(results: DataFrame, parsed_feed: DataFrame) -> Data
     base = results.dropDuplicates(["resultId"]).select(*FIELDS)
     kept = base.join(winners.select("resultId"), "resultId", "left_anti")
     return kept.unionByName(winners)
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what each
+# query returns; the test suite compares the DataFrame jobs with it.
+
+def _field_sql(field: T.StructField) -> str:
+    path = f"'$.{field.name}'"
+    kind = f"json_type(line, {path})"
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        sql_type = "INTEGER" if isinstance(field.dataType, T.IntegerType) else "BIGINT"
+        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN try_cast(line->>{path} AS {sql_type}) END"
+    elif isinstance(field.dataType, T.FloatType):
+        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(line->>{path} AS FLOAT) END"
+    else:
+        value = f"CASE WHEN {kind} <> 'NULL' THEN line->>{path} END"
+    return f"CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN {value} END AS {field.name}"
+
+
+PARSE_FEED_SQL = (
+    "SELECT path, line_no, received_at, "
+    + ", ".join(_field_sql(f) for f in schemas.RESULTS.fields)
+    + " FROM result_feed"
+)
+
+_COLUMNS_SQL = ", ".join(FIELDS)
+
+MERGE_RESULT_CORRECTIONS_SQL = f"""
+WITH f AS ({PARSE_FEED_SQL}),
+v AS (SELECT * FROM f WHERE resultId IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY resultId ORDER BY received_at DESC, path DESC, line_no DESC) = 1),
+b AS (SELECT DISTINCT * FROM results)
+SELECT {_COLUMNS_SQL} FROM b WHERE resultId NOT IN (SELECT resultId FROM v)
+UNION ALL
+SELECT {_COLUMNS_SQL} FROM v
+"""
+
+
+def _fits_sql(field: T.StructField) -> str:
+    path = f"'$.{field.name}'"
+    kind = f"json_type(trim(line), {path})"
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        kinds = "'BIGINT', 'UBIGINT'"
+    elif isinstance(field.dataType, T.FloatType):
+        kinds = "'BIGINT', 'UBIGINT', 'DOUBLE'"
+    else:
+        kinds = "'BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR'"
+    token = f"({kind} = 'VARCHAR' AND trim(line)->>{path} = '\\N')"
+    return f"({kind} IS NULL OR {kind} = 'NULL' OR {token} OR {kind} IN ({kinds}))"
+
+
+QUARANTINE_BAD_FEED_LINES_SQL = f"""
+WITH c AS (
+  SELECT path, line_no, line,
+         CASE WHEN NOT json_valid(trim(line)) OR json_type(trim(line)) <> 'OBJECT' THEN 'unparseable'
+              WHEN coalesce(json_type(trim(line), '$.resultId'), 'NULL') NOT IN ('BIGINT', 'UBIGINT') THEN 'missing_id'
+              WHEN NOT ({' AND '.join(_fits_sql(f) for f in schemas.RESULTS.fields[1:])}) THEN 'bad_value'
+         END AS reason
+  FROM result_feed)
+SELECT path, line_no, line, reason FROM c WHERE reason IS NOT NULL
+"""

@@ -176,3 +176,83 @@ def as_timestamp_ntz(df: DataFrame) -> DataFrame:
             for f in df.schema.fields
         ]
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what each
+# load writes; the test suite compares the loads with it.
+
+_ISO_DATE_SQL = (
+    "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+    "THEN try_strptime({0}, '%Y-%m-%d')::DATE END"
+)
+
+
+def _clock_on_day_sql(day: str, clock: str) -> str:
+    """Timestamp of an H:M:S clock on a day: three numeric parts forming a valid moment, else NULL."""
+    part = "trim(string_split({c}, ':')[{i}])"
+    h = f"try_cast({part.format(c=clock, i=1)} AS INTEGER)"
+    m = f"try_cast({part.format(c=clock, i=2)} AS INTEGER)"
+    sec = f"try_cast({part.format(c=clock, i=3)} AS DECIMAL(16, 6))"
+    return (
+        f"CASE WHEN {day} IS NOT NULL AND len(string_split({clock}, ':')) = 3 "
+        f"AND {h} BETWEEN 0 AND 23 AND {m} BETWEEN 0 AND 59 AND {sec} >= 0 AND {sec} < 60 "
+        f"THEN make_timestamp(year({day}), month({day}), day({day}), {h}, {m}, {sec}::DOUBLE) END"
+    )
+
+
+INGEST_CIRCUITS_SQL = "SELECT * FROM circuits"
+INGEST_CONSTRUCTORS_SQL = "SELECT * FROM constructors"
+INGEST_LAP_TIMES_SQL = "SELECT * FROM lap_times"
+
+INGEST_DRIVERS_SQL = f"""
+SELECT driverId, driverRef, coalesce(number, 0) AS number,
+       CASE WHEN code = '\\N' THEN 'Sin registro' ELSE code END AS code,
+       struct_extract(name, 'forename') AS forename, struct_extract(name, 'surname') AS surname,
+       {_ISO_DATE_SQL.format('dob')} AS dob, nationality, url
+FROM drivers
+"""
+
+INGEST_RACES_SQL = f"""
+WITH d AS (SELECT *, {_ISO_DATE_SQL.format('date')} AS day,
+                  CASE WHEN time = '\\N' THEN '00:00:00' ELSE time END AS clock FROM races)
+SELECT raceId, year, round, circuitId, name, day AS date, {_clock_on_day_sql('day', 'clock')} AS time, url FROM d
+"""
+
+INGEST_QUALIFYING_SQL = """
+SELECT qualifyId, raceId, driverId, constructorId, number, position,
+       CASE WHEN q1 = '\\N' THEN 'Sin registro' ELSE q1 END AS q1,
+       CASE WHEN q2 = '\\N' THEN 'Sin registro' ELSE q2 END AS q2,
+       CASE WHEN q3 = '\\N' THEN 'Sin registro' ELSE q3 END AS q3
+FROM qualifying
+"""
+
+INGEST_RESULTS_SQL = """
+SELECT coalesce(resultId, 0) AS resultId, coalesce(raceId, 0) AS raceId, coalesce(driverId, 0) AS driverId,
+       coalesce(constructorId, 0) AS constructorId, coalesce(number, 0) AS number, coalesce(grid, 0) AS grid,
+       coalesce(position, 0) AS position, positionText, coalesce(positionOrder, 0) AS positionOrder,
+       CASE WHEN points IS NULL OR isnan(points) THEN 0 ELSE points END::FLOAT AS points,
+       coalesce(laps, 0) AS laps,
+       CASE WHEN time = '\\N' THEN 'Sin registro' ELSE time END AS time,
+       coalesce(milliseconds, 0) AS milliseconds, coalesce(fastestLap, 0) AS fastestLap, coalesce(rank, 0) AS rank,
+       CASE WHEN fastestLapTime = '\\N' THEN 'Sin registro' ELSE fastestLapTime END AS fastestLapTime,
+       CASE WHEN fastestLapSpeed = '\\N' THEN 'Sin registro' ELSE fastestLapSpeed END AS fastestLapSpeed,
+       coalesce(statusId, 0) AS statusId
+FROM results
+"""
+
+
+def ingest_pit_stops_sql(anchor_date: str) -> str:
+    """Pit stops with the bare clock placed on ``anchor_date`` (yyyy-MM-dd)."""
+    day = f"DATE '{anchor_date}'"
+    return (
+        f"SELECT raceId, driverId, stop, lap, {_clock_on_day_sql(day, 'time')} AS time, duration, milliseconds "
+        "FROM pit_stops"
+    )
+
+
+def ingest_all_sql() -> str:
+    """Row counts of every table after one load on an empty lake."""
+    parts = ["SELECT 'tracking' AS layer, 'summary' AS table_name, 0::BIGINT AS row_count"]
+    for name, dataset in DATASETS.items():
+        parts.append(f"SELECT '{dataset.layer}', '{name}', count(*)::BIGINT FROM {name}")
+    return "\nUNION ALL\n".join(parts)

@@ -215,3 +215,92 @@ def pit_stop_by_constructor_season(pit_stops: DataFrame, results: DataFrame, rac
         .groupBy("year", "constructorId")
         .agg(F.count(F.lit(1)).alias("stops"), F.avg("milliseconds").cast("double").alias("avg_ms"))
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what each
+# query returns; the test suite compares the DataFrame jobs with it.
+
+FASTEST_LAP_PER_RACE_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL)
+SELECT raceId, driverId, lap, milliseconds FROM t
+WHERE milliseconds = (SELECT min(m.milliseconds) FROM t AS m WHERE m.raceId = t.raceId)
+"""
+
+LAP_STATS_PER_DRIVER_RACE_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times)
+SELECT raceId, driverId, count(DISTINCT lap)::BIGINT AS laps, count(milliseconds)::BIGINT AS timed_laps,
+       sum(milliseconds)::BIGINT AS total_ms, min(milliseconds)::INT AS best_ms, max(milliseconds)::INT AS worst_ms,
+       avg(milliseconds)::DOUBLE AS mean_ms, stddev_samp(milliseconds)::DOUBLE AS stddev_ms
+FROM t GROUP BY raceId, driverId
+"""
+
+GAP_TO_LEADER_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times),
+c AS (
+  SELECT raceId, driverId, lap,
+         CASE WHEN sum(CASE WHEN lap >= 1 AND milliseconds IS NOT NULL THEN 1 ELSE 0 END) OVER w = lap
+              THEN sum(milliseconds) OVER w END AS cum_ms
+  FROM t WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
+SELECT raceId, driverId, lap, cum_ms::BIGINT AS cum_ms,
+       (cum_ms - min(cum_ms) OVER (PARTITION BY raceId, lap))::BIGINT AS gap_ms
+FROM c
+"""
+
+LAPS_LED_SQL = """
+SELECT raceId, driverId, count(DISTINCT lap)::BIGINT AS laps_led
+FROM lap_times WHERE position = 1 GROUP BY raceId, driverId
+"""
+
+RACE_STINTS_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap FROM lap_times),
+p AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+s AS (
+  SELECT l.raceId, l.driverId, l.lap, 1 + count(p.lap) AS stint
+  FROM l LEFT JOIN p ON p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap < l.lap
+  GROUP BY l.raceId, l.driverId, l.lap)
+SELECT raceId, driverId, stint::INT AS stint, min(lap)::INT AS first_lap, max(lap)::INT AS last_lap,
+       count(*)::BIGINT AS laps
+FROM s GROUP BY raceId, driverId, stint
+"""
+
+PIT_STOP_SUMMARY_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, stop, milliseconds FROM pit_stops)
+SELECT raceId, driverId, count(DISTINCT stop)::BIGINT AS stops, count(milliseconds)::BIGINT AS timed_stops,
+       sum(milliseconds)::BIGINT AS total_ms, min(milliseconds)::INT AS fastest_ms
+FROM t GROUP BY raceId, driverId
+"""
+
+PIT_STOP_BY_CONSTRUCTOR_SEASON_SQL = """
+WITH s AS (SELECT DISTINCT raceId, driverId, stop, milliseconds FROM pit_stops),
+r AS (SELECT DISTINCT raceId, driverId, constructorId FROM results),
+y AS (SELECT DISTINCT raceId, year FROM races)
+SELECT y.year, r.constructorId, count(*)::BIGINT AS stops, avg(s.milliseconds)::DOUBLE AS avg_ms
+FROM s JOIN r ON r.raceId = s.raceId AND r.driverId = s.driverId JOIN y ON y.raceId = s.raceId
+GROUP BY y.year, r.constructorId
+"""
+
+LAP_OVERTAKES_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, position FROM lap_times WHERE position IS NOT NULL),
+g AS (
+  SELECT raceId, driverId,
+         CASE WHEN lag(lap) OVER w = lap - 1 THEN greatest(lag(position) OVER w - position, 0) ELSE 0 END AS gain
+  FROM t WINDOW w AS (PARTITION BY raceId, driverId ORDER BY lap))
+SELECT raceId, driverId, sum(gain)::BIGINT AS places_gained FROM g GROUP BY raceId, driverId
+"""
+
+CIRCUIT_LAP_RECORDS_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL),
+r AS (SELECT DISTINCT raceId, circuitId, year FROM races),
+j AS (SELECT r.circuitId, t.raceId, t.driverId, t.lap, r.year, t.milliseconds FROM t JOIN r ON r.raceId = t.raceId)
+SELECT circuitId, raceId, driverId, lap, year, milliseconds FROM j
+WHERE milliseconds = (SELECT min(m.milliseconds) FROM j AS m WHERE m.circuitId = j.circuitId)
+"""
+
+CAREER_LAPS_BY_DRIVER_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times)
+SELECT driverId, count(DISTINCT raceId)::BIGINT AS races, count(*)::BIGINT AS laps,
+       sum(milliseconds)::BIGINT AS total_ms
+FROM t GROUP BY driverId
+"""
+
+DEDUP_LAP_TIMES_SQL = "SELECT DISTINCT * FROM lap_times"

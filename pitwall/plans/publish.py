@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from pitwall.operators.numbering import sequential_id
+from pitwall.plans import ingest
 from pitwall.plans.lake import Lake, create_layers, materialize_query, promote_table, row_counts
 
 PROMOTED = ("drivers", "qualifying", "races", "results")
@@ -107,3 +108,47 @@ def publish_all(spark: SparkSession, lake: Lake) -> DataFrame:
     for step in (gold_driver_standings, gold_constructor_standings, gold_constructor_results):
         step(spark, lake)
     return row_counts(spark, lake, [("gold", name) for name in PUBLISHED])
+
+
+# Reference SQL (DuckDB, over silver tables registered under their names) stating
+# what each published table holds; the test suite compares publication with it.
+
+SEASONS_SQL = "SELECT year, url FROM races"
+
+DRIVER_STANDINGS_SQL = """
+SELECT row_number() OVER (ORDER BY raceId NULLS FIRST, driverId NULLS FIRST, points NULLS FIRST,
+                                   position NULLS FIRST, positionText NULLS FIRST)::BIGINT AS driverStandingsId,
+       raceId, driverId, points, position, positionText
+FROM results
+"""
+
+CONSTRUCTOR_STANDINGS_SQL = """
+SELECT row_number() OVER (ORDER BY raceId NULLS FIRST, constructorId NULLS FIRST, points NULLS FIRST,
+                                   position NULLS FIRST, positionText NULLS FIRST)::BIGINT AS constructorStandingsId,
+       raceId, constructorId, points, position, positionText
+FROM results
+"""
+
+CONSTRUCTOR_RESULTS_SQL = """
+SELECT row_number() OVER (ORDER BY raceId NULLS FIRST, constructorId NULLS FIRST,
+                                   points NULLS FIRST)::BIGINT AS constructorResultsId,
+       raceId, constructorId, points
+FROM results
+"""
+
+GOLD_SEASONS_SQL = f"WITH races AS ({ingest.INGEST_RACES_SQL}) {SEASONS_SQL}"
+GOLD_DRIVER_STANDINGS_SQL = f"WITH results AS ({ingest.INGEST_RESULTS_SQL}) {DRIVER_STANDINGS_SQL}"
+GOLD_CONSTRUCTOR_STANDINGS_SQL = f"WITH results AS ({ingest.INGEST_RESULTS_SQL}) {CONSTRUCTOR_STANDINGS_SQL}"
+GOLD_CONSTRUCTOR_RESULTS_SQL = f"WITH results AS ({ingest.INGEST_RESULTS_SQL}) {CONSTRUCTOR_RESULTS_SQL}"
+
+PUBLISH_ALL_SQL = """
+SELECT 'gold' AS layer, t.table_name, t.row_count FROM (
+  SELECT 'drivers' AS table_name, (SELECT count(*) FROM drivers)::BIGINT AS row_count
+  UNION ALL SELECT 'qualifying', (SELECT count(*) FROM qualifying)::BIGINT
+  UNION ALL SELECT 'races', (SELECT count(*) FROM races)::BIGINT
+  UNION ALL SELECT 'results', (SELECT count(*) FROM results)::BIGINT
+  UNION ALL SELECT 'seasons', (SELECT count(*) FROM races)::BIGINT
+  UNION ALL SELECT 'driverStandings', (SELECT count(*) FROM results)::BIGINT
+  UNION ALL SELECT 'constructorStandings', (SELECT count(*) FROM results)::BIGINT
+  UNION ALL SELECT 'constructorResults', (SELECT count(*) FROM results)::BIGINT) AS t
+"""

@@ -149,3 +149,77 @@ def dedup_drivers(drivers: DataFrame) -> DataFrame:
         F.col("name.forename").alias("forename"), F.col("name.surname").alias("surname"),
         "dob", "nationality", "url",
     )
+
+
+# Reference SQL (DuckDB, over the delivered tables as views) stating what each
+# report returns; the test suite compares the DataFrame jobs with it.
+
+def _orphan_sql(child: str, column: str, parent: str, parent_column: str) -> str:
+    return (
+        f"SELECT '{child}' AS child_table, '{column}' AS child_column, '{parent}' AS parent_table, "
+        f"count(*)::BIGINT AS orphan_rows, count(DISTINCT {column})::BIGINT AS orphan_values "
+        f"FROM {child} WHERE {column} IS NOT NULL AND {column} NOT IN "
+        f"(SELECT {parent_column} FROM {parent} WHERE {parent_column} IS NOT NULL)"
+    )
+
+
+ORPHAN_REFERENCES_SQL = "\nUNION ALL\n".join(_orphan_sql(*ref) for ref in REFERENCES)
+
+
+def _duplicates_sql(table: str, first: str) -> str:
+    return (
+        f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table})::BIGINT AS row_count, "
+        f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {table}))::BIGINT AS distinct_rows, "
+        f"(SELECT count(DISTINCT {first}) FROM {table})::BIGINT AS distinct_first"
+    )
+
+
+def _profile_sql(table: str, schema: T.StructType) -> str:
+    parts = []
+    for field in schema.fields:
+        c = field.name
+        text = isinstance(field.dataType, T.StringType)
+        tokens = f"count(*) FILTER (WHERE {c} = '\\N')" if text else "0"
+        blanks = f"count(*) FILTER (WHERE regexp_full_match({c}, '\\s*'))" if text else "0"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{c}' AS column_name, count(*)::BIGINT AS row_count, "
+            f"count(*) FILTER (WHERE {c} IS NULL)::BIGINT AS nulls, ({tokens})::BIGINT AS null_tokens, "
+            f"({blanks})::BIGINT AS blanks FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _profiled() -> dict[str, T.StructType]:
+    from pitwall.sources import schemas
+
+    names = ("circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops", "lap_times", "result_feed")
+    return {n: schemas.BY_NAME[n] for n in names}
+
+
+DUPLICATE_ROWS_REPORT_SQL = "\nUNION ALL\n".join(
+    _duplicates_sql(name, schema.fields[0].name) for name, schema in _profiled().items()
+)
+
+MISSING_VALUE_PROFILE_SQL = "\nUNION ALL\n".join(_profile_sql(name, schema) for name, schema in _profiled().items())
+
+_VALID_DATE_SQL = (
+    "(regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime({0}, '%Y-%m-%d') IS NOT NULL)"
+)
+
+INVALID_DATES_REPORT_SQL = f"""
+SELECT 'drivers' AS table_name, 'dob' AS column_name, driverId AS row_id, dob AS value FROM drivers
+WHERE dob IS NOT NULL AND dob <> '\\N' AND NOT {_VALID_DATE_SQL.format('dob')}
+UNION
+SELECT 'races', 'date', raceId, date FROM races
+WHERE date IS NOT NULL AND date <> '\\N' AND NOT {_VALID_DATE_SQL.format('date')}
+UNION
+SELECT 'races', 'time', raceId, time FROM races
+WHERE time IS NOT NULL AND time <> '\\N'
+  AND NOT regexp_full_match(time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+"""
+
+DEDUP_DRIVERS_SQL = """
+SELECT driverId, driverRef, number, code, struct_extract(name, 'forename') AS forename,
+       struct_extract(name, 'surname') AS surname, dob, nationality, url
+FROM (SELECT DISTINCT * FROM drivers)
+"""
