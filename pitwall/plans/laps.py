@@ -22,6 +22,16 @@ def distinct_laps(lap_times: DataFrame) -> DataFrame:
     return lap_times.dropDuplicates(LAP_KEY)
 
 
+def laps_by_car(lap_times: DataFrame) -> DataFrame:
+    """Each car's lap once, hash-partitioned by (race, driver).
+
+    That one partitioning serves both the de-duplication and any later
+    per-car window, so they share a single shuffle of the lap rows. A car's
+    laps in one race are bounded by the race length, so no partition is hot.
+    """
+    return lap_times.repartition("raceId", "driverId").dropDuplicates(LAP_KEY)
+
+
 def distinct_stops(pit_stops: DataFrame) -> DataFrame:
     """Each car's stop once (rows equal in race, driver and stop are copies)."""
     return pit_stops.dropDuplicates(["raceId", "driverId", "stop"])
@@ -39,7 +49,7 @@ def fastest_lap_per_race(lap_times: DataFrame) -> DataFrame:
 def lap_stats_per_driver_race(lap_times: DataFrame) -> DataFrame:
     """Per car and race: laps, timed laps, total, best, worst, mean and sample spread."""
     ms = F.col("milliseconds")
-    return distinct_laps(lap_times).groupBy(*CAR).agg(
+    return laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("laps"),
         F.count(ms).alias("timed_laps"),
         F.sum(ms).cast("bigint").alias("total_ms"),
@@ -91,7 +101,7 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
 
     The running time is defined only while every lap from 1 is present and timed.
     """
-    laps = distinct_laps(lap_times).select(*LAP_KEY, "milliseconds")
+    laps = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds"))
     upto = Window.partitionBy(*CAR).orderBy("lap").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     timed = F.when((F.col("lap") >= 1) & F.col("milliseconds").isNotNull(), 1).otherwise(0)
     running = laps.select(
@@ -120,10 +130,10 @@ def race_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     sorts after the recorded lap with the same number, so it closes its stint)
     and a running count of pit markers numbers the stints.
     """
-    laps = lap_times.select(*CAR, "lap", F.lit(0).alias("pit")).dropDuplicates(LAP_KEY)
-    pits = pit_stops.select(*CAR, "lap", F.lit(1).alias("pit")).dropDuplicates(LAP_KEY)
+    laps = lap_times.select(*CAR, "lap", F.lit(0).alias("pit"))
+    pits = pit_stops.select(*CAR, "lap", F.lit(1).alias("pit"))
     seq = Window.partitionBy(*CAR).orderBy("lap", "pit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = laps.unionByName(pits).select(
+    marked = laps.unionByName(pits).repartition(*CAR).dropDuplicates([*LAP_KEY, "pit"]).select(
         *CAR, "lap", "pit", (F.lit(1) + F.sum("pit").over(seq)).cast("int").alias("stint")
     )
     return (
@@ -150,7 +160,7 @@ def pit_stop_summary(pit_stops: DataFrame) -> DataFrame:
 
 def lap_overtakes(lap_times: DataFrame) -> DataFrame:
     """Per car and race: places gained on track between consecutive positioned laps."""
-    laps = distinct_laps(lap_times).where(F.col("position").isNotNull())
+    laps = laps_by_car(lap_times.where(F.col("position").isNotNull()).select(*LAP_KEY, "position"))
     prev = Window.partitionBy(*CAR).orderBy("lap")
     gains = laps.select(
         *CAR,
@@ -189,7 +199,7 @@ def career_laps_by_driver(lap_times: DataFrame) -> DataFrame:
     Reduced first per (race, driver), so a driver with a large share of all
     laps is summed in parallel across its races before the per-driver merge.
     """
-    per_race = distinct_laps(lap_times).groupBy(*CAR).agg(
+    per_race = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).groupBy(*CAR).agg(
         F.count(F.lit(1)).alias("laps"), F.sum("milliseconds").alias("total_ms")
     )
     return per_race.groupBy("driverId").agg(
