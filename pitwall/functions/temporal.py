@@ -30,16 +30,32 @@ def parse_date(text: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, pattern))
 
 
+def date_parts(day: Column | str) -> tuple[Column, Column, Column]:
+    """Year, month and day of month of a date."""
+    d = _col(day)
+    return F.year(d), F.month(d), F.dayofmonth(d)
+
+
+def split_clock(clock: Column | str, delimiter: str = ":") -> Column:
+    """Clock text split into its parts (the delimiter is a regular expression)."""
+    return F.split(_col(clock), delimiter)
+
+
+def clock_part(parts: Column, index: int) -> Column:
+    """Zero-based element of split clock text; NULL when out of range."""
+    return F.get(parts, index)
+
+
 def clock_parts(clock: Column | str) -> tuple[Column, Column, Column, Column]:
     """Split clock text on ``:`` into hour, minute and second numbers plus a 3-part check.
 
     Parts are read as numbers with surrounding blanks ignored; a part that is
     not a number is NULL.
     """
-    parts = F.split(_col(clock), ":")
-    hour = F.get(parts, 0).try_cast("int")
-    minute = F.get(parts, 1).try_cast("int")
-    second = F.get(parts, 2).try_cast("decimal(16,6)")
+    parts = split_clock(clock)
+    hour = clock_part(parts, 0).try_cast("int")
+    minute = clock_part(parts, 1).try_cast("int")
+    second = clock_part(parts, 2).try_cast("decimal(16,6)")
     return hour, minute, second, F.size(parts) == 3
 
 
@@ -51,7 +67,8 @@ def combine_date_clock(day: Column | str, clock: Column | str) -> Column:
     """
     d = _col(day)
     hour, minute, second, three = clock_parts(clock)
-    stamp = F.try_make_timestamp(F.year(d), F.month(d), F.dayofmonth(d), hour, minute, second)
+    year, month, dom = date_parts(d)
+    stamp = F.try_make_timestamp(year, month, dom, hour, minute, second)
     return F.when(three & d.isNotNull() & (second < 60), stamp)
 
 

@@ -137,6 +137,8 @@ PARSE_FEED_SQL = (
 
 _COLUMNS_SQL = ", ".join(FIELDS)
 
+PARSE_FEED_COLUMNS_SQL = f"SELECT {_COLUMNS_SQL} FROM ({PARSE_FEED_SQL})"
+
 MERGE_RESULT_CORRECTIONS_SQL = f"""
 WITH f AS ({PARSE_FEED_SQL}),
 v AS (SELECT * FROM f WHERE resultId IS NOT NULL

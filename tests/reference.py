@@ -26,6 +26,10 @@ def duck(folder: str) -> duckdb.DuckDBPyConnection:
 
 
 def _plain(value):
+    if isinstance(value, dict):
+        return tuple(_plain(v) for v in value.values())
+    if isinstance(value, (tuple, list)):
+        return type(value)(_plain(v) for v in value) if isinstance(value, list) else tuple(_plain(v) for v in value)
     if isinstance(value, decimal.Decimal):
         return float(value)
     if isinstance(value, datetime.datetime):

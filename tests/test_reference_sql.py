@@ -7,7 +7,7 @@ import os
 
 import pytest
 
-from pitwall import jobs
+from pitwall import jobs, steps
 from pitwall.plans import championship, corrections, ingest, laps, publish, quality
 from tests.reference import differences, duck
 
@@ -71,6 +71,22 @@ CASES = [
     (jobs.sequential_id_laps, jobs.SEQUENTIAL_ID_LAPS_SQL),
     (jobs.upsert_lap_times, laps.DEDUP_LAP_TIMES_SQL),
     (jobs.export_results_by_season, championship.RACE_RESULTS_ENRICHED_SQL),
+    (steps.scan_table, ingest.INGEST_CIRCUITS_SQL),
+    (steps.append_table, "SELECT * FROM results"),
+    (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
+    (steps.flatten_struct, steps.FLATTEN_STRUCT_SQL),
+    (steps.derive_columns, steps.DERIVE_COLUMNS_SQL),
+    (steps.label_sentinel, steps.LABEL_SENTINEL_SQL),
+    (steps.default_clock, steps.DEFAULT_CLOCK_SQL),
+    (steps.default_null, steps.DEFAULT_NULL_SQL),
+    (steps.fill_numeric, steps.FILL_NUMERIC_SQL),
+    (steps.parse_date, steps.PARSE_DATE_SQL),
+    (steps.date_parts, steps.DATE_PARTS_SQL),
+    (steps.split_string, steps.SPLIT_STRING_SQL),
+    (steps.array_element, steps.ARRAY_ELEMENT_SQL),
+    (steps.combine_date_clock, steps.COMBINE_DATE_CLOCK_SQL),
+    (steps.parse_timestamp_on_read, steps.PARSE_TIMESTAMP_ON_READ_SQL),
+    (steps.sequential_id, steps.SEQUENTIAL_ID_SQL),
 ]
 
 
