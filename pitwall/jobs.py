@@ -19,7 +19,7 @@ from pitwall.operators.numbering import sequential_id
 from pitwall.plans import championship, corrections, ingest, laps, pace, prediction, publish, quality, ratings
 from pitwall.plans.export import export_by_season, read_export
 from pitwall.plans.ingest import LoadOptions, parquet_folder
-from pitwall.plans.lake import Lake, append_table, create_layers, replace_table, row_counts, upsert_table
+from pitwall.plans.lake import Lake, append_table, create_layers, row_counts, upsert_table
 from pitwall.sources import schemas
 from pitwall.sources.readers import scan_parquet
 from pitwall.workspace import new_folder
@@ -328,7 +328,10 @@ def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the feed into a results table, twice, showing the merge is idempotent."""
+    """Upsert the feed into a keyed results table by resultId, twice (the second merge changes nothing).
+
+    Feed lines without a resultId are set aside in a quarantine table.
+    """
     lake = fresh_lake(spark)
     create_layers(spark, lake, ["silver", "tracking"])
     results, feed = _t(spark, folder, "results", "result_feed")
@@ -339,8 +342,12 @@ def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
         lake.table("tracking", "feed_without_id"),
         lake.fmt,
     )
-    replace_table(spark, corrections.merge_result_corrections(results, parsed), target, lake.fmt)
-    return replace_table(spark, corrections.merge_result_corrections(spark.table(target), parsed), target, lake.fmt)
+    keys = ["resultId"]
+    upsert_table(spark, corrections.versioned_results(results), target, keys, lake.fmt, corrections.VERSION)
+    versions = corrections.feed_versions(parsed)
+    upsert_table(spark, versions, target, keys, lake.fmt, corrections.VERSION)
+    merged = upsert_table(spark, versions, target, keys, lake.fmt, corrections.VERSION)
+    return merged.select(*corrections.FIELDS)
 
 
 def preview_races(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:

@@ -94,6 +94,22 @@ def quarantine_bad_feed_lines(feed: DataFrame) -> DataFrame:
     return kinds.select("path", "line_no", "line", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+VERSION = "_version"
+
+
+def versioned_results(results: DataFrame) -> DataFrame:
+    """Results as rows of a keyed table: one per resultId, with no feed version yet."""
+    order_type = "struct<received_at:timestamp,path:string,line_no:int>"
+    return results.dropDuplicates(["resultId"]).select(*FIELDS, F.lit(None).cast(order_type).alias(VERSION))
+
+
+def feed_versions(parsed_feed: DataFrame) -> DataFrame:
+    """Feed lines with a resultId as versioned results rows (version: received_at, path, line_no)."""
+    return parsed_feed.where(F.col("resultId").isNotNull()).select(
+        *FIELDS, F.struct("received_at", "path", "line_no").alias(VERSION)
+    )
+
+
 def latest_versions(parsed_feed: DataFrame) -> DataFrame:
     """The winning feed version of each resultId (lines without a resultId are ignored)."""
     order = F.struct("received_at", "path", "line_no")

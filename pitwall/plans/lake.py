@@ -103,18 +103,65 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "par
     return spark.table(name)
 
 
+BUCKET = "key_bucket"
+
+
+def _key_bucket(keys: list[str], buckets: int) -> F.Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
+
+
+def best_per_key(df: DataFrame, keys: list[str], version: str | None) -> DataFrame:
+    """One row per key: any row when ``version`` is None (rows of a key are then identical),
+    else the row with the greatest ``version`` (a NULL version loses to any other).
+
+    Reduced with an aggregation, so many versions of one key combine map-side.
+    """
+    if version is None:
+        return df.dropDuplicates(keys)
+    values = [c for c in df.columns if c not in keys]
+    order = F.struct(F.col(version).isNotNull(), F.col(version))
+    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_best"))
+    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values]).select(*df.columns)
+
+
 def upsert_table(
-    spark: SparkSession, delivery: DataFrame, name: str, keys: list[str], fmt: str = "parquet"
+    spark: SparkSession,
+    delivery: DataFrame,
+    name: str,
+    keys: list[str],
+    fmt: str = "parquet",
+    version: str | None = None,
+    buckets: int = 64,
 ) -> DataFrame:
-    """Merge a delivery into a keyed table: new keys are inserted, existing keys take the delivered values.
-
-    Repeated delivery rows of one key are identical, so one is kept. Rerunning
-    the same delivery changes nothing.
+    """Merge a delivery into a keyed table and return the table (without its bucket column).
+
+    A new key is inserted; an existing key takes the delivered row, or, when
+    ``version`` names a column, whichever row has the greater version. The
+    table is partitioned by a hash bucket of the key, and a merge rewrites only
+    the buckets the delivery touches: the merged rows of those buckets are
+    written completely to a staging table, then swapped in by dynamic
+    partition overwrite (a table option, so the session's setting is left
+    alone). Rerunning the same delivery changes nothing.
     """
-    incoming = delivery.dropDuplicates(keys)
+    incoming = best_per_key(delivery, keys, version)
+    bucket = _key_bucket(keys, buckets)
     if not spark.catalog.tableExists(name):
-        incoming.write.format(fmt).mode("errorifexists").saveAsTable(name)
-        return spark.table(name)
-    current = spark.table(name)
-    kept = current.join(incoming.select(*keys), keys, "left_anti")
-    return replace_table(spark, kept.unionByName(incoming), name, fmt)
+        (
+            incoming.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt)
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .saveAsTable(name)
+        )
+        return spark.table(name).drop(BUCKET)
+    touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
+    current = spark.table(name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    if version is None:
+        merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+    else:
+        merged = best_per_key(current.unionByName(incoming), keys, version)
+    staging = f"{name}__staging"
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt).saveAsTable(staging)
+    spark.table(staging).write.mode("overwrite").insertInto(name)
+    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    return spark.table(name).drop(BUCKET)

@@ -3,50 +3,47 @@
 Each micro-batch is parsed, its unparseable lines are set aside in a
 quarantine folder (one folder per batch, overwritten on replay), and its
 winning versions are merged into the results table. The table keeps each
-row's version order (received_at, path, line_no), and a merge only replaces a
-row with a version that wins over it, so replays and out-of-order files leave
-the same table.
+row's version (received_at, path, line_no), and a merge only replaces a row
+with a version that wins over it, so replays and out-of-order files leave the
+same table. The table is bucketed by resultId, so a batch rewrites only the
+buckets its results fall in.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from pitwall.plans.corrections import FIELDS, latest_versions, parse_feed, unparseable_lines
-from pitwall.plans.lake import replace_table
-
-ORDER = "_version"
-
-
-def versioned(results: DataFrame) -> DataFrame:
-    """Results as a starting table: one row per resultId with no feed version yet."""
-    order_type = "struct<received_at:timestamp,path:string,line_no:int>"
-    return results.dropDuplicates(["resultId"]).select(*FIELDS, F.lit(None).cast(order_type).alias(ORDER))
-
-
-def merge_versions(table: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep, per resultId, the row whose version wins (a missing version loses)."""
-    both = table.select(*FIELDS, ORDER).unionByName(incoming.select(*FIELDS, F.col("_order").alias(ORDER)))
-    best = Window.partitionBy("resultId").orderBy(F.col(ORDER).desc_nulls_last())
-    return both.withColumn("_rank", F.row_number().over(best)).where("_rank = 1").drop("_rank")
+from pitwall.plans.corrections import (
+    FIELDS,
+    VERSION,
+    feed_versions,
+    parse_feed,
+    unparseable_lines,
+    versioned_results,
+)
+from pitwall.plans.lake import upsert_table
 
+__all__ = ["FIELDS", "run_feed_upsert", "start_table", "upsert_batch"]
 
 def upsert_batch(spark: SparkSession, target: str, quarantine: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
-    """A ``foreachBatch`` function merging one batch of feed lines into ``target``."""
+    """A ``foreachBatch`` function merging one batch of feed lines into the keyed ``target``."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
         unparseable_lines(lines).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
-        incoming = latest_versions(parse_feed(lines))
-        replace_table(spark, merge_versions(spark.table(target), incoming), target, fmt)
+        upsert_table(spark, feed_versions(parse_feed(lines)), target, ["resultId"], fmt, VERSION)
         lines.unpersist()
 
     return apply
 
 
+def start_table(spark: SparkSession, results: DataFrame, target: str, fmt: str = "parquet") -> DataFrame:
+    """Create the keyed results table the feed is merged into."""
+    return upsert_table(spark, versioned_results(results), target, ["resultId"], fmt, VERSION)
+
+
 def run_feed_upsert(stream: DataFrame, spark: SparkSession, target: str, quarantine: str, checkpoint: str):
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
