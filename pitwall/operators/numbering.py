@@ -2,11 +2,15 @@
 
 ``ROW_NUMBER() OVER (ORDER BY ...)`` without a partition sends every row to a
 single task and counts in 32 bits. Here the rows are range-partitioned on the
-full sort key and sorted within each partition; the result is checkpointed so
-the partition boundaries are fixed; each partition's row count is taken (one
-row per partition); the running total of those counts gives each partition's
-offset; and every row's number is its offset plus its position inside its
-partition. Only the offsets table, one row per partition, is broadcast.
+full sort key and sorted within each partition, and each row is tagged with its
+partition and its position inside it. The tagged rows are written once as
+Parquet under the shared checkpoint folder, which fixes the partition
+boundaries (range sampling is not repeatable) and survives lost executors.
+From that table, each partition's row count is taken (one row per partition),
+the running total of those counts gives each partition's offset, and every
+row's number is its offset plus its position. Numbers do not depend on how the
+staged files are read back. Only the offsets table, one row per partition, is
+broadcast.
 
 Because the range key is the complete sort key, a value that holds a large
 share of the rows in its leading column is still split across many
@@ -20,7 +24,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.workspace import checkpoint_root
+from pitwall.workspace import new_folder
 
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
@@ -41,24 +45,26 @@ def sequential_id(
     all columns as keys when the numbering must be fully determined.
     """
     spark = df.sparkSession
-    checkpoint_root(spark)
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [_sort_key(c) for c in order_by]
     columns = df.columns
-    fixed = df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys).checkpoint(eager=True)
-    indexed = fixed.select(
-        F.spark_partition_id().alias("_part"),
-        F.monotonically_increasing_id().alias("_mono"),
-        *columns,
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
+    staged_path = new_folder(spark, "numbering")
+    (
+        df.repartitionByRange(parts, *keys)
+        .sortWithinPartitions(*keys)
+        .select(part.alias("_part"), position.alias("_pos"), *columns)
+        .write.parquet(staged_path)
     )
-    counts = indexed.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
+    staged = spark.read.parquet(staged_path)
+    counts = staged.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
     offsets = counts.select(
         "_part",
         (F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")).alias("_offset"),
     )
-    local = F.col("_mono") - F.shiftleft(F.col("_part").cast("bigint"), _ROW_BITS)
-    return indexed.join(F.broadcast(offsets), "_part").select(
-        (F.col("_offset") + local + F.lit(1)).cast("bigint").alias(id_name), *columns
+    return staged.join(F.broadcast(offsets), "_part").select(
+        (F.col("_offset") + F.col("_pos") + F.lit(1)).cast("bigint").alias(id_name), *columns
     )
 
 

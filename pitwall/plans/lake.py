@@ -131,7 +131,7 @@ def upsert_table(
     keys: list[str],
     fmt: str = "parquet",
     version: str | None = None,
-    buckets: int = 64,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Merge a delivery into a keyed table and return the table (without its bucket column).
 
@@ -141,10 +141,11 @@ def upsert_table(
     the buckets the delivery touches: the merged rows of those buckets are
     written completely to a staging table, then swapped in by dynamic
     partition overwrite (a table option, so the session's setting is left
-    alone). Rerunning the same delivery changes nothing.
+    alone). Rerunning the same delivery changes nothing. ``buckets`` defaults
+    to the session's shuffle partition count and must stay fixed for a table.
     """
     incoming = best_per_key(delivery, keys, version)
-    bucket = _key_bucket(keys, buckets)
+    bucket = _key_bucket(keys, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     if not spark.catalog.tableExists(name):
         (
             incoming.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt)
