@@ -14,7 +14,9 @@ broadcast.
 
 Because the range key is the complete sort key, a value that holds a large
 share of the rows in its leading column is still split across many
-partitions. Numbers are 64-bit and exact on any row count.
+partitions; a per-row salt appended as the last key splits even a large group
+of identical rows (which are interchangeable, so the result does not change).
+Numbers are 64-bit and exact on any row count.
 """
 
 from __future__ import annotations
@@ -46,13 +48,14 @@ def sequential_id(
     """
     spark = df.sparkSession
     parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    keys = [_sort_key(c) for c in order_by]
     columns = df.columns
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    keys = [_sort_key(c) for c in order_by] + [F.col("_salt")]
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), _ROW_BITS)
     staged_path = new_folder(spark, "numbering")
     (
-        df.repartitionByRange(parts, *keys)
+        salted.repartitionByRange(parts, *keys)
         .sortWithinPartitions(*keys)
         .select(part.alias("_part"), position.alias("_pos"), *columns)
         .write.parquet(staged_path)

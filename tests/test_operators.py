@@ -158,3 +158,17 @@ def test_finish_prediction_beats_mean_and_saves_model(spark, data_root, tmp_path
 @pytest.mark.parametrize("parts", [1, 3])
 def test_sequential_id_of_empty_input(spark, parts):
     assert sequential_id(_rows(spark, []), KEYS, "id", num_partitions=parts).count() == 0
+
+
+def test_sequential_id_spreads_identical_rows(spark):
+    import glob
+
+    import pyarrow.parquet as pq
+
+    copies = spark.range(4000).select(F.lit(1).alias("a"), F.lit("x").alias("b"), F.lit(0.5).alias("c"))
+    out = sequential_id(copies, KEYS, "id", num_partitions=4)
+    assert sorted(r.id for r in out.collect()) == list(range(1, 4001))
+    root = spark.conf.get("spark.checkpoint.dir")
+    latest = max(glob.glob(os.path.join(root, "numbering-*")), key=os.path.getmtime)
+    sizes = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(os.path.join(latest, "*.parquet"))]
+    assert max(sizes) <= 2000
