@@ -3,8 +3,9 @@
 Results, races and drivers may repeat identical rows; each query keeps one row
 per key (resultId, raceId, driverId) before counting. Season-level figures take
 the year from the race a result belongs to, and results of unknown races are
-left out. Rankings use ``rank()`` so equal records share a place and the next
-place skips.
+left out. Rankings are competition ranks (equal records share a place and the
+next place skips), computed over each season's distinct records rather than by
+sorting a whole season in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.temporal import completed_years, lap_time_ms, parse_date
+from pitwall.operators.ranking import competition_rank
 
 # Points for places 1 to 10 under the scale used from 2010 on.
 DEFAULT_POINTS_SCALE = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
@@ -45,8 +47,9 @@ def _count_if(cond: F.Column) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _season_rank(order: Sequence[F.Column]) -> F.Column:
-    return F.rank().over(Window.partitionBy("year").orderBy(*order)).cast("int")
+def _season_rank(totals: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``position``: 1 + entries of the same season with a better record (higher first)."""
+    return competition_rank(totals, ["year"], [F.desc(c) for c in key], key, "position")
 
 
 def driver_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -56,7 +59,7 @@ def driver_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
         _count_if(F.col("position") == 1).alias("wins"),
         F.count_distinct("raceId").alias("races"),
     )
-    return totals.withColumn("position", _season_rank([F.desc("points"), F.desc("wins")]))
+    return _season_rank(totals, ["points", "wins"])
 
 
 def constructor_season_standings(results: DataFrame, races: DataFrame) -> DataFrame:
@@ -65,7 +68,7 @@ def constructor_season_standings(results: DataFrame, races: DataFrame) -> DataFr
         F.sum(_points()).alias("points"),
         _count_if(F.col("position") == 1).alias("wins"),
     )
-    return totals.withColumn("position", _season_rank([F.desc("points"), F.desc("wins")]))
+    return _season_rank(totals, ["points", "wins"])
 
 
 def points_rescore_standings(
@@ -76,7 +79,7 @@ def points_rescore_standings(
     pos = F.col("position")
     scored = F.when(pos.between(1, len(scale)), F.element_at(table, pos)).otherwise(F.lit(0.0))
     totals = with_year(results, races).groupBy("year", "driverId").agg(F.sum(scored).alias("points"))
-    return totals.withColumn("position", _season_rank([F.desc("points")]))
+    return _season_rank(totals, ["points"])
 
 
 def driver_points_running_total(results: DataFrame, races: DataFrame) -> DataFrame:
