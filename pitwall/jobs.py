@@ -291,6 +291,14 @@ def pole_to_win_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
     return championship.pole_to_win_by_circuit(*_t(spark, folder, "races", "qualifying", "results", "circuits"))
 
 
+def qualifying_gap_to_pole(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.qualifying_gap_to_pole(*_t(spark, folder, "qualifying"))
+
+
+def championship_leader_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.championship_leader_by_round(*_t(spark, folder, "results", "races"))
+
+
 def positions_gained(spark: SparkSession, folder: str) -> DataFrame:
     return championship.positions_gained(*_t(spark, folder, "results", "races"))
 

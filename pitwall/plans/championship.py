@@ -325,6 +325,52 @@ def teammate_head_to_head(results: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+
+def qualifying_gap_to_pole(qualifying: DataFrame) -> DataFrame:
+    """Each qualifying entry's best time and its gap to the race's pole time (ms and percent).
+
+    The pole time is the race's smallest counted session time; entries without
+    a counted time have NULL gaps.
+    """
+    best = qualifying_best_time(qualifying)
+    pole = best.groupBy("raceId").agg(F.min("best_ms").alias("pole_ms"))
+    gap = F.col("best_ms") - F.col("pole_ms")
+    return best.join(pole, "raceId", "left").select(
+        "qualifyId", "raceId", "driverId", "best_ms", "pole_ms",
+        gap.alias("gap_ms"),
+        (gap * 100.0 / F.col("pole_ms")).cast("double").alias("gap_pct"),
+    )
+
+
+def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
+    """The drivers' championship leader after every dated race of each season.
+
+    Season totals only grow, so the leader after a race is the best running
+    total seen at or before it: each race is reduced to its best running total
+    (map-side), then a running maximum is taken over the season's races. Ties
+    go to more wins, then the lower driverId.
+    """
+    running = driver_points_running_total(results, races)
+    dated = unique_races(races).select("raceId", parse_date("date").alias("race_date"))
+    record = F.struct(
+        F.col("points_to_date").alias("points"), F.col("wins_to_date").alias("wins"),
+        (-F.col("driverId")).alias("neg_driver"),
+    )
+    per_race = running.groupBy("year", "raceId").agg(F.max(record).alias("_best")).join(dated, "raceId")
+    upto = (
+        Window.partitionBy("year")
+        .orderBy("race_date", "raceId")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    lead = F.max("_best").over(upto)
+    return per_race.select(
+        "year", "raceId", "race_date",
+        (-lead["neg_driver"]).alias("driverId"),
+        lead["points"].alias("points"),
+        lead["wins"].alias("wins"),
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # query returns; the test suite compares the DataFrame jobs with it.
 
@@ -524,3 +570,24 @@ p AS (SELECT a.year, a.driverId, b.driverId AS teammateId, a.raceId,
 SELECT year, driverId, teammateId, count(*)::BIGINT AS races_together, sum(ahead)::BIGINT AS ahead
 FROM p GROUP BY year, driverId, teammateId
 """
+
+QUALIFYING_GAP_TO_POLE_SQL = f"""
+WITH b AS ({QUALIFYING_BEST_TIME_SQL}),
+p AS (SELECT raceId, min(best_ms) AS pole_ms FROM b GROUP BY raceId)
+SELECT b.qualifyId, b.raceId, b.driverId, b.best_ms, p.pole_ms, b.best_ms - p.pole_ms AS gap_ms,
+       ((b.best_ms - p.pole_ms) * 100.0 / p.pole_ms)::DOUBLE AS gap_pct
+FROM b LEFT JOIN p ON p.raceId = b.raceId
+"""
+
+CHAMPIONSHIP_LEADER_BY_ROUND_SQL = f"""
+WITH rt AS ({DRIVER_POINTS_RUNNING_TOTAL_SQL}),
+d AS (SELECT DISTINCT raceId, {_ISO_DATE_SQL.format('date')} AS race_date FROM races),
+per AS (SELECT rt.year, rt.raceId, d.race_date,
+               max({{'points': rt.points_to_date, 'wins': rt.wins_to_date, 'neg_driver': -rt.driverId}}) AS best
+        FROM rt JOIN d ON d.raceId = rt.raceId GROUP BY rt.year, rt.raceId, d.race_date),
+lead AS (SELECT year, raceId, race_date,
+                max(best) OVER (PARTITION BY year ORDER BY race_date, raceId
+                                ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS l FROM per)
+SELECT year, raceId, race_date, (-l.neg_driver)::BIGINT AS driverId, l.points AS points, l.wins::BIGINT AS wins
+FROM lead
+"""

@@ -59,6 +59,8 @@ CASES = [
     (jobs.race_results_enriched, championship.RACE_RESULTS_ENRICHED_SQL),
     (jobs.pole_to_win_by_circuit, championship.POLE_TO_WIN_BY_CIRCUIT_SQL),
     (jobs.positions_gained, championship.POSITIONS_GAINED_SQL),
+    (jobs.qualifying_gap_to_pole, championship.QUALIFYING_GAP_TO_POLE_SQL),
+    (jobs.championship_leader_by_round, championship.CHAMPIONSHIP_LEADER_BY_ROUND_SQL),
     (jobs.orphan_references, quality.ORPHAN_REFERENCES_SQL),
     (jobs.duplicate_rows_report, quality.DUPLICATE_ROWS_REPORT_SQL),
     (jobs.missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
