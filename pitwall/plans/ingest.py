@@ -168,16 +168,6 @@ def loaded_tables(lake: Lake, names: Iterable[str] = LOAD_ORDER) -> list[tuple[s
     return [(DATASETS[n].layer, n) for n in names]
 
 
-def as_timestamp_ntz(df: DataFrame) -> DataFrame:
-    """Timestamps as wall-clock values, for exchange with engines without time zones."""
-    return df.select(
-        *[
-            F.col(f.name).cast("timestamp_ntz").alias(f.name) if isinstance(f.dataType, T.TimestampType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
-
-
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # load writes; the test suite compares the loads with it.
 

@@ -89,20 +89,6 @@ def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]
     return reduce(DataFrame.unionAll, parts)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Make ``df`` the new content of table ``name``, even when ``df`` reads that table.
-
-    The new content is written completely to a staging table first; only then
-    is the old table dropped and the staging table renamed into its place.
-    """
-    staging = f"{name}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
-    df.write.format(fmt).mode("errorifexists").saveAsTable(staging)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"ALTER TABLE {staging} RENAME TO {name}")
-    return spark.table(name)
-
-
 BUCKET = "key_bucket"
 
 
