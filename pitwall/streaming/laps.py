@@ -60,16 +60,30 @@ def latest_positions(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_changelog(aggregate: DataFrame, changelog: str, checkpoint: str) -> StreamingQuery:
-    """Run a streaming aggregate in update mode into an idempotent changelog."""
+def run_changelog(
+    aggregate: DataFrame,
+    changelog: str,
+    checkpoint: str,
+    keys: list[str] | None = None,
+    snapshot_every: int | None = None,
+) -> StreamingQuery:
+    """Run a streaming aggregate in update mode into an idempotent changelog.
+
+    With ``keys`` and ``snapshot_every``, the current table is snapshotted every
+    ``snapshot_every`` batches so later reads stay bounded.
+    """
+    writer = batch_writer(changelog, keys, aggregate.columns, snapshot_every)
     return _run(
         aggregate.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
-        .foreachBatch(batch_writer(changelog))
+        .foreachBatch(writer)
         .start()
     )
 
 
+CAR = ["raceId", "driverId"]
+
+
 def latest_positions_table(spark: SparkSession, changelog: str) -> DataFrame:
-    return current(spark, changelog, ["raceId", "driverId"], ["raceId", "driverId", "last_lap", "position"])
+    return current(spark, changelog, CAR, [*CAR, "last_lap", "position"])

@@ -29,5 +29,8 @@ def pit_stop_windows(stream: DataFrame, minutes: int = WINDOW_MINUTES) -> DataFr
     return stops.groupBy("raceId", "window_start").agg(F.count(F.lit(1)).alias("stops"))
 
 
+WINDOW_KEY = ["raceId", "window_start"]
+
+
 def pit_stop_windows_table(spark: SparkSession, changelog: str) -> DataFrame:
-    return current(spark, changelog, ["raceId", "window_start"], ["raceId", "window_start", "stops"])
+    return current(spark, changelog, WINDOW_KEY, [*WINDOW_KEY, "stops"])
