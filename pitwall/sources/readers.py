@@ -11,24 +11,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
-def scan_csv_untyped(spark: SparkSession, path: str) -> DataFrame:
+def scan_csv_untyped(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Read CSV with column names from the header line; every column is text."""
-    return spark.read.option("header", True).option("multiLine", True).csv(path)
+    return spark.read.option("header", True).option("multiLine", multi_line).csv(path)
 
 
 def scan_csv_typed(
-    spark: SparkSession, path: str, schema: T.StructType, header: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, header: bool = True, multi_line: bool = False
 ) -> DataFrame:
     """Read one CSV file, a folder or a glob under a declared schema.
 
     Columns bind by position, not by header name. With ``header`` one line per
-    file is skipped, so headerless files lose their first record.
+    file is skipped, so headerless files lose their first record. Files are
+    split across tasks; set ``multi_line`` only for quoted values holding line
+    breaks, which makes every file a single task.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("mode", "PERMISSIVE")
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .csv(path)
     )
 
