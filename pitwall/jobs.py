@@ -221,6 +221,10 @@ def career_laps_by_driver(spark: SparkSession, folder: str) -> DataFrame:
     return laps.career_laps_by_driver(*_t(spark, folder, "lap_times"))
 
 
+def lap_consistency_by_season(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.lap_consistency_by_season(*_t(spark, folder, "lap_times", "races"))
+
+
 def dedup_lap_times(spark: SparkSession, folder: str) -> DataFrame:
     return laps.dedup_lap_times(*_t(spark, folder, "lap_times"))
 

@@ -227,6 +227,37 @@ def pit_stop_by_constructor_season(pit_stops: DataFrame, results: DataFrame, rac
     )
 
 
+
+def lap_consistency_by_season(lap_times: DataFrame, races: DataFrame, slow_factor: float = 1.07) -> DataFrame:
+    """Per driver and season: how tightly clean laps cluster around the driver's own pace.
+
+    A car's pace in a race is its median timed lap. A clean lap is any timed
+    lap after the first that is at most ``slow_factor`` times that median (pit,
+    safety-car and red-flag laps drop out). The spread is the sample standard
+    deviation, in percent, of clean laps relative to their race's median, so
+    circuits of different length can be pooled. Medians and the spread are
+    computed on the per-car partitioning of the laps, with no further shuffle
+    of lap rows before the per-season reduction.
+    """
+    laps = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).where(F.col("milliseconds").isNotNull())
+    pace = laps.groupBy(*CAR).agg(F.percentile_approx("milliseconds", 0.5, 10000).alias("median_ms"))
+    clean = (
+        laps.join(pace, CAR)
+        .where((F.col("lap") > 1) & (F.col("milliseconds") <= F.lit(slow_factor) * F.col("median_ms")))
+        .select(*CAR, (F.col("milliseconds") / F.col("median_ms")).alias("ratio"))
+    )
+    years = races.select("raceId", "year").dropDuplicates(["raceId"])
+    return (
+        clean.join(years, "raceId")
+        .groupBy("year", "driverId")
+        .agg(
+            F.count_distinct("raceId").alias("races"),
+            F.count(F.lit(1)).alias("clean_laps"),
+            (F.stddev_samp("ratio") * 100.0).cast("double").alias("spread_pct"),
+        )
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # query returns; the test suite compares the DataFrame jobs with it.
 
@@ -314,3 +345,15 @@ FROM t GROUP BY driverId
 """
 
 DEDUP_LAP_TIMES_SQL = "SELECT DISTINCT * FROM lap_times"
+
+LAP_CONSISTENCY_BY_SEASON_SQL = """
+WITH t AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL),
+m AS (SELECT raceId, driverId, quantile_disc(milliseconds, 0.5) AS median_ms FROM t GROUP BY raceId, driverId),
+c AS (SELECT t.raceId, t.driverId, t.milliseconds / m.median_ms AS ratio
+      FROM t JOIN m ON m.raceId = t.raceId AND m.driverId = t.driverId
+      WHERE t.lap > 1 AND t.milliseconds <= 1.07 * m.median_ms),
+y AS (SELECT DISTINCT raceId, year FROM races)
+SELECT y.year, c.driverId, count(DISTINCT c.raceId)::BIGINT AS races, count(*)::BIGINT AS clean_laps,
+       (stddev_samp(c.ratio) * 100.0)::DOUBLE AS spread_pct
+FROM c JOIN y ON y.raceId = c.raceId GROUP BY y.year, c.driverId
+"""

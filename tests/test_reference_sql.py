@@ -42,6 +42,7 @@ CASES = [
     (jobs.circuit_lap_records, laps.CIRCUIT_LAP_RECORDS_SQL),
     (jobs.career_laps_by_driver, laps.CAREER_LAPS_BY_DRIVER_SQL),
     (jobs.dedup_lap_times, laps.DEDUP_LAP_TIMES_SQL),
+    (jobs.lap_consistency_by_season, laps.LAP_CONSISTENCY_BY_SEASON_SQL),
     (jobs.teammate_head_to_head, championship.TEAMMATE_HEAD_TO_HEAD_SQL),
     (jobs.driver_age_at_first_win, championship.DRIVER_AGE_AT_FIRST_WIN_SQL),
     (jobs.qualifying_best_time, championship.QUALIFYING_BEST_TIME_SQL),
