@@ -235,14 +235,14 @@ def lap_consistency_by_season(lap_times: DataFrame, races: DataFrame, slow_facto
     lap after the first that is at most ``slow_factor`` times that median (pit,
     safety-car and red-flag laps drop out). The spread is the sample standard
     deviation, in percent, of clean laps relative to their race's median, so
-    circuits of different length can be pooled. Medians and the spread are
-    computed on the per-car partitioning of the laps, with no further shuffle
-    of lap rows before the per-season reduction.
+    circuits of different length can be pooled. The median is a window
+    aggregate over the per-car partitioning of the laps: one scan and one
+    shuffle of lap rows before the per-season reduction.
     """
     laps = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).where(F.col("milliseconds").isNotNull())
-    pace = laps.groupBy(*CAR).agg(F.percentile_approx("milliseconds", 0.5, 10000).alias("median_ms"))
+    median = F.percentile_approx("milliseconds", 0.5, 10000).over(Window.partitionBy(*CAR))
     clean = (
-        laps.join(pace, CAR)
+        laps.withColumn("median_ms", median)
         .where((F.col("lap") > 1) & (F.col("milliseconds") <= F.lit(slow_factor) * F.col("median_ms")))
         .select(*CAR, (F.col("milliseconds") / F.col("median_ms")).alias("ratio"))
     )
