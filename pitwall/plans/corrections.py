@@ -134,21 +134,24 @@ def merge_result_corrections(results: DataFrame, parsed_feed: DataFrame) -> Data
 
 def _field_sql(field: T.StructField) -> str:
     path = f"'$.{field.name}'"
-    kind = f"json_type(line, {path})"
+    kind = f"json_type(j, {path})"
     if isinstance(field.dataType, (T.IntegerType, T.LongType)):
         sql_type = "INTEGER" if isinstance(field.dataType, T.IntegerType) else "BIGINT"
-        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN try_cast(line->>{path} AS {sql_type}) END"
+        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT') THEN try_cast(j->>{path} AS {sql_type}) END"
     elif isinstance(field.dataType, T.FloatType):
-        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(line->>{path} AS FLOAT) END"
+        value = f"CASE WHEN {kind} IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN try_cast(j->>{path} AS FLOAT) END"
     else:
-        value = f"CASE WHEN {kind} <> 'NULL' THEN line->>{path} END"
-    return f"CASE WHEN json_valid(line) AND json_type(line) = 'OBJECT' THEN {value} END AS {field.name}"
+        value = f"CASE WHEN {kind} <> 'NULL' THEN j->>{path} END"
+    return f"CASE WHEN json_type(j) = 'OBJECT' THEN {value} END AS {field.name}"
 
 
+# ``j`` is the line when it is valid JSON, else NULL, so no JSON function sees invalid text.
+_VALID_JSON_SQL = "SELECT *, CASE WHEN json_valid(trim(line)) THEN trim(line) END AS j FROM result_feed"
+
 PARSE_FEED_SQL = (
     "SELECT path, line_no, received_at, "
     + ", ".join(_field_sql(f) for f in schemas.RESULTS.fields)
-    + " FROM result_feed"
+    + f" FROM ({_VALID_JSON_SQL})"
 )
 
 _COLUMNS_SQL = ", ".join(FIELDS)
@@ -168,24 +171,25 @@ SELECT {_COLUMNS_SQL} FROM v
 
 def _fits_sql(field: T.StructField) -> str:
     path = f"'$.{field.name}'"
-    kind = f"json_type(trim(line), {path})"
+    kind = f"json_type(j, {path})"
     if isinstance(field.dataType, (T.IntegerType, T.LongType)):
         kinds = "'BIGINT', 'UBIGINT'"
     elif isinstance(field.dataType, T.FloatType):
         kinds = "'BIGINT', 'UBIGINT', 'DOUBLE'"
     else:
         kinds = "'BIGINT', 'UBIGINT', 'DOUBLE', 'VARCHAR'"
-    token = f"({kind} = 'VARCHAR' AND trim(line)->>{path} = '\\N')"
+    token = f"({kind} = 'VARCHAR' AND j->>{path} = '\\N')"
     return f"({kind} IS NULL OR {kind} = 'NULL' OR {token} OR {kind} IN ({kinds}))"
 
 
 QUARANTINE_BAD_FEED_LINES_SQL = f"""
-WITH c AS (
+WITH g AS ({_VALID_JSON_SQL}),
+c AS (
   SELECT path, line_no, line,
-         CASE WHEN NOT json_valid(trim(line)) OR json_type(trim(line)) <> 'OBJECT' THEN 'unparseable'
-              WHEN coalesce(json_type(trim(line), '$.resultId'), 'NULL') NOT IN ('BIGINT', 'UBIGINT') THEN 'missing_id'
+         CASE WHEN coalesce(json_type(j), 'NONE') <> 'OBJECT' THEN 'unparseable'
+              WHEN coalesce(json_type(j, '$.resultId'), 'NULL') NOT IN ('BIGINT', 'UBIGINT') THEN 'missing_id'
               WHEN NOT ({' AND '.join(_fits_sql(f) for f in schemas.RESULTS.fields[1:])}) THEN 'bad_value'
          END AS reason
-  FROM result_feed)
+  FROM g)
 SELECT path, line_no, line, reason FROM c WHERE reason IS NOT NULL
 """
