@@ -10,7 +10,8 @@ count of members placed ahead of it (a rank within the race) summed over races.
 Each iteration joins the current ranks (one row per node) to the cached member
 rows, evaluates that window, and sums per node. Ranks are checkpointed to the
 shared checkpoint folder every iteration so lineage stays one step long; only
-two scalars per iteration (dangling mass and the change) reach the driver.
+two scalars per iteration (the change and the next dangling mass, taken in one
+aggregation) reach the driver.
 """
 
 from __future__ import annotations
@@ -46,10 +47,10 @@ def pagerank_by_place(
     rows = rows.repartition("g").persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = nodes.select("v", "w", F.lit(1.0 / n).alias("r")).checkpoint()
+    dangling = ranks.where(F.col("w") == 0).agg(F.sum("r")).first()[0] or 0.0
     by_place = Window.partitionBy("g").orderBy("p").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     whole = Window.partitionBy("g")
     for _ in range(max_iterations):
-        dangling = ranks.where(F.col("w") == 0).agg(F.sum("r")).first()[0] or 0.0
         share = ranks.select("v", F.when(F.col("w") > 0, F.col("r") / F.col("w")).otherwise(0.0).alias("x"))
         flows = rows.join(share, "v").select(
             "v", (F.sum("x").over(whole) - F.sum("x").over(by_place)).alias("inflow")
@@ -61,7 +62,9 @@ def pagerank_by_place(
             .select("v", "w", F.col("r").alias("old"), (F.lit(base) + damping * F.coalesce("inflow", F.lit(0.0))).alias("r"))
             .checkpoint()
         )
-        change = updated.agg(F.sum(F.abs(F.col("r") - F.col("old")))).first()[0]
+        change, dangling = updated.agg(
+            F.sum(F.abs(F.col("r") - F.col("old"))), F.coalesce(F.sum(F.when(F.col("w") == 0, F.col("r"))), F.lit(0.0))
+        ).first()
         ranks = updated.select("v", "w", "r")
         if change is not None and change < tolerance:
             break
