@@ -172,3 +172,31 @@ def test_sequential_id_spreads_identical_rows(spark):
     latest = max(glob.glob(os.path.join(root, "numbering-*")), key=os.path.getmtime)
     sizes = [pq.ParquetFile(p).metadata.num_rows for p in glob.glob(os.path.join(latest, "*.parquet"))]
     assert max(sizes) <= 2000
+
+
+def test_pace_clusters_match_brute_force(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    laps = duck(folder).execute(
+        "SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times WHERE milliseconds IS NOT NULL"
+    ).fetchdf()
+    want = {}
+    for race_id, race in laps.groupby("raceId"):
+        cars = []
+        for driver_id, car in race.groupby("driverId"):
+            values = sorted(car["milliseconds"])
+            median = values[math.ceil(0.5 * len(values)) - 1]
+            cars.append((median, driver_id, len(values)))
+        cars.sort()
+        best = cars[0][0]
+        cluster, previous = 1, None
+        for median, driver_id, n in cars:
+            ratio = median / best
+            if previous is not None and ratio - previous > 0.005:
+                cluster += 1
+            previous = ratio
+            want[(race_id, driver_id)] = (n, median, cluster)
+    got = {
+        (r.raceId, r.driverId): (r.timed_laps, r.pace_ms, r.cluster)
+        for r in lap_pace_clusters(jobs.table(spark, folder, "lap_times")).collect()
+    }
+    assert got == want
