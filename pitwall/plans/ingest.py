@@ -171,13 +171,13 @@ def loaded_tables(lake: Lake, names: Iterable[str] = LOAD_ORDER) -> list[tuple[s
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # load writes; the test suite compares the loads with it.
 
-_ISO_DATE_SQL = (
+ISO_DATE_SQL = (
     "CASE WHEN regexp_full_match({0}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
     "THEN try_strptime({0}, '%Y-%m-%d')::DATE END"
 )
 
 
-def _clock_on_day_sql(day: str, clock: str) -> str:
+def clock_on_day_sql(day: str, clock: str) -> str:
     """Timestamp of an H:M:S clock on a day: three numeric parts forming a valid moment, else NULL."""
     part = "trim(string_split({c}, ':')[{i}])"
     h = f"try_cast({part.format(c=clock, i=1)} AS INTEGER)"
@@ -198,14 +198,14 @@ INGEST_DRIVERS_SQL = f"""
 SELECT driverId, driverRef, coalesce(number, 0) AS number,
        CASE WHEN code = '\\N' THEN 'Sin registro' ELSE code END AS code,
        struct_extract(name, 'forename') AS forename, struct_extract(name, 'surname') AS surname,
-       {_ISO_DATE_SQL.format('dob')} AS dob, nationality, url
+       {ISO_DATE_SQL.format('dob')} AS dob, nationality, url
 FROM drivers
 """
 
 INGEST_RACES_SQL = f"""
-WITH d AS (SELECT *, {_ISO_DATE_SQL.format('date')} AS day,
+WITH d AS (SELECT *, {ISO_DATE_SQL.format('date')} AS day,
                   CASE WHEN time = '\\N' THEN '00:00:00' ELSE time END AS clock FROM races)
-SELECT raceId, year, round, circuitId, name, day AS date, {_clock_on_day_sql('day', 'clock')} AS time, url FROM d
+SELECT raceId, year, round, circuitId, name, day AS date, {clock_on_day_sql('day', 'clock')} AS time, url FROM d
 """
 
 INGEST_QUALIFYING_SQL = """
@@ -235,7 +235,7 @@ def ingest_pit_stops_sql(anchor_date: str) -> str:
     """Pit stops with the bare clock placed on ``anchor_date`` (yyyy-MM-dd)."""
     day = f"DATE '{anchor_date}'"
     return (
-        f"SELECT raceId, driverId, stop, lap, {_clock_on_day_sql(day, 'time')} AS time, duration, milliseconds "
+        f"SELECT raceId, driverId, stop, lap, {clock_on_day_sql(day, 'time')} AS time, duration, milliseconds "
         "FROM pit_stops"
     )
 

@@ -1,6 +1,6 @@
 """Declared read schemas of the eight racing deliveries and the results feed.
 
-Column names, order and types are the output contract of the loads. Ids are
+Column names, order and types define what the loads write. Ids are
 64-bit (bigint) so that keys never overflow at scale; everything else keeps the
 declared width. Declared non-nullability is recorded but, as with every Spark
 file reader, not enforced: a NULL in a required column is kept, never rejected.

@@ -144,7 +144,7 @@ FROM races
 DEFAULT_NULL_SQL = """
 SELECT driverId, driverRef, coalesce(number, 0) AS number, code, name, dob, nationality, url FROM drivers
 """
-_ISO = ingest._ISO_DATE_SQL
+_ISO = ingest.ISO_DATE_SQL
 PARSE_DATE_SQL = f"SELECT driverId, dob, {_ISO.format('dob')} AS dob_date FROM drivers"
 DATE_PARTS_SQL = f"""
 WITH d AS (SELECT raceId, {_ISO.format('date')} AS date FROM races)
@@ -157,7 +157,7 @@ SELECT raceId, string_split(time, ':')[1] AS hour,
 FROM races
 """
 COMBINE_DATE_CLOCK_SQL = f"""
-SELECT raceId, date, time, {ingest._clock_on_day_sql(_ISO.format('date'), 'time')} AS start FROM races
+SELECT raceId, date, time, {ingest.clock_on_day_sql(_ISO.format('date'), 'time')} AS start FROM races
 """
 PARSE_TIMESTAMP_ON_READ_SQL = ingest.ingest_pit_stops_sql(DEFAULT_ANCHOR_DATE.isoformat())
 SEQUENTIAL_ID_SQL = """
