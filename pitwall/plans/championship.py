@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.temporal import completed_years, lap_time_ms, parse_date
 from pitwall.operators.ranking import competition_rank
+from pitwall.operators.running import running_aggregates
 
 # Points for places 1 to 10 under the scale used from 2010 on.
 DEFAULT_POINTS_SCALE = (25, 18, 15, 12, 10, 8, 6, 4, 2, 1)
@@ -83,21 +84,25 @@ def points_rescore_standings(
 
 
 def driver_points_running_total(results: DataFrame, races: DataFrame) -> DataFrame:
-    """Each result with the driver's season points and wins up to and including that race."""
+    """Each result with the driver's season points and wins up to and including that race.
+
+    Running totals come from :func:`~pitwall.operators.running.running_aggregates`,
+    so a driver who races in every race of a season is summed across many tasks.
+    """
     dated = unique_races(races).select("raceId", "year", parse_date("date").alias("race_date"))
     rows = unique_results(results).join(dated.where(F.col("race_date").isNotNull()), "raceId")
-    upto = (
-        Window.partitionBy("year", "driverId")
-        .orderBy("race_date", "raceId")
-        .rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return rows.select(
-        "resultId",
-        "year",
-        "raceId",
-        "driverId",
-        F.sum(_points()).over(upto).alias("points_to_date"),
-        F.sum(F.when(F.col("position") == 1, 1).otherwise(0)).over(upto).cast("bigint").alias("wins_to_date"),
+    group, order = ["year", "driverId"], ["race_date", "raceId"]
+    totals = running_aggregates(
+        rows,
+        group,
+        order,
+        {
+            "points_to_date": (_points(), "sum"),
+            "wins_to_date": (F.when(F.col("position") == 1, 1).otherwise(0).cast("bigint"), "sum"),
+        },
+    )
+    return rows.join(totals, [*group, *order]).select(
+        "resultId", "year", "raceId", "driverId", "points_to_date", F.col("wins_to_date").cast("bigint")
     )
 
 
@@ -347,8 +352,9 @@ def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFr
 
     Season totals only grow, so the leader after a race is the best running
     total seen at or before it: each race is reduced to its best running total
-    (map-side), then a running maximum is taken over the season's races. Ties
-    go to more wins, then the lower driverId.
+    (map-side), then a running maximum is taken over the season's races, spread
+    over many tasks however many races a season holds. Ties go to more wins,
+    then the lower driverId.
     """
     running = driver_points_running_total(results, races)
     dated = unique_races(races).select("raceId", parse_date("date").alias("race_date"))
@@ -357,17 +363,12 @@ def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFr
         (-F.col("driverId")).alias("neg_driver"),
     )
     per_race = running.groupBy("year", "raceId").agg(F.max(record).alias("_best")).join(dated, "raceId")
-    upto = (
-        Window.partitionBy("year")
-        .orderBy("race_date", "raceId")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    lead = F.max("_best").over(upto)
-    return per_race.select(
+    lead = running_aggregates(per_race, ["year"], ["race_date", "raceId"], {"_lead": (F.col("_best"), "max")})
+    return lead.select(
         "year", "raceId", "race_date",
-        (-lead["neg_driver"]).alias("driverId"),
-        lead["points"].alias("points"),
-        lead["wins"].alias("wins"),
+        (-F.col("_lead.neg_driver")).alias("driverId"),
+        F.col("_lead.points").alias("points"),
+        F.col("_lead.wins").alias("wins"),
     )
 
 

@@ -200,3 +200,22 @@ def test_pace_clusters_match_brute_force(spark, data_root):
         for r in lap_pace_clusters(jobs.table(spark, folder, "lap_times")).collect()
     }
     assert got == want
+
+
+@settings(max_examples=10, deadline=None)
+@given(
+    st.lists(st.tuples(st.sampled_from([1, 1, 1, 2]), st.integers(0, 9), st.integers(-3, 3)), max_size=60),
+    st.integers(1, 6),
+)
+def test_running_aggregates_equal_plain_window(spark, rows, parts):
+    from pyspark.sql import Window
+
+    from pitwall.operators.running import running_aggregates
+
+    df = spark.createDataFrame(rows, "g int, o int, x int")
+    got = running_aggregates(
+        df, ["g"], ["o"], {"total": (F.col("x"), "sum"), "peak": (F.col("x"), "max")}, num_partitions=parts
+    )
+    w = Window.partitionBy("g").orderBy("o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    want = df.select("g", "o", F.sum("x").over(w).alias("total"), F.max("x").over(w).alias("peak")).distinct()
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
