@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.operators.numbering import sequential_id
 from pitwall.plans import ingest
@@ -100,13 +101,36 @@ PUBLISHED = (
 )
 
 
+def _publish_constructor_tables(spark: SparkSession, lake: Lake) -> None:
+    """Create constructorStandings and constructorResults, numbering the results once when both are absent.
+
+    The standings order (race, constructor, points, position, positionText)
+    refines the results order (race, constructor, points), and rows still tied
+    on the shorter key are identical in constructorResults' columns, so the
+    standings ids are a valid numbering of constructorResults too.
+    """
+    standings, results = lake.table("gold", "constructorStandings"), lake.table("gold", "constructorResults")
+    if spark.catalog.tableExists(standings) or spark.catalog.tableExists(results):
+        gold_constructor_standings(spark, lake)
+        gold_constructor_results(spark, lake)
+        return
+    published = gold_constructor_standings(spark, lake)
+    materialize_query(
+        published.select(
+            F.col("constructorStandingsId").alias("constructorResultsId"), "raceId", "constructorId", "points"
+        ),
+        results,
+        lake.fmt,
+    )
+
+
 def publish_all(spark: SparkSession, lake: Lake) -> DataFrame:
     """Publish the eight gold tables in dependency order; returns their row counts."""
     for step in (gold_drivers, gold_qualifying, gold_races, gold_results):
         step(spark, lake)
     gold_seasons(spark, lake)
-    for step in (gold_driver_standings, gold_constructor_standings, gold_constructor_results):
-        step(spark, lake)
+    gold_driver_standings(spark, lake)
+    _publish_constructor_tables(spark, lake)
     return row_counts(spark, lake, [("gold", name) for name in PUBLISHED])
 
 

@@ -100,3 +100,24 @@ def test_job_matches_reference_sql(spark, data_root, folder, job, sql):
     df = job(spark, path)
     problems = differences(df.collect(), df.columns, duck(path).execute(sql))
     assert not problems, "\n".join(problems)
+
+
+def test_publish_all_tables_match_reference_sql(spark, data_root):
+    from pitwall.jobs import fresh_lake
+    from pitwall.plans.ingest import LoadOptions, ingest_all, parquet_folder
+
+    path = os.path.join(data_root, "odd")
+    lake = fresh_lake(spark)
+    ingest_all(spark, lake, parquet_folder(path), LoadOptions(anchor_date="2026-01-01"),
+               datasets=("drivers", "races", "qualifying", "results"))
+    publish.publish_all(spark, lake)
+    con = duck(path)
+    for name, sql in [
+        ("driverStandings", publish.GOLD_DRIVER_STANDINGS_SQL),
+        ("constructorStandings", publish.GOLD_CONSTRUCTOR_STANDINGS_SQL),
+        ("constructorResults", publish.GOLD_CONSTRUCTOR_RESULTS_SQL),
+        ("seasons", publish.GOLD_SEASONS_SQL),
+    ]:
+        df = spark.table(lake.table("gold", name))
+        problems = differences(df.collect(), df.columns, con.execute(sql))
+        assert not problems, name + "\n" + "\n".join(problems)
