@@ -83,10 +83,19 @@ def ingest_all(spark: SparkSession, folder: str, anchor_date=None) -> DataFrame:
     return ingest.ingest_all(spark, fresh_lake(spark), parquet_folder(folder), _options(anchor_date))
 
 
+_PROMOTIONS = {
+    "drivers": publish.gold_drivers,
+    "qualifying": publish.gold_qualifying,
+    "races": publish.gold_races,
+    "results": publish.gold_results,
+}
+
+
 def _silver_then(spark: SparkSession, folder: str, name: str, step) -> DataFrame:
+    """Load one delivery into silver, promote it to gold, then run ``step`` on that lake."""
     lake = fresh_lake(spark)
     ingest.load(spark, lake, name, parquet_folder(folder)[name], _options(None))
-    getattr(publish, f"gold_{name}")(spark, lake)
+    _PROMOTIONS[name](spark, lake)
     return step(spark, lake)
 
 
@@ -163,7 +172,7 @@ def append_table_twice(spark: SparkSession, folder: str) -> DataFrame:
     return append_table(batch, target, lake.fmt)
 
 
-# ---------------------------------------------------------------- analytics
+# Analytics, quality reports and corrections over the delivered tables.
 
 
 DELIVERED = ("circuits", "constructors", "drivers", "races", "results", "qualifying", "pit_stops", "lap_times")
