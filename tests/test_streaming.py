@@ -72,3 +72,44 @@ def test_pit_windows_count_distinct_stops(spark, tmp_path):
     laps.run_changelog(pits.pit_stop_windows(stream), changelog, str(tmp_path / "ckpt"))
     got = {(r.raceId, r.window_start): r.stops for r in pits.pit_stop_windows_table(spark, changelog).collect()}
     assert got == {(1, "13:00:00"): 2, (1, "13:10:00"): 1}
+
+
+def test_feed_stream_upsert_ignores_file_order(spark, tmp_path):
+    import datetime
+
+    from pitwall.plans.corrections import FIELDS, merge_result_corrections, parse_feed
+    from pitwall.streaming import feed
+
+    # made-up results and feed lines: result 1 corrected twice, result 3 inserted, one truncated line
+    base = {f: None for f in FIELDS}
+    results = spark.createDataFrame(
+        [tuple({**base, "resultId": r, "raceId": 1, "points": float(r)}[f] for f in FIELDS) for r in (1, 2)],
+        schemas.nullable(schemas.RESULTS),
+    )
+    early, late = datetime.datetime(2026, 1, 1), datetime.datetime(2026, 2, 1)
+    files = {
+        "late": [("b.json", 1, '{"resultId": 1, "raceId": 1, "points": 9.0}', late)],
+        "early": [("a.json", 1, '{"resultId": 1, "raceId": 1, "points": 5.0}', early),
+                  ("a.json", 2, '{"resultId": 3, "raceId": 1, "points": 1.0}', early),
+                  ("a.json", 3, '{"resultId": 2, "points": ', early)],
+    }
+    lake = Lake(root=str(tmp_path / "lake"), prefix="stream_feed")
+    create_layers(spark, lake, ["silver"])
+    target = lake.table("silver", "results_live")
+    feed.start_table(spark, results, target)
+    source = str(tmp_path / "src")
+    os.makedirs(source)
+    for name in ("late", "early"):
+        staging = str(tmp_path / f"staging_{name}")
+        spark.createDataFrame(files[name], schemas.nullable(schemas.RESULT_FEED)).coalesce(1).write.parquet(staging)
+        (part,) = [p for p in os.listdir(staging) if p.startswith("part-")]
+        os.replace(os.path.join(staging, part), os.path.join(source, f"{name}.parquet"))
+        feed.run_feed_upsert(
+            laps.read_files(spark, source, schemas.RESULT_FEED), spark, target, str(tmp_path / "quarantine"),
+            str(tmp_path / "ckpt"),
+        )
+    got = sorted((r.resultId, r.points) for r in spark.table(target).select(*FIELDS).collect())
+    all_lines = spark.createDataFrame(files["late"] + files["early"], schemas.nullable(schemas.RESULT_FEED))
+    want = sorted((r.resultId, r.points) for r in merge_result_corrections(results, parse_feed(all_lines)).collect())
+    assert got == want == [(1, 9.0), (2, 2.0), (3, 1.0)]
+    assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
