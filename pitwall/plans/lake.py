@@ -9,6 +9,7 @@ never holds part of a write.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
@@ -125,7 +126,8 @@ def upsert_table(
     ``version`` names a column, whichever row has the greater version. The
     table is partitioned by a hash bucket of the key, and a merge rewrites only
     the buckets the delivery touches: the merged rows of those buckets are
-    written completely to a staging table, then swapped in by dynamic
+    written completely to a staging table of this call's own (dropped after
+    use), then swapped in by dynamic
     partition overwrite (a table option, so the session's setting is left
     alone). Rerunning the same delivery changes nothing. ``buckets`` defaults
     to the session's shuffle partition count and must stay fixed for a table.
@@ -146,9 +148,8 @@ def upsert_table(
         merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
     else:
         merged = best_per_key(current.unionByName(incoming), keys, version)
-    staging = f"{name}__staging"
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
     merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt).saveAsTable(staging)
     spark.table(staging).write.mode("overwrite").insertInto(name)
-    spark.sql(f"DROP TABLE IF EXISTS {staging}")
+    spark.sql(f"DROP TABLE {staging}")
     return spark.table(name).drop(BUCKET)
