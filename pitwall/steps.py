@@ -9,7 +9,6 @@ table write. The loads in :mod:`pitwall.plans.ingest` chain the same functions.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitwall.functions import columns, missing, temporal
 from pitwall.jobs import DEFAULT_ANCHOR_DATE, fresh_lake, table
