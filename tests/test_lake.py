@@ -60,3 +60,14 @@ def test_versioned_upsert_keeps_the_winning_version(spark, tmp_path):
     upsert_table(spark, spark.createDataFrame([(1, 9.0, 5), (1, 8.0, 3)], schema), target, ["resultId"], version="v")
     out = upsert_table(spark, spark.createDataFrame([(1, 7.0, 4), (3, 3.0, 1)], schema), target, ["resultId"], version="v")
     assert sorted((r.resultId, r.points) for r in out.collect()) == [(1, 9.0), (2, 2.0), (3, 3.0)]
+
+
+def test_upsert_leaves_no_staging_table(spark, tmp_path):
+    lake = _lake(tmp_path, "t_staging")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "laps")
+    rows = spark.createDataFrame([(1, 1, 1, 1, "1:30.000", 90000)], SCHEMA)
+    upsert_table(spark, rows, target, ["raceId", "driverId", "lap"], buckets=4)
+    upsert_table(spark, rows, target, ["raceId", "driverId", "lap"], buckets=4)
+    names = [t.name for t in spark.catalog.listTables(lake.namespace("gold"))]
+    assert names == ["laps"]
