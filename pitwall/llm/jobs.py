@@ -9,7 +9,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitwall.llm import approximate_search, exact_search, merge_dropout, packing, personal_data, quality, secrets
+from pitwall.llm import (
+    approximate_search,
+    exact_search,
+    merge_dropout,
+    near_duplicates,
+    packing,
+    personal_data,
+    quality,
+    secrets,
+)
 from pitwall.llm.common import read_table, span_digest
 
 MIN_QUALITY = 0.3
@@ -85,3 +94,9 @@ def varied_document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document as SentencePiece ids, a tenth of the candidate merges left out."""
     documents = read_table(spark, tables_dir, "documents")
     return merge_dropout.encode(documents, "doc_id", "text", PIECES, dropout=0.1, seed=1)
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The near-duplicate group of every document: sets of three-word shingles at least 85 % alike."""
+    documents = read_table(spark, tables_dir, "documents")
+    return near_duplicates.near_duplicates(documents, "doc_id", "text", words=3, percent=85)
