@@ -17,7 +17,9 @@ from pitwall.llm import (
     packing,
     personal_data,
     quality,
+    repeated_passages,
     secrets,
+    suffix_tree,
 )
 from pitwall.llm.common import read_table, span_digest
 
@@ -100,3 +102,18 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document: sets of three-word shingles at least 85 % alike."""
     documents = read_table(spark, tables_dir, "documents")
     return near_duplicates.near_duplicates(documents, "doc_id", "text", words=3, percent=85)
+
+
+def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, learned from four fifths of them: by words and by a suffix tree."""
+    documents = read_table(spark, tables_dir, "documents")
+    train = documents.where(_fold("doc_id") != 1)
+    tree = suffix_tree.fit_suffix_tree(train, "text")
+    scored = suffix_tree.score_texts(documents, "doc_id", "text", tree, suffix_tree.count_words(train, "text"))
+    return scored.select("doc_id", (_fold("doc_id") == 1).alias("held_out"), *scored.columns[1:])
+
+
+def repeated_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that also begin elsewhere."""
+    documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeated_passages(documents, "doc_id", "text", length=400).drop("text")

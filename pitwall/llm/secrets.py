@@ -10,7 +10,11 @@ placeholder, a repeated name or a path costs almost nothing; a random key costs
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import cached_property
 
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -80,43 +84,73 @@ def _candidates(text: str, reach: int) -> list[tuple[int, int]]:
     return found
 
 
-def find_secrets(
-    df: DataFrame,
-    id_col: str,
-    text_col: str,
-    identifiers: str = IDENTIFIERS,
-    reach: int = 48,
-    around: int = 512,
-    min_novelty: float = 0.7,
-) -> DataFrame:
-    """One row per input row: its id and ``spans``, ordered by start, then kind.
+@dataclass(frozen=True)
+class SecretFinder:
+    """Spans of patterns and of novel strings in one text; the settings of a scan."""
 
-    Pattern spans always stay (``origin`` ``pattern``); a candidate that overlaps none of them
-    and whose novelty is at least ``min_novelty`` is added as kind ``novel`` (``origin``
-    ``novelty``). Positions are code points with an exclusive end. Null and empty texts have no
-    spans; repeated rows give repeated results; an empty table gives an empty result. Other
-    columns are ignored, whatever their names.
-    """
+    identifiers: str = IDENTIFIERS
+    reach: int = 48  # characters between a sensitive word and a candidate
+    around: int = 512  # characters of context on either side
+    min_novelty: float = 0.7
 
-    def spans_of(text: str, meter: NoveltyMeter) -> list[dict]:
+    @cached_property
+    def meter(self) -> NoveltyMeter:
+        return NoveltyMeter(self.identifiers, self.around)
+
+    def spans(self, text: str) -> list[dict]:
         spans = [(s, kind, e, KINDS[kind], "pattern") for s, kind, e in pattern_spans(text)]
         taken = [(s, e) for s, _, e, _, _ in spans]
         at, covered = 0, 0
-        for start, end in _candidates(text, reach):
+        for start, end in _candidates(text, self.reach):
             while at < len(taken) and taken[at][0] < end:
                 covered = max(covered, taken[at][1])
                 at += 1
             if covered <= start:
                 spans.append((start, len(KINDS), end, "novel", "novelty"))
         found = [
-            {"kind": kind, "start": s, "end": e, "origin": origin, "novelty": meter.novelty(text, s, e)}
+            {"kind": kind, "start": s, "end": e, "origin": origin, "novelty": self.meter.novelty(text, s, e)}
             for s, _, e, kind, origin in sorted(spans)
         ]
-        return [s for s in found if s["origin"] == "pattern" or s["novelty"] >= min_novelty]
+        return [s for s in found if s["origin"] == "pattern" or s["novelty"] >= self.min_novelty]
+
+    def redacted(self, text: str, mask: str) -> str:
+        parts, at = [], 0
+        for span in self.spans(text):
+            if span["end"] > at:
+                if span["start"] >= at:
+                    parts += [text[at : span["start"]], mask]
+                at = span["end"]
+        return "".join([*parts, text[at:]])
+
+
+def find_secrets(df: DataFrame, id_col: str, text_col: str, **settings) -> DataFrame:
+    """One row per input row: its id and ``spans``, ordered by start, then kind.
 
-    def rows(batches):
-        meter = NoveltyMeter(identifiers, around)
+    Pattern spans always stay (``origin`` ``pattern``); a candidate that overlaps none of them
+    and whose novelty is at least ``min_novelty`` is added as kind ``novel`` (``origin``
+    ``novelty``). Positions are code points with an exclusive end. Null and empty texts have no
+    spans; repeated rows give repeated results; an empty table gives an empty result. Other
+    columns are ignored, whatever their names. ``settings`` are those of ``SecretFinder``.
+    """
+
+    def rows(batches: Iterator) -> Iterator[dict]:
+        finder = SecretFinder(**settings)
         for ids, texts in batches:
-            yield {id_col: ids, "spans": [spans_of(t, meter) for t in texts]}
+            yield {id_col: ids, "spans": [finder.spans(t) for t in texts]}
 
     return map_texts(df, id_col, text_col, rows, SPANS)
+
+
+def redact_secrets(df: DataFrame, text_col: str, mask: str = "[secret]", **settings) -> DataFrame:
+    """``df`` with every secret in its text replaced by ``mask``; nulls and all other columns stay."""
+    at = df.columns.index(text_col)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        finder = SecretFinder(**settings)
+        for batch in batches:
+            arrays = batch.columns
+            texts = [None if t is None else finder.redacted(t, mask) for t in arrays[at].to_pylist()]
+            arrays[at] = pa.array(texts, arrays[at].type)
+            yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
+
+    return df.mapInArrow(run, df.schema)
