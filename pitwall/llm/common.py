@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -58,6 +59,44 @@ def map_texts(
     return df.select(id_col, text_col).mapInArrow(run, full)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """Rows sorted by their first ``keys`` columns, integers, regrouped so that no group is split."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(i).to_numpy() for i in range(keys)]
+        if held and any(held[-1].column(i)[-1].as_py() != c[0] for i, c in enumerate(columns)):
+            yield pa.Table.from_batches(held)
+            held = []
+        changes = np.flatnonzero(np.any([np.diff(c) != 0 for c in columns], axis=0))
+        if len(changes):
+            cut = int(changes[-1]) + 1
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def maybe_among(df: DataFrame, id_col: str, ids: DataFrame, flag: str) -> DataFrame:
+    """``df`` with a column ``flag`` that is true for every id of ``ids``, and for few others.
+
+    The ids are marked in a bitmap of 2^25 bits, 4 MB whatever their number, so rows that a later
+    join would drop need not be shuffled. With very many ids all flags are true, which is right too.
+    """
+    place = F.pmod(F.xxhash64(F.col(id_col)), F.lit(1 << 25))
+    marked = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("_bits")
+    )
+    bit = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("_bits", (bit / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = F.floor(byte / F.pow(F.lit(2), bit % 8)) % 2 == 1
+    return df.withColumn("_bucket", F.bitmap_bucket_number(place)).join(F.broadcast(marked), "_bucket", "left").select(
+        *df.columns, F.coalesce(found, F.lit(False)).alias(flag)
+    )
+
+
 def span_text(spans: Column) -> Column:
     """Spans as ``kind:start:end``, joined by commas in their given order."""
     return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pitwall.llm.common import staged
+from pitwall.llm.common import maybe_among, staged, whole_groups
 from pitwall.llm.components import connected_components
 from pitwall.llm.words import mixed, shingle_sets
 
@@ -92,27 +92,6 @@ def _sketches(df: DataFrame, id_col: str, text_col: str, words: int, rows: int)
     return df.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Rows sorted by bucket and tile, regrouped so that no tile is split."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        keys = [batch.column(i).to_numpy() for i in (0, 1)]
-        change = np.flatnonzero((np.diff(keys[0]) != 0) | (np.diff(keys[1]) != 0))
-        if held and batch.num_rows:
-            last = held[-1]
-            if any(last.column(i)[-1].as_py() != keys[i][0] for i in (0, 1)):
-                yield pa.Table.from_batches(held)
-                held = []
-        if len(change):
-            cut = int(change[-1]) + 1
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        if batch.num_rows:
-            held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _forest(count: int, a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np.ndarray:
     """Which pairs join all that the pairs can join, those with the most matches first."""
     order = np.argsort(matches, kind="stable")
@@ -143,7 +122,7 @@ def _candidates(tiles: DataFrame, similarity: float, miss: float, only_joining:
     kind = tiles.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_tiles(batches):
+        for table in whole_groups(batches, 2):
             table = table.combine_chunks()
             bucket, tile, side = (table[c].to_numpy() for c in ("bucket", "tile", "side"))
             group = np.cumsum(np.append(0, (np.diff(bucket) != 0) | (np.diff(tile) != 0)))
@@ -229,7 +208,8 @@ def near_duplicates(
         F.lit(0).alias("side"), F.col("id").alias("component"),
     )
     wanted = members.select(F.col("id").alias(id_col)).distinct()
-    sets = staged(_sets(df.join(wanted, id_col), id_col, text_col, words), "shingles")
+    texts = maybe_among(df.select(id_col, text_col), id_col, wanted, "_wanted").where("_wanted")
+    sets = staged(_sets(texts.join(wanted, id_col), id_col, text_col, words), "shingles")
     links = staged(_links(_candidates(first, similarity, miss, only_joining=True), sets, percent), "links")
 
     groups = connected_components(links)

@@ -29,10 +29,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pitwall.llm.common import staged
+from pitwall.llm.common import maybe_among, staged, whole_groups
 from pitwall.llm.words import mixed, text_bytes
 
-TRIGGER = 64
+TRIGGER = 128
+TASK_ENTRIES = 4096  # different phrases with equal trigger bytes that one task compares
 _STEP = 1 << 20  # string starts looked at in one go
 _VALUES = np.random.default_rng(400).integers(1, 2**64, 256, np.uint64)
 _BASE = np.uint64(0x2545F4914F6CDD1D)
@@ -65,7 +66,7 @@ def _leftmost_lowest(hashes: np.ndarray, width: int) -> np.ndarray:
     return (np.minimum(behind[:count], ahead[width - 1 : width - 1 + count]) & np.uint64(0xFFFFFFFF)).astype(np.int64)
 
 
-def parse(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def phrases_of(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Phrases of one text: trigger, first and last start of the strings that have this trigger."""
     if len(data) < length:
         return (np.zeros(0, np.int64),) * 3
@@ -78,85 +79,144 @@ def parse(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.nda
     return triggers[first], first, np.append(first[1:], len(triggers)) - 1
 
 
-def _phrases(df: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """The parse: doc, mark (of the trigger's bytes), phrase, trigger, first, last, repeated.
+def _parse(df: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
+    """The parse of all texts: doc, mark and phrase, first, last.
 
-    A phrase that a text holds several times is given once for each place, with ``repeated`` set.
+    ``mark`` is a hash of the trigger's bytes and ``phrase`` of the whole phrase; together they
+    name an entry of the dictionary in 128 bits. ``first`` and ``last`` are the starts of the
+    phrase's strings.
     """
     schema = StructType([
         StructField("doc", df.schema[id_col].dataType),
-        *StructType.fromDDL("mark long, phrase binary, trigger int, first int, last int").fields,
+        *StructType.fromDDL("mark long, phrase long, first int, last int").fields,
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, edges = text_bytes(batch.column(1))
-            docs, marks, names, places = [], [], [], []
+            docs, marks, phrases, places = [], [], [], []
             for doc, (a, b) in enumerate(zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True)):
-                place = parse(data[a:b], length)
+                triggers, firsts, lasts = phrases_of(data[a:b], length)
                 text = data[a:b].tobytes()
-                for trigger, first, last in zip(*(p.tolist() for p in place), strict=True):
+                for trigger, first, last in zip(triggers.tolist(), firsts.tolist(), lasts.tolist(), strict=True):
                     marks.append(xxhash.xxh3_64_intdigest(text[trigger : trigger + TRIGGER]))
-                    shape = b"%d %d " % (trigger - first, last - first)
-                    names.append(xxhash.xxh3_128_digest(shape + text[first : last + length]))
-                docs.append(np.full(len(place[0]), doc))
-                places.append(np.array(place))
-            if names:
-                columns = np.concatenate(places, axis=1).astype(np.int32)
+                    phrases.append(xxhash.xxh3_64_intdigest(text[first : last + length], seed=trigger - first))
+                docs.append(np.full(len(firsts), doc))
+                places.append(np.array([firsts, lasts], np.int32))
+            if marks:
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).take(pa.array(np.concatenate(docs))),
                     pa.array(np.array(marks, np.uint64).view(np.int64)),
-                    pa.array(names, pa.binary()),
-                    *map(pa.array, columns),
+                    pa.array(np.array(phrases, np.uint64).view(np.int64)),
+                    *map(pa.array, np.concatenate(places, axis=1)),
                 ], names=schema.names)
 
     return df.select(id_col, text_col).mapInArrow(run, schema)
 
 
-def _suffixes(texts: DataFrame, length: int) -> DataFrame:
-    """Each string of the given phrases: phrase, start after the phrase's first one, fingerprint."""
+def _entry_texts(texts: DataFrame, length: int) -> DataFrame:
+    """The bytes of the given entries of the dictionary: mark, phrase, text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, edges = text_bytes(batch.column(0))
-            for row, phrases in enumerate(batch.column(1).to_pylist()):
-                text = memoryview(data[edges[row] : edges[row + 1]])
-                for p in phrases:
-                    prints = [
-                        xxhash.xxh3_128_digest(text[at : at + length]) for at in range(p["first"], p["last"] + 1)
-                    ]
-                    halves = np.frombuffer(b"".join(prints), np.int64).reshape(-1, 2)
-                    yield pa.RecordBatch.from_pydict({
-                        "phrase": pa.array([p["phrase"]] * len(prints), pa.binary()),
-                        "start": np.arange(len(prints), dtype=np.int32),
-                        "high": halves[:, 0], "low": halves[:, 1],
-                    })
-
-    return texts.select("text", "phrases").mapInArrow(run, "phrase binary, start int, high long, low long")
-
-
-def repeated_spans(df: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
-    """Where strings of ``length`` bytes begin that also begin elsewhere: doc, list of (first, last)."""
-    parse_rows = staged(_phrases(df, id_col, text_col, length), "parse")
+            rows = [
+                (e["mark"], e["phrase"], data[start + e["first"] : start + e["last"] + length].tobytes())
+                for start, entries in zip(edges[:-1].tolist(), batch.column(1).to_pylist(), strict=True)
+                for e in entries
+            ]
+            if rows:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["mark", "phrase", "text"])
+
+    return texts.select("text", "entries").mapInArrow(run, "mark long, phrase long, text binary")
+
+
+def _prints(texts: list[bytes], length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A hash of each string of ``length`` bytes, the number of its text, and its place there."""
+    counts = np.array([len(t) - length + 1 for t in texts])
+    prints = [xxhash.xxh3_64_intdigest(t[k : k + length]) for t in texts for k in range(len(t) - length + 1)]
+    row = np.repeat(np.arange(len(texts)), counts)
+    return np.array(prints, np.uint64), row, np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+
+
+def _equal_in_task(entries: DataFrame, length: int) -> DataFrame:
+    """For entries with equal marks, the strings that another of them holds too: mark, phrase, starts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 1):
+            marks = table["mark"].to_numpy()
+            edges = [0, *(np.flatnonzero(np.diff(marks)) + 1).tolist(), len(marks)]
+            found = []
+            for a, b in zip(edges, edges[1:]):
+                prints, row, place = _prints(table["text"][a:b].to_pylist(), length)
+                _, inverse, times = np.unique(prints, return_inverse=True, return_counts=True)
+                twice = times[inverse] > 1
+                for k, phrase in enumerate(table["phrase"][a:b].to_pylist()):
+                    if len(starts := place[twice & (row == k)] if b - a < 32 else place[twice][row[twice] == k]):
+                        found.append((int(marks[a]), phrase, starts.tolist()))
+            if found:
+                marks_of, phrases, starts = map(list, zip(*found))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(marks_of), pa.array(phrases), pa.array(starts, pa.list_(pa.int32()))],
+                    names=["mark", "phrase", "starts"],
+                )
+
+    return entries.repartition("mark").sortWithinPartitions("mark").select("mark", "phrase", "text").mapInArrow(
+        run, "mark long, phrase long, starts array<int>"
+    )
+
+
+def _equal_across_tasks(entries: DataFrame, length: int) -> DataFrame:
+    """The same for marks that have too many entries for one task: strings are shuffled by their hashes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints, row, place = _prints(batch.column(2).to_pylist(), length)
+            yield pa.RecordBatch.from_arrays([
+                batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
+                pa.array(place.astype(np.int32)), pa.array(prints.view(np.int64)),
+            ], names=["mark", "phrase", "start", "print"])
+
+    strings = entries.select("mark", "phrase", "text").mapInArrow(run, "mark long, phrase long, start int, print long")
+    twice = strings.groupBy("mark", "print").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    return strings.join(twice, ["mark", "print"]).groupBy("mark", "phrase").agg(F.collect_list("start").alias("starts"))
+
+
+def repeated_starts(df: DataFrame, id_col: str, text_col: str, length: int) -> DataFrame:
+    """Where strings of ``length`` bytes begin that also begin elsewhere: the id and ``hits``.
+
+    A hit is a phrase with ``first`` and ``last``; all strings that begin between them are
+    repeated, or, if ``starts`` is not null, those that begin so far after ``first``.
+    """
+    every = staged(_parse(df, id_col, text_col, length), "parse")
+    marks = every.groupBy("mark").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("mark")
+    parse = staged(every.join(marks, "mark"), "shared-parse")
     dictionary = staged(
-        parse_rows.groupBy("mark", "phrase").agg(
+        parse.groupBy("mark", "phrase").agg(
             F.count(F.lit(1)).alias("places"), F.min(F.struct("doc", "first", "last")).alias("at")
         ),
         "dictionary",
     )
-    shared = dictionary.groupBy("mark").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1")
-    looked_into = dictionary.join(shared, "mark").select("phrase", "places", "at")
+    several = dictionary.groupBy("mark").agg(F.count(F.lit(1)).alias("entries")).where("entries > 1")
+    looked_into = dictionary.join(several, "mark")
     in_texts = looked_into.groupBy(F.col("at.doc").alias(id_col)).agg(
-        F.collect_list(F.struct("phrase", "at.first", "at.last")).alias("phrases")
+        F.collect_list(F.struct("mark", "phrase", "at.first", "at.last")).alias("entries")
+    )
+    texts = maybe_among(df.select(id_col, F.col(text_col).alias("text")), id_col, in_texts, "_wanted").where("_wanted")
+    entries = staged(
+        _entry_texts(texts.join(in_texts, id_col), length).join(several, "mark"), "dictionary-texts"
+    )
+    partly = _equal_in_task(entries.where(F.col("entries") <= TASK_ENTRIES), length).unionByName(
+        _equal_across_tasks(entries.where(F.col("entries") > TASK_ENTRIES), length)
+    )
+    once = partly.join(dictionary.where("places = 1").select("mark", "phrase"), ["mark", "phrase"])
+    whole = dictionary.where("places > 1").select("mark", "phrase", F.lit(None).cast("array<int>").alias("starts"))
+    return staged(
+        parse.join(whole.unionByName(once), ["mark", "phrase"]).groupBy(F.col("doc").alias(id_col)).agg(
+            F.collect_list(F.struct("first", "last", "starts")).alias("hits")
+        ),
+        "repeated-starts",
     )
-    texts = df.select(id_col, F.col(text_col).alias("text")).join(in_texts, id_col)
-    suffixes = staged(_suffixes(texts, length), "suffixes")
-    equal = suffixes.groupBy("high", "low").agg(F.count(F.lit(1)).alias("phrases")).where("phrases > 1")
-    some = suffixes.join(equal, ["high", "low"]).groupBy("phrase").agg(F.sort_array(F.collect_list("start")).alias("starts"))
-    whole = dictionary.where("places > 1").select("phrase", F.lit(None).cast("array<int>").alias("starts"))
-    partly = some.join(dictionary.where("places > 1"), "phrase", "left_anti")
-    hits = parse_rows.join(whole.unionByName(partly), "phrase")
-    return hits.groupBy(F.col("doc").alias(id_col)).agg(F.collect_list(F.struct("first", "last", "starts")).alias("hits"))
 
 
 def remove_repeated_passages(df: DataFrame, id_col: str, text_col: str, length: int = 400) -> DataFrame:
@@ -174,7 +234,7 @@ def remove_repeated_passages(df: DataFrame, id_col: str, text_col: str, length:
     columns = [c for c in df.columns if c not in {f.name for f in added}]
     source = df.select(*columns)
     at = columns.index(text_col)
-    spans = repeated_spans(source, id_col, text_col, length)
+    spans = repeated_starts(source, id_col, text_col, length)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -202,5 +262,8 @@ def remove_repeated_passages(df: DataFrame, id_col: str, text_col: str, length:
             if figures:
                 yield pa.RecordBatch.from_arrays([*arrays, *more], names=[*columns, *(f.name for f in added)])
 
-    joined = source.join(spans, id_col, "left").select(*columns, "hits")
-    return joined.mapInArrow(run, StructType([*source.schema.fields, *added]))
+    # Texts without repeats, most of them, are not shuffled.
+    flagged = maybe_among(source, id_col, spans, "_hit")
+    joined = flagged.where("_hit").join(spans, id_col, "left").select(*columns, "hits")
+    alone = flagged.where("not _hit").select(*columns, F.lit(None).cast(spans.schema["hits"].dataType).alias("hits"))
+    return joined.unionAll(alone).mapInArrow(run, StructType([*source.schema.fields, *added]))

@@ -38,12 +38,12 @@ def test_delivered_documents(spark, data_root):
 
 
 def test_made_up_texts(spark, monkeypatch):
-    monkeypatch.setattr(rp, "_STEP", 500)
+    monkeypatch.setattr(rp, "TASK_ENTRIES", 20)
     rng = np.random.default_rng(7)
     word = lambda: "".join(rng.choice(list("abcdé"), rng.integers(1, 9)))
     text = lambda n: " ".join(word() for _ in range(n))
     passages = [text(n) for n in (20, 25, 30, 60, 300)]
-    texts = {0: None, 1: "", 2: "x" * 3000, 3: "ab" * 900, 4: "x" * 99, 5: "x" * 100, 6: passages[4], 7: passages[4]}
+    texts = {0: None, 1: "", 2: "x" * 3000, 3: "ab" * 900, 4: "x" * 149, 5: "x" * 150, 6: passages[4], 7: passages[4]}
     for i in range(8, 80):
         parts = [text(rng.integers(0, 40)) for _ in range(rng.integers(1, 4))]
         for _ in range(rng.integers(0, 4)):
@@ -52,7 +52,15 @@ def test_made_up_texts(spark, monkeypatch):
             parts.insert(int(rng.integers(0, len(parts) + 1)), p[a : len(p) - int(rng.integers(0, 30))])
         texts[i] = " ".join(parts)
     df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
-    assert found(df, 100) == brute(texts, 100)
-    assert found(df.limit(0), 100) == {}
+    assert found(df, 150) == brute(texts, 150)
+    assert found(df.limit(0), 150) == {}
     with pytest.raises(ValueError):
         rp.remove_repeated_passages(df, "doc_id", "text", 10)
+
+
+def test_phrases_do_not_depend_on_the_step(monkeypatch):
+    data = np.random.default_rng(1).integers(97, 100, 5000).astype(np.uint8)
+    data[1000:2000] = 97
+    at_once = rp.phrases_of(data, 400)
+    monkeypatch.setattr(rp, "_STEP", 333)
+    assert all((a == b).all() for a, b in zip(at_once, rp.phrases_of(data, 400)))
