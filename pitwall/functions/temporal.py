@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.missing import NULL_TOKEN, default_clock
 
-_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-_STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
-_LAP_TIME = r"^([0-9]{1,2}):([0-5][0-9])\.([0-9]{3})$"
+_ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+_STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+_LAP_TIME = r"^([0-9]{1,2}):([0-5][0-9])\.([0-9]{3})\z"
 
 
 def _col(c: Column | str) -> Column:

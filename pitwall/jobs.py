@@ -349,7 +349,7 @@ def quarantine_bad_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the feed into a keyed results table by resultId, twice (the second merge changes nothing).
+    """Upsert the feed into a keyed results table by resultId.
 
     Feed lines without a resultId are set aside in a quarantine table.
     """
@@ -357,17 +357,15 @@ def merge_result_corrections(spark: SparkSession, folder: str) -> DataFrame:
     create_layers(spark, lake, ["silver", "tracking"])
     results, feed = _t(spark, folder, "results", "result_feed")
     target = lake.table("silver", "results_merged")
-    parsed = corrections.parse_feed(feed)
+    parsed = corrections.parse_feed(feed, "line")
     append_table(
-        parsed.where(parsed.resultId.isNull()).join(feed, corrections.FEED_KEYS).select("path", "line_no", "line"),
+        parsed.where(parsed.resultId.isNull()).select("path", "line_no", "line"),
         lake.table("tracking", "feed_without_id"),
         lake.fmt,
     )
     keys = ["resultId"]
     upsert_table(spark, corrections.versioned_results(results), target, keys, lake.fmt, corrections.VERSION)
-    versions = corrections.feed_versions(parsed)
-    upsert_table(spark, versions, target, keys, lake.fmt, corrections.VERSION)
-    merged = upsert_table(spark, versions, target, keys, lake.fmt, corrections.VERSION)
+    merged = upsert_table(spark, corrections.feed_versions(parsed), target, keys, lake.fmt, corrections.VERSION)
     return merged.select(*corrections.FIELDS)
 
 

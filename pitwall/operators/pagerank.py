@@ -36,6 +36,7 @@ def pagerank_by_place(
 
     ``members`` holds one row per (group, node) with a numeric place (lower is
     better; equal places link neither way). Returns (node, rank), ranks summing to 1.
+    Raises if they have not settled within ``max_iterations``.
     """
     spark = members.sparkSession
     checkpoint_root(spark)
@@ -68,5 +69,7 @@ def pagerank_by_place(
         ranks = updated.select("v", "w", "r")
         if change is not None and change < tolerance:
             break
+    else:
+        raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
     rows.unpersist()
     return ranks.select(F.col("v").alias(node), F.col("r").alias("rank"))

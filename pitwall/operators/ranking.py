@@ -6,7 +6,9 @@ reduced to their distinct keys with counts (a map-side aggregation); the
 running count of better keys is then taken over each group's distinct keys,
 whose number is bounded by the range of key values rather than by the number
 of rows; finally each row takes its key's rank by an equi-join on the group
-and key columns.
+and key columns. The rows are staged once before that: computing them twice
+could add floating-point totals in another order, and then the keys of the two
+sides would not be equal.
 """
 
 from __future__ import annotations
@@ -16,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.workspace import new_folder
+
 
 def competition_rank(
     df: DataFrame, group: Sequence[str], order: Sequence[Column], key: Sequence[str], rank_name: str
@@ -25,6 +29,9 @@ def competition_rank(
     ``key`` names the columns ``order`` sorts on; NULL keys are compared as
     equal to each other, as in ``rank()``.
     """
+    staged = new_folder(df.sparkSession, "ranking")
+    df.write.parquet(staged)
+    df = df.sparkSession.read.schema(df.schema).parquet(staged)
     counts = df.groupBy(*group, *key).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.select(

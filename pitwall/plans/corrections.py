@@ -24,21 +24,50 @@ FEED_KEYS = ["path", "line_no", "received_at"]
 _INTEGER_KINDS = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def parse_feed(feed: DataFrame) -> DataFrame:
-    """One row per feed line: path, line_no, received_at and the 18 parsed results fields.
+def _documents(feed: DataFrame) -> DataFrame:
+    """Feed lines with ``_doc``, the one complete JSON object the line holds, or NULL.
 
-    A value that does not fit its type is NULL; a line that is not a JSON
-    object gives NULL in every field. No line is dropped.
+    The line is read as the first of two array elements, so that anything after the object makes
+    it invalid. The generator keeps the parser from running again for every field.
     """
-    parsed = F.from_json(F.col("line"), schemas.nullable(schemas.RESULTS), {"mode": "PERMISSIVE"})
-    return feed.select(*FEED_KEYS, parsed.alias("_r")).select(*FEED_KEYS, *[F.col(f"_r.{f}").alias(f) for f in FIELDS])
+    pair = F.try_parse_json(F.concat(F.lit("["), F.col("line"), F.lit(',"end"]')))
+    lines = feed.select("*", F.explode(F.array(pair)).alias("_pair"))
+    kind = F.schema_of_variant(F.try_variant_get("_pair", "$[0]", "variant"))
+    complete = (
+        kind.startswith("OBJECT")
+        & (F.try_variant_get("_pair", "$[1]", "string") == "end")
+        & F.try_variant_get("_pair", "$[2]", "variant").isNull()
+    )
+    return lines.withColumn("_doc", F.when(complete, F.try_variant_get("_pair", "$[0]", "variant"))).drop("_pair")
+
+
+def _kind(name: str) -> F.Column:
+    return F.schema_of_variant(F.try_variant_get("_doc", f"$.{name}", "variant"))
 
 
-def _parsed_object(line: F.Column) -> tuple[F.Column, F.Column]:
-    """The line as a VARIANT and whether it is one JSON object."""
-    doc = F.try_parse_json(F.trim(line))
-    is_object = F.coalesce(F.schema_of_variant(doc).startswith("OBJECT"), F.lit(False))
-    return doc, is_object
+def _value(field: T.StructField) -> F.Column:
+    """A field under its declared type; NULL if the JSON value is of another kind."""
+    kind, path = _kind(field.name), f"$.{field.name}"
+    integer = kind.isin(*_INTEGER_KINDS)
+    number = integer | kind.startswith("DECIMAL") | kind.isin("DOUBLE", "FLOAT")
+    if isinstance(field.dataType, (T.IntegerType, T.LongType)):
+        return F.when(integer, F.try_variant_get("_doc", path, field.dataType.simpleString()))
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        return F.when(number, F.try_variant_get("_doc", path, field.dataType.simpleString()))
+    # A number in a text field keeps its digits as written, which only the line still has.
+    written = F.regexp_extract("line", rf'(?<!\\)"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
+    return F.when(number, written).otherwise(F.try_variant_get("_doc", path, "string"))
+
+
+def parse_feed(feed: DataFrame, *more: str) -> DataFrame:
+    """One row per feed line: path, line_no, received_at, ``more`` columns and the 18 results fields.
+
+    A value that does not fit its type is NULL; a line that is not one complete JSON
+    object gives NULL in every field. No line is dropped.
+    """
+    return _documents(feed).select(
+        *FEED_KEYS, *more, *[_value(f).alias(f.name) for f in schemas.RESULTS.fields]
+    )
 
 
 def _fits(kind: F.Column, is_token: F.Column, dtype: T.DataType) -> F.Column:
@@ -54,10 +83,9 @@ def _fits(kind: F.Column, is_token: F.Column, dtype: T.DataType) -> F.Column:
     return kind.isNull() | (kind == "VOID") | ((kind == "STRING") & is_token) | fits
 
 
-def unparseable_lines(feed: DataFrame) -> DataFrame:
-    """Feed lines that are not one JSON object."""
-    _, is_object = _parsed_object(F.col("line"))
-    return feed.where(~is_object).select("path", "line_no", "line", F.lit("unparseable").alias("reason"))
+def unusable_lines(feed: DataFrame) -> DataFrame:
+    """Feed lines that name no result, so that they cannot be merged."""
+    return quarantine_bad_feed_lines(feed).where(F.col("reason") != "bad_value")
 
 
 def quarantine_bad_feed_lines(feed: DataFrame) -> DataFrame:
@@ -68,15 +96,14 @@ def quarantine_bad_feed_lines(feed: DataFrame) -> DataFrame:
     of the wrong kind. The kind of every field is read once from the VARIANT
     form of the line, then the rules are checked on those kinds.
     """
-    doc, is_object = _parsed_object(F.col("line"))
-    kinds = feed.select(
-        "path", "line_no", "line", is_object.alias("_object"),
+    kinds = _documents(feed).select(
+        "path", "line_no", "line", F.col("_doc").isNotNull().alias("_object"),
         *[
-            F.schema_of_variant(F.try_variant_get(doc, f"$.{f.name}", "variant")).alias(f"_k{i}")
+            _kind(f.name).alias(f"_k{i}")
             for i, f in enumerate(schemas.RESULTS.fields)
         ],
         *[
-            (F.try_variant_get(doc, f"$.{f.name}", "string") == F.lit(NULL_TOKEN)).alias(f"_t{i}")
+            (F.try_variant_get("_doc", f"$.{f.name}", "string") == F.lit(NULL_TOKEN)).alias(f"_t{i}")
             for i, f in enumerate(schemas.RESULTS.fields)
         ],
     )

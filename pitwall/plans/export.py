@@ -5,19 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
-def export_by_season(df: DataFrame, folder: str, key: str = "resultId", files_per_season: int = 4) -> None:
+def export_by_season(df: DataFrame, folder: str) -> None:
     """Write ``df`` to one subfolder per ``year``, replacing whatever the folder held.
 
-    Rows are spread over (year, hash of ``key``) buckets before the write, so a
-    season holding many rows is written by several tasks and each task writes
-    few season folders. Rows without a year go to Spark's default partition.
+    Rows are brought together by year before the write, and seasons larger than
+    the session's advisory partition size are split, so the number of writing
+    tasks follows the data and each writes few season folders. Rows without a year go to Spark's default partition.
     """
-    bucket = F.pmod(F.xxhash64(key), F.lit(files_per_season))
     (
-        df.repartition("year", bucket)
+        df.hint("rebalance", "year")
         .write.mode("overwrite")
         .partitionBy("year")
         .parquet(folder)

@@ -90,13 +90,31 @@ def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]
     return reduce(DataFrame.unionAll, parts)
 
 
-BUCKET = "key_bucket"
+BUCKET = "key_bucket_of_"  # the bucket column's name ends in the table's number of buckets
+APPLIED = "merge_applied"
 
 
 def _key_bucket(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
+def _finish_merges(spark: SparkSession, name: str) -> None:
+    """Swap in again what merges staged completely but may not have swapped in before they stopped.
+
+    A staged table holds whole buckets, so repeating the swap changes nothing if it had succeeded.
+    It is marked as applied and left in place, since another run made it.
+    """
+    namespace, _, table = name.rpartition(".")
+    left = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}__staging_*'" if namespace
+                     else f"SHOW TABLES LIKE '{table}__staging_*'").collect()
+    for row in left:
+        staging = f"{namespace}.{row.tableName}" if namespace else row.tableName
+        properties = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
+        if APPLIED not in properties:
+            spark.table(staging).write.mode("overwrite").insertInto(name)
+            spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{APPLIED}' = 'true')")
+
+
 def best_per_key(df: DataFrame, keys: list[str], version: str | None) -> DataFrame:
     """One row per key: any row when ``version`` is None (rows of a key are then identical),
     else the row with the greatest ``version`` (a NULL version loses to any other).
@@ -127,29 +145,34 @@ def upsert_table(
     table is partitioned by a hash bucket of the key, and a merge rewrites only
     the buckets the delivery touches: the merged rows of those buckets are
     written completely to a staging table of this call's own (dropped after
-    use), then swapped in by dynamic
-    partition overwrite (a table option, so the session's setting is left
-    alone). Rerunning the same delivery changes nothing. ``buckets`` defaults
-    to the session's shuffle partition count and must stay fixed for a table.
+    use), then swapped in by dynamic partition overwrite (a table option, so the
+    session's setting is left alone). A merge that was stopped during the swap
+    is finished by the next one. Rerunning the same delivery changes nothing.
+    ``buckets`` is chosen when the table is created, by default the session's
+    shuffle partition count, and kept in the name of its bucket column.
     """
     incoming = best_per_key(delivery, keys, version)
-    bucket = _key_bucket(keys, buckets or int(spark.conf.get("spark.sql.shuffle.partitions")))
     if not spark.catalog.tableExists(name):
+        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        column = f"{BUCKET}{count}"
         (
-            incoming.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt)
+            incoming.withColumn(column, _key_bucket(keys, count)).repartition(column).write.format(fmt)
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
+            .partitionBy(column)
             .saveAsTable(name)
         )
-        return spark.table(name).drop(BUCKET)
+        return spark.table(name).drop(column)
+    column = next(c for c in spark.table(name).columns if c.startswith(BUCKET))
+    bucket = _key_bucket(keys, int(column.removeprefix(BUCKET)))
+    _finish_merges(spark, name)
     touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
-    current = spark.table(name).where(F.col(BUCKET).isin(touched)).drop(BUCKET)
+    current = spark.table(name).where(F.col(column).isin(touched)).drop(column)
     if version is None:
         merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
     else:
         merged = best_per_key(current.unionByName(incoming), keys, version)
     staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    merged.withColumn(BUCKET, bucket).repartition(BUCKET).write.format(fmt).saveAsTable(staging)
+    merged.withColumn(column, bucket).repartition(column).write.format(fmt).saveAsTable(staging)
     spark.table(staging).write.mode("overwrite").insertInto(name)
     spark.sql(f"DROP TABLE {staging}")
-    return spark.table(name).drop(BUCKET)
+    return spark.table(name).drop(column)

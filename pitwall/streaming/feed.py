@@ -1,6 +1,6 @@
 """The results feed as a stream of corrections upserted into the results table.
 
-Each micro-batch is parsed, its unparseable lines are set aside in a
+Each micro-batch is parsed, lines that name no result are set aside in a
 quarantine folder (one folder per batch, overwritten on replay), and its
 winning versions are merged into the results table. The table keeps each
 row's version (received_at, path, line_no), and a merge only replaces a row
@@ -20,7 +20,7 @@ from pitwall.plans.corrections import (
     VERSION,
     feed_versions,
     parse_feed,
-    unparseable_lines,
+    unusable_lines,
     versioned_results,
 )
 from pitwall.plans.lake import upsert_table
@@ -32,7 +32,7 @@ def upsert_batch(spark: SparkSession, target: str, quarantine: str, fmt: str = "
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         lines = batch.persist()
-        unparseable_lines(lines).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
+        unusable_lines(lines).write.mode("overwrite").parquet(f"{quarantine.rstrip('/')}/batch={batch_id}")
         upsert_table(spark, feed_versions(parse_feed(lines)), target, ["resultId"], fmt, VERSION)
         lines.unpersist()
 

@@ -5,7 +5,17 @@ from __future__ import annotations
 import glob
 import os
 
-from pitwall.plans.lake import Lake, append_table, create_layers, materialize_query, promote_table, upsert_table
+from pyspark.sql.types import StructType
+
+from pitwall.plans.lake import (
+    Lake,
+    append_table,
+    create_empty_table,
+    create_layers,
+    materialize_query,
+    promote_table,
+    upsert_table,
+)
 
 SCHEMA = "raceId bigint, driverId bigint, lap int, position int, time string, milliseconds int"
 
@@ -71,3 +81,44 @@ def test_upsert_leaves_no_staging_table(spark, tmp_path):
     upsert_table(spark, rows, target, ["raceId", "driverId", "lap"], buckets=4)
     names = [t.name for t in spark.catalog.listTables(lake.namespace("gold"))]
     assert names == ["laps"]
+
+
+def test_upsert_keeps_every_row_when_the_shuffle_setting_changes(spark, tmp_path):
+    lake = _lake(tmp_path, "t_setting")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "points")
+    upsert_table(spark, spark.range(1000).selectExpr("id", "0 AS points"), target, ["id"])
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "12")
+    try:
+        out = upsert_table(spark, spark.range(3).selectExpr("id", "1 AS points"), target, ["id"])
+        assert out.count() == 1000 and out.where("points = 1").count() == 3
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_merge_stopped_during_the_swap_is_finished(spark, tmp_path):
+    lake = _lake(tmp_path, "t_swap")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "points")
+    upsert_table(spark, spark.range(100).selectExpr("id", "0 AS points"), target, ["id"], buckets=4)
+    column = next(c for c in spark.table(target).columns if c.startswith("key_bucket"))
+    # What such a stop leaves: a complete staged bucket, and the table without that bucket.
+    spark.table(target).where(f"{column} = 1").write.saveAsTable(f"{target}__staging_0123456789ab")
+    spark.sql(f"ALTER TABLE {target} DROP PARTITION ({column} = 1)")
+    assert spark.table(target).count() < 100
+    for _ in range(2):
+        assert upsert_table(spark, spark.range(1).selectExpr("id", "5 AS points"), target, ["id"]).count() == 100
+    assert spark.table(target).where("points = 5").count() == 1
+
+
+def test_layers_carry_comments_and_the_ledger_its_columns(spark, tmp_path):
+    lake = _lake(tmp_path, "t_comment")
+    create_layers(spark, lake, ["tracking"])
+    described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE NAMESPACE {lake.namespace('tracking')}").collect()}
+    assert "tracking" in described["Comment"]
+    schema = StructType.fromDDL("name string, loaded_at timestamp, rows bigint")
+    create_empty_table(spark, lake.table("tracking", "loads"), schema)
+    assert [f.simpleString() for f in spark.table(lake.table("tracking", "loads")).schema] == [
+        f.simpleString() for f in schema
+    ]

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pitwall import jobs
 from pitwall.operators.numbering import sequential_id, sequential_id_window
 from pitwall.operators.pagerank import pagerank_by_place
+from pitwall.operators.ranking import competition_rank
 from pitwall.plans import prediction
 from pitwall.plans.pace import lap_pace_clusters
 from tests.reference import duck
@@ -219,3 +220,11 @@ def test_running_aggregates_equal_plain_window(spark, rows, parts):
     w = Window.partitionBy("g").orderBy("o").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select("g", "o", F.sum("x").over(w).alias("total"), F.max("x").over(w).alias("peak")).distinct()
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in want.collect())
+
+
+def test_competition_rank_keeps_rows_with_fractional_totals(spark):
+    rows = spark.range(1200).selectExpr("id % 120 AS driver", "cast((id * 7 % 31) / 10 AS double) AS points")
+    totals = rows.repartition(7).groupBy("driver").agg(F.sum("points").alias("points")).selectExpr("1 AS year", "*")
+    ranked = competition_rank(totals, ["year"], [F.desc("points")], ["points"], "position").collect()
+    assert len(ranked) == 120
+    assert all(r.position == 1 + sum(o.points > r.points for o in ranked) for r in ranked)

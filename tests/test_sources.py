@@ -80,6 +80,29 @@ def test_feed_parse_and_quarantine(spark):
     ).selectExpr("path", "line_no", "line", "timestamp'2026-01-01 00:00:00' AS received_at")
     parsed = {r.line_no: r for r in parse_feed(feed).collect()}
     assert parsed[1].points == 1.5 and parsed[2].grid is None and parsed[4].resultId is None
-    assert parsed[5].fastestLapSpeed == "201.5" and parsed[5].rank is None
+    assert parsed[5].fastestLapSpeed == "201.50" and parsed[5].rank is None
     reasons = {r.line_no: r.reason for r in quarantine_bad_feed_lines(feed).collect()}
     assert reasons == {2: "bad_value", 3: "missing_id", 4: "unparseable", 6: "missing_id"}
+
+
+def test_only_one_complete_object_is_a_good_feed_line(spark):
+    # made-up bad lines: trailing text, two objects, a stray brace, single quotes, a repeated key
+    bad = ['{"resultId": 2} trailing', '{"resultId": 2}{"resultId": 3}', '{"resultId": 2}}', "{'resultId': 2}",
+           '{"resultId": 2, "resultId": 3}', '{"resultId": 2},{"resultId": 3}', "", "[1]"]
+    good = ['{"resultId": 7, "points": "NaN", "fastestLapSpeed": 1e3}', ' {"resultId": 8, "points": "Infinity"} ']
+    feed = spark.createDataFrame(
+        [("f.json", i, line) for i, line in enumerate(good + bad)], "path string, line_no int, line string"
+    ).selectExpr("path", "line_no", "line", "timestamp'2026-01-01 00:00:00' AS received_at")
+    parsed = {r.line_no: r for r in parse_feed(feed).collect()}
+    assert [parsed[i].resultId for i in range(len(parsed))] == [7, 8] + [None] * len(bad)
+    assert parsed[0].points is None and parsed[1].points is None and parsed[0].fastestLapSpeed == "1e3"
+    reasons = {r.line_no: r.reason for r in quarantine_bad_feed_lines(feed).collect()}
+    assert reasons == {0: "bad_value", 1: "bad_value"} | {i + 2: "unparseable" for i in range(len(bad))}
+
+
+def test_listing_accepts_any_spelling_of_the_root(spark, tmp_path):
+    folder = tmp_path / "it's raw"
+    (folder / "laps").mkdir(parents=True)
+    (folder / "laps" / "a.csv").write_text("x")
+    for root in (f"{folder}/../it's raw", f"file://{folder}/"):
+        assert [r.path for r in file_inventory(spark, root).collect()] == ["laps/a.csv"]

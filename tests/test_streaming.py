@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 
-from pitwall.plans.lake import Lake, create_layers
+from pitwall.plans.lake import Lake, append_table, create_layers
 from pitwall.sources import schemas
 from pitwall.streaming import laps, pits
 
@@ -113,3 +113,17 @@ def test_feed_stream_upsert_ignores_file_order(spark, tmp_path):
     want = sorted((r.resultId, r.points) for r in merge_result_corrections(results, parse_feed(all_lines)).collect())
     assert got == want == [(1, 9.0), (2, 2.0), (3, 1.0)]
     assert spark.read.parquet(str(tmp_path / "quarantine")).count() == 1
+
+
+def test_batch_and_streamed_appends_share_a_table(spark, tmp_path):
+    lake = Lake(root=str(tmp_path / "shared"), prefix="t_shared")
+    create_layers(spark, lake, ["gold"])
+    target, source = lake.table("gold", "laps"), str(tmp_path / "arriving")
+    five = spark.createDataFrame([(1, 1, lap, 1, "1:30.000", 90000) for lap in range(5)], schemas.LAP_TIMES)
+    append_table(five, target)
+    five.write.parquet(source)
+    for _ in range(2):  # the second run starts from the checkpoint and finds nothing new
+        laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, str(tmp_path / "progress"))
+        assert spark.table(target).count() == 10
+    append_table(five, target)
+    assert spark.table(target).count() == 15
