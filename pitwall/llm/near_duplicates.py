@@ -31,7 +31,7 @@ HASHES = 120
 BATCH = 24  # signature places compared between two looks at the posterior
 BLOCK_ROWS = 1024
 _PAIRS_AT_ONCE = 1 << 17
-_KEYS = np.random.default_rng(10).integers(0, 2**63, (2, HASHES), np.uint64) * np.uint64(2) + np.uint64(1)
+_KEYS = np.random.default_rng(10).integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def band_rows(similarity: float, miss: float) -> int:
@@ -57,12 +57,14 @@ def least_matches(similarity: float, miss: float) -> list[int]:
 
 
 def _signature(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(HASHES, 2**64 - 1, np.uint64)
-    for a in range(0, len(shingles), 2048):
-        hashed = shingles[a : a + 2048, None] * _KEYS[0]
-        hashed += _KEYS[1]
-        np.minimum(lowest, hashed.min(axis=0), out=lowest)
-    return mixed(lowest)
+    """The smallest of the shingles' 32-bit hashes under each key; blocks stay within a core's cache."""
+    short = (shingles >> np.uint64(32)).astype(np.uint32)[:, None]
+    lowest = np.full(HASHES, 2**32 - 1, np.uint32)
+    hashed = np.empty((256, HASHES), np.uint32)
+    for a in range(0, len(short), 256):
+        part = np.multiply(short[a : a + 256], _KEYS, out=hashed[: len(short) - a])
+        np.minimum(lowest, part.min(axis=0), out=lowest)
+    return mixed(lowest.astype(np.uint64))
 
 
 def _sketches(df: DataFrame, id_col: str, text_col: str, words: int, rows: int) -> DataFrame:

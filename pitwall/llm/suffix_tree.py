@@ -31,8 +31,9 @@ DEPTH = 5
 FREQUENT_SHARE = 2.0**-18
 _END_WORD = np.uint64(0x0A)  # stands for the end of a text among word hashes
 _START = b"\0" * (DEPTH - 1) + b"\n"
-_STEP = 1 << 22  # symbols counted or scored at a time
-_LANE = 1024
+_STEP = 1 << 19  # symbols counted or scored at a time
+_LANE = 512
+_HELD = 1 << 21  # distinct keys a task adds up before it passes them on
 
 
 def _symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -41,6 +42,19 @@ def _symbols(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(b"".join(lines), np.uint8), np.cumsum([0, *map(len, lines)])
 
 
+def _portions(texts: list[str | None]) -> Iterator[list[str | None]]:
+    """The texts in groups of about _STEP characters, so that no large arrays are made for many texts."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text)
+        size += len(text or "")
+        if size >= _STEP:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
 def _summed(keys: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     values, place = np.unique(np.concatenate(keys), return_inverse=True)
     return values, np.bincount(place, np.concatenate(counts), len(values)).astype(np.int64)
@@ -57,10 +71,10 @@ def _counted(df: DataFrame, text_col: str, of_batch, key: str) -> DataFrame:
                 keys.append(values)
                 counts.append(times)
                 held += len(values)
-                if held > _STEP:
+                if held > _HELD:
                     values, times = _summed(keys, counts)
                     keys, counts, held = [values], [times], 0
-                    if len(values) > _STEP // 2:
+                    if len(values) > _HELD // 2:
                         yield pa.RecordBatch.from_pydict({key: values.view(np.int64), "n": times})
                         keys, counts = [values[:0]], [times[:0]]
         values, times = _summed(keys, counts)
@@ -91,9 +105,10 @@ class SuffixTree:
     follow: np.ndarray
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
+        return np.concatenate([np.zeros(0), *map(self._scores, _portions(texts))])
+
+    def _scores(self, texts: list[str | None]) -> np.ndarray:
         symbols, edges = _symbols(texts)
-        if not len(texts):
-            return np.zeros(0)
         width, logs, follow = self.logs.shape[1], self.logs.ravel(), self.follow.ravel()
         found = np.zeros(len(symbols), np.float32)
         for at in range(0, len(symbols), _STEP):
@@ -117,7 +132,12 @@ class SuffixTree:
 
 def _grams(texts: pa.StringArray) -> Iterator[np.ndarray]:
     """Every symbol with the DEPTH symbols before it, as one number, the symbol in its lowest byte."""
-    symbols, edges = _symbols(texts.to_pylist())
+    for portion in _portions(texts.to_pylist()):
+        yield from _portion_grams(portion)
+
+
+def _portion_grams(texts: list[str | None]) -> Iterator[np.ndarray]:
+    symbols, edges = _symbols(texts)
     marks = np.zeros(len(symbols), bool)
     marks[(edges[:-1, None] + np.arange(DEPTH)).ravel()] = True
     for at in range(DEPTH, len(symbols), _STEP):

@@ -8,7 +8,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_STEP = 1 << 21  # bytes looked at in one go; a step ends at the next space
+_STEP = 1 << 17  # bytes looked at in one go, few enough for a core's cache; a step ends at the next space
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -84,7 +84,8 @@ def shingle_sets(texts: pa.StringArray, words: int) -> list[np.ndarray]:
     sets = []
     for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
         if b - a >= words:
-            sets.append(np.unique(runs[a : b - words + 1]))
+            own = np.sort(runs[a : b - words + 1])
+            sets.append(own[np.append(True, own[1:] != own[:-1])])
         elif b > a:
             sets.append(mixed((hashes[a:b] * odd[: b - a]).sum(keepdims=True) + np.uint64(b - a)))
         else:
