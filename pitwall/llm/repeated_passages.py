@@ -34,7 +34,7 @@ from pitwall.llm.words import mixed, text_bytes
 
 TRIGGER = 128
 TASK_ENTRIES = 4096  # different phrases with equal trigger bytes that one task compares
-_STEP = 1 << 17  # string starts looked at in one go, few enough for a core's cache
+_STEP = 1 << 13  # string starts looked at in one go; small arrays are reused, large ones are fetched from the system anew
 _VALUES = np.random.default_rng(400).integers(1, 2**64, 256, np.uint64)
 _BASE = np.uint64(0x2545F4914F6CDD1D)
 _INVERSE = np.uint64(pow(int(_BASE), -1, 2**64))

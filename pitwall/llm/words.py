@@ -8,7 +8,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-_STEP = 1 << 17  # bytes looked at in one go, few enough for a core's cache; a step ends at the next space
+_STEP = 1 << 13  # bytes looked at in one go: small arrays are reused, large ones are fetched from the system anew; a step ends at the next space
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
