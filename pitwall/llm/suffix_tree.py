@@ -144,7 +144,8 @@ def _portion_grams(texts: list[str | None]) -> Iterator[np.ndarray]:
         end = min(at + _STEP, len(symbols))
         grams = np.zeros(end - at, np.uint64)
         for back in range(DEPTH, -1, -1):
-            grams = (grams << np.uint64(8)) | symbols[at - back : end - back]
+            grams <<= np.uint64(8)
+            grams |= symbols[at - back : end - back]
         yield grams[~marks[at:end]]
 
 
