@@ -1,7 +1,8 @@
-"""Date, clock and lap-time parsing that never raises.
+"""Date, clock and lap-time parsing that raises only on request.
 
 Every parser returns NULL for text it cannot read, whether or not ANSI mode is
-on, so one malformed row never fails a load over billions of rows. Parsing is
+on, so one malformed row never fails a load over billions of rows; ``or_raise`` is for
+loads that must fail instead. Parsing is
 exact: a date must be ``yyyy-MM-dd`` naming a real day, a clock must have three
 numeric parts forming a valid moment.
 """
@@ -82,6 +83,16 @@ def clock_on_date(clock: Column | str, anchor: date | str) -> Column:
     return combine_date_clock(F.lit(anchor).cast("date"), clock)
 
 
+def or_raise(parsed: Column, text: Column | str) -> Column:
+    """``parsed``, failing the query where ``text`` is there but could not be read.
+
+    NULL and the missing-value token count as missing and stay NULL.
+    """
+    c = _col(text)
+    fine = parsed.isNotNull() | c.isNull() | (c == NULL_TOKEN)
+    return F.when(fine, parsed).otherwise(F.raise_error(F.concat(F.lit("not a valid date or clock: "), c)))
+
+
 def is_strict_clock(clock: Column | str) -> Column:
     """True for exactly ``HH:mm:ss`` with two digits each and a valid time of day."""
     return _col(clock).rlike(_STRICT_CLOCK)

@@ -13,12 +13,13 @@ from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.columns import flatten_struct
 from pitwall.functions.missing import default_null, fill_numeric, label_sentinel
-from pitwall.functions.temporal import clock_on_date, parse_date, race_start
+from pitwall.functions.temporal import clock_on_date, or_raise, parse_date, race_start
 from pitwall.plans.lake import Lake, append_table, create_empty_table, create_layers, row_counts
 from pitwall.sources import schemas
 from pitwall.sources.readers import scan
@@ -29,6 +30,11 @@ class LoadOptions:
     """Parameters of the cleaning steps."""
 
     anchor_date: date | str | None = None  # day on which bare pit-stop clocks are placed
+    strict: bool = False  # fail on a date or clock that cannot be read, instead of giving NULL
+
+
+def _checked(parsed: Column, text: Column | str, options: LoadOptions) -> Column:
+    return or_raise(parsed, text) if options.strict else parsed
 
 
 def _as_is(df: DataFrame, options: LoadOptions) -> DataFrame:
@@ -39,7 +45,7 @@ def clean_drivers(df: DataFrame, options: LoadOptions) -> DataFrame:
     """Flatten the name record, parse dob, default a missing car number to 0, label a missing code."""
     flat = flatten_struct(df, "name")
     flat = flat.withColumns({
-        "dob": parse_date("dob"),
+        "dob": _checked(parse_date("dob"), "dob", options),
         "number": default_null("number", 0),
     })
     return label_sentinel(flat, ["code"])
@@ -47,8 +53,9 @@ def clean_drivers(df: DataFrame, options: LoadOptions) -> DataFrame:
 
 def clean_races(df: DataFrame, options: LoadOptions) -> DataFrame:
     """Parse the race date, then replace ``time`` with the start timestamp on that date."""
-    dated = df.withColumn("date", parse_date("date"))
-    return dated.withColumn("time", race_start("date", "time"))
+    dated = df.withColumn("date", _checked(parse_date("date"), "date", options))
+    clock = F.when(F.col("date").isNotNull(), F.col("time"))
+    return dated.withColumn("time", _checked(race_start("date", "time"), clock, options))
 
 
 def clean_qualifying(df: DataFrame, options: LoadOptions) -> DataFrame:
@@ -65,7 +72,7 @@ def clean_pit_stops(df: DataFrame, options: LoadOptions) -> DataFrame:
     """Place the bare stop clock on the anchor date."""
     if options.anchor_date is None:
         raise ValueError("pit-stop loads need an anchor_date for the bare stop clocks")
-    return df.withColumn("time", clock_on_date("time", options.anchor_date))
+    return df.withColumn("time", _checked(clock_on_date("time", options.anchor_date), "time", options))
 
 
 @dataclass(frozen=True)
@@ -103,6 +110,7 @@ class Delivery:
 
     path: str
     fmt: str
+    header: bool = True  # whether every CSV file starts with a line of column names
 
 
 def raw_zone(root: str) -> dict[str, Delivery]:
@@ -117,9 +125,9 @@ def parquet_folder(folder: str) -> dict[str, Delivery]:
     return {n: Delivery(f"{base}/{n}.parquet", "parquet") for n in DATASETS}
 
 
-def read_delivery(spark: SparkSession, dataset: Dataset, delivery: Delivery, header: bool = True) -> DataFrame:
+def read_delivery(spark: SparkSession, dataset: Dataset, delivery: Delivery) -> DataFrame:
     """Read one delivery under its declared schema, rows unchanged."""
-    return scan(spark, delivery.path, delivery.fmt, dataset.schema, header)
+    return scan(spark, delivery.path, delivery.fmt, dataset.schema, delivery.header)
 
 
 def prepare(spark: SparkSession, name: str, delivery: Delivery, options: LoadOptions = LoadOptions()) -> DataFrame:

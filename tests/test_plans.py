@@ -9,7 +9,7 @@ import pytest
 
 from pitwall import jobs
 from pitwall.plans import ingest
-from pitwall.plans.ingest import LoadOptions, parquet_folder
+from pitwall.plans.ingest import Delivery, LoadOptions, parquet_folder, prepare
 
 
 def _plan(df, capsys) -> str:
@@ -66,3 +66,26 @@ def test_analytics_stay_in_the_jvm(spark, folder, capsys, job):
     plan = _plan(job(spark, folder), capsys)
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan and "MapInPandas" not in plan
     assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_headerless_files_load_every_record(spark, tmp_path):
+    for i in range(2):
+        (tmp_path / f"laps_{i}.csv").write_text("".join(f"{i},{j},1,1,1:30.000,90000\n" for j in range(3)))
+    assert prepare(spark, "lap_times", Delivery(f"{tmp_path}/*.csv", "csv", header=False)).count() == 6
+    assert prepare(spark, "lap_times", Delivery(f"{tmp_path}/*.csv", "csv")).count() == 4
+
+
+def test_strict_loads_fail_on_an_unreadable_date_or_clock(spark, tmp_path):
+    header = "raceId,year,round,circuitId,name,date,time,url\n"
+    # Made-up races: a missing clock, a missing date, then an impossible date and an impossible clock.
+    (tmp_path / "good.csv").write_text(header + "1,2020,1,1,A,2020-03-01,\\N,u\n2,2020,2,1,B,\\N,10:00:00,u\n")
+    (tmp_path / "date.csv").write_text(header + "1,2020,1,1,A,2020-02-30,10:00:00,u\n")
+    (tmp_path / "clock.csv").write_text(header + "1,2020,1,1,A,2020-03-01,25:00:00,u\n")
+    strict = LoadOptions(strict=True)
+    rows = prepare(spark, "races", Delivery(f"{tmp_path}/good.csv", "csv"), strict).orderBy("raceId").collect()
+    assert rows[0].time is not None and rows[1].date is None and rows[1].time is None
+    for name in ("date", "clock"):
+        delivery = Delivery(f"{tmp_path}/{name}.csv", "csv")
+        assert prepare(spark, "races", delivery).collect()[0].time is None
+        with pytest.raises(Exception, match="not a valid date or clock"):
+            prepare(spark, "races", delivery, strict).collect()
