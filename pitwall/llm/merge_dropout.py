@@ -13,6 +13,7 @@ import os
 import re
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 from heapq import heappop, heappush
 
 import numpy as np
@@ -25,7 +26,8 @@ from pitwall.llm.common import map_texts
 
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
-_REMEMBERED = 400_000  # words a task keeps the pieces of
+_WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
+_REMEMBERED = 1_000_000  # words a Python worker keeps the pieces of
 _MASK = 2**64 - 1
 
 
@@ -49,6 +51,9 @@ class Vocabulary:
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.scores[piece.replace(SPACE, " ")] = model.get_score(i)
                 self.texts.append(piece.replace(SPACE, " ").encode())
+        # Where no piece joins a line break to anything else, words end there too and repeat more often.
+        joined = any("\n" in piece and piece.strip("\n") for piece in self.ids)
+        self.words = _WORDS if joined else _WORDS_AND_BREAKS
 
     def segment(self, word: str, key: int, dropout: float) -> list[int]:
         """Piece ids of one word, spaces before it included."""
@@ -98,10 +103,17 @@ class Vocabulary:
         return b"".join([self.texts[i] for i in ids]).decode()[1:]
 
 
+@lru_cache(maxsize=1)
 def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(os.path.join(os.environ.get("TOKENIZER_DIR", ""), name))
 
 
+@lru_cache(maxsize=1)
+def _known_words(vocabulary: str, dropout: float, seed: int, variants: int) -> list[dict[str, bytes]]:
+    """Words and their pieces, by variant; a Python worker keeps them from task to task."""
+    return [{} for _ in range(variants)]
+
+
 def encode(
     df: DataFrame, id_col: str, text_col: str, vocabulary: str, dropout: float = 0.1, seed: int = 0, variants: int = 2
 ) -> DataFrame:
@@ -114,14 +126,14 @@ def encode(
 
     def rows(batches: Iterator) -> Iterator[dict]:
         model = _vocabulary(vocabulary)
-        known: list[dict[str, bytes]] = [{} for _ in range(variants)]
+        known = _known_words(vocabulary, dropout, seed, variants)
         for ids, texts in batches:
             parts, ends = [], [0]
             for doc, text in zip(ids, texts, strict=True):
                 variant = zlib.crc32(str(doc).encode()) % variants
                 words = known[variant]
                 encoded = []
-                for word in _WORDS.findall(" " + text):
+                for word in model.words.findall(" " + text):
                     pieces = words.get(word)
                     if pieces is None:
                         if len(words) * variants >= _REMEMBERED:
