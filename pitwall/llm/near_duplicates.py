@@ -7,8 +7,9 @@ probability. Survivors are confirmed on the full sets.
 
 Only what groups are needs to be known, not every pair. First, blocks of a bucket propose the
 likeliest links that would join their members. Once those are confirmed, members of the same
-bucket that are still apart are all compared with each other, and every survivor is confirmed.
-So a large group costs little more than its number of members, and no link between groups is lost.
+bucket that are still apart are all compared with each other, and every survivor is confirmed in
+the task that found it, so only links that join something leave it. A large group thus costs
+little more than its number of members, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from pitwall.llm.words import mixed, shingle_sets
 HASHES = 120
 BATCH = 24  # signature places compared between two looks at the posterior
 BLOCK_ROWS = 1024
+BLOCK_SHINGLES = 1 << 22  # 32 MB of full sets
 _PAIRS_AT_ONCE = 1 << 17
 _KEYS = np.random.default_rng(10).integers(0, 2**31, HASHES, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -114,52 +116,108 @@ def _forest(count: int, a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np
     return order[chosen]
 
 
-def _candidates(tiles: DataFrame, similarity: float, miss: float, only_joining: bool) -> DataFrame:
-    """Pairs (a, b) that survive the comparison of signatures, from members of the same tile.
+def _candidates(tiles: DataFrame, similarity: float, miss: float) -> DataFrame:
+    """Pairs (a, b) that would join all members of a tile whose signatures survive the comparison.
 
-    ``tiles`` has bucket, tile, id, signature, side and component. Members of one component, or
-    of the same side other than 0, are not compared.
+    ``tiles`` has bucket, tile, id and signature.
     """
     least = least_matches(similarity, miss)
     kind = tiles.schema["id"].dataType
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, 2):
-            table = table.combine_chunks()
-            bucket, tile, side = (table[c].to_numpy() for c in ("bucket", "tile", "side"))
-            group = np.cumsum(np.append(0, (np.diff(bucket) != 0) | (np.diff(tile) != 0)))
-            component = table["component"].combine_chunks().dictionary_encode().indices.to_numpy()
+            group = _tile_numbers(table)
             places = np.frombuffer(b"".join(table["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
             found: list[tuple[np.ndarray, ...]] = []
             rows, step = np.arange(len(group)), 1
             while len(rows := rows[rows + step < len(group)]):
                 rows = rows[group[rows] == group[rows + step]]
-                apart = rows[component[rows] != component[rows + step]]
-                apart = apart[(side[apart] == 0) | (side[apart] != side[apart + step])]
-                for at in range(0, len(apart), _PAIRS_AT_ONCE):
-                    a = apart[at : at + _PAIRS_AT_ONCE]
-                    matches = np.zeros(len(a), int)
-                    for n, fewest in enumerate(least):
-                        part = slice(n * BATCH, (n + 1) * BATCH)
-                        matches += (places[a, part] == places[a + step, part]).sum(axis=1)
-                        a, matches = a[matches >= fewest], matches[matches >= fewest]
-                    found.append((a, a + step, matches))
+                for at in range(0, len(rows), _PAIRS_AT_ONCE):
+                    a = rows[at : at + _PAIRS_AT_ONCE]
+                    near, matches = _similar(places, a, a + step, least)
+                    found.append((a[near], a[near] + step, matches))
                 step += 1
             if found:
                 a, b, matches = map(np.concatenate, zip(*found, strict=True))
-                if only_joining:
-                    kept = _forest(len(group), a, b, matches)
-                    a, b = a[kept], b[kept]
+                kept = _forest(len(group), a, b, matches)
                 ids = table["id"].combine_chunks()
-                yield pa.RecordBatch.from_arrays([ids.take(pa.array(a)), ids.take(pa.array(b))], names=["a", "b"])
+                yield pa.RecordBatch.from_arrays([ids.take(pa.array(x[kept])) for x in (a, b)], names=["a", "b"])
 
-    ready = tiles.select("bucket", "tile", "id", "signature", "side", "component")
+    ready = tiles.select("bucket", "tile", "id", "signature")
     pairs = ready.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile").mapInArrow(
         run, StructType([StructField("a", kind), StructField("b", kind)])
     )
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _tile_numbers(table: pa.Table) -> np.ndarray:
+    """The tile of each row, from 0, of rows sorted by bucket and tile."""
+    bucket, tile = table["bucket"].to_numpy(), table["tile"].to_numpy()
+    return np.cumsum(np.append(0, (np.diff(bucket) != 0) | (np.diff(tile) != 0)))
+
+
+def _similar(places: np.ndarray, a: np.ndarray, b: np.ndarray, least: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """Which pairs of signatures are never dropped, and their matches."""
+    near, matches = np.arange(len(b)), np.zeros(len(b), int)
+    for n, fewest in enumerate(least):
+        part = slice(n * BATCH, (n + 1) * BATCH)
+        matches += (places[a[near], part] == places[b[near], part]).sum(axis=1)
+        near, matches = near[matches >= fewest], matches[matches >= fewest]
+    return near, matches
+
+
+def _shared(one: np.ndarray, sets: list[np.ndarray]) -> np.ndarray:
+    """How many elements each of the sets has in common with ``one``; all are sorted and not empty."""
+    every = np.concatenate(sets)
+    place = np.minimum(np.searchsorted(one, every), len(one) - 1)
+    return np.add.reduceat(one[place] == every, np.cumsum([0, *map(len, sets[:-1])]), dtype=np.int64)
+
+
+def _joining_links(tiles: DataFrame, similarity: float, miss: float, percent: int) -> DataFrame:
+    """Confirmed links (a, b) that join the components which meet in a tile.
+
+    ``tiles`` has bucket, tile, id, component, asks, signature, bands and shingles. Rows that ask
+    are compared with those of their tile that don't. A pair that meets in several buckets is
+    confirmed in that of its first common band.
+    """
+    least = least_matches(similarity, miss)
+    kind = tiles.schema["id"].dataType
+
+    def links_of(tile: pa.Table) -> Iterator[tuple[int, int]]:
+        bucket = tile["bucket"][0].as_py()
+        asks = tile["asks"].to_numpy()
+        component = tile["component"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        places = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(-1, HASHES)
+        bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(places), -1)
+        sets = [np.frombuffer(x.as_buffer(), np.uint64) for x in tile["shingles"]]
+        others = np.flatnonzero(~asks)
+        for a in np.flatnonzero(asks).tolist():
+            b = others[component[others] != component[a]]
+            b = b[_similar(places, np.full(len(b), a), b, least)[0]]
+            b = b[bands[a, (bands[b] == bands[a]).argmax(axis=1)] == bucket]
+            if len(b):
+                both = _shared(sets[a], [sets[k] for k in b])
+                union = np.array([len(sets[k]) for k in b]) + len(sets[a]) - both
+                for k in b[100 * both >= percent * union].tolist():
+                    if component[k] != component[a]:
+                        component[component == component[k]] = component[a]
+                        yield a, k
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches, 2):
+            edges = np.flatnonzero(np.diff(_tile_numbers(table), prepend=-1, append=-1)).tolist()
+            for start, end in zip(edges, edges[1:]):
+                tile = table.slice(start, end - start)
+                if found := list(links_of(tile)):
+                    ids = tile["id"].combine_chunks()
+                    yield pa.RecordBatch.from_arrays([ids.take(pa.array(x)) for x in zip(*found)], names=["a", "b"])
+
+    ready = tiles.select("bucket", "tile", "id", "component", "asks", "signature", "bands", "shingles")
+    return ready.repartition("bucket", "tile").sortWithinPartitions("bucket", "tile").mapInArrow(
+        run, StructType([StructField("a", kind), StructField("b", kind)])
+    )
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs whose full sets share at least ``percent`` of their union."""
 
@@ -192,45 +250,56 @@ def near_duplicates(
     full = sketches.where("n_shingles > 0")
     distinct = staged(
         full.groupBy("print").agg(
-            F.min("id").alias("id"), F.first("signature").alias("signature"), F.first("bands").alias("bands")
+            F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"),
+            F.first("signature").alias("signature"), F.first("bands").alias("bands"),
         ),
         "distinct-sets",
     )
     placed = distinct.select(F.explode("bands").alias("bucket"), "id")
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("members")).where("members > 1")
     members = staged(
-        placed.join(shared, "bucket").join(distinct.select("id", "signature"), "id"), "buckets"
-    )
-
-    def blocks(count: str) -> Column:
-        return F.ceil(F.col(count) / BLOCK_ROWS)
-
-    first = members.select(
-        "bucket", F.pmod(F.xxhash64("id"), blocks("members")).alias("tile"), "id", "signature",
-        F.lit(0).alias("side"), F.col("id").alias("component"),
+        placed.join(shared, "bucket").join(distinct.select("id", "n_shingles", "signature"), "id"), "buckets"
     )
+    first = members.withColumn("tile", F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK_ROWS)))
     wanted = members.select(F.col("id").alias(id_col)).distinct()
     texts = maybe_among(df.select(id_col, text_col), id_col, wanted, "_wanted").where("_wanted")
     sets = staged(_sets(texts.join(wanted, id_col), id_col, text_col, words), "shingles")
-    links = staged(_links(_candidates(first, similarity, miss, only_joining=True), sets, percent), "links")
+    links = staged(_links(_candidates(first, similarity, miss), sets, percent), "links")
 
     groups = connected_components(links)
     joined = members.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = joined.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = joined.groupBy("bucket", "component").agg(
+        F.count(F.lit(1)).alias("texts"), F.sum("n_shingles").alias("shingles")
+    )
     split = sizes.groupBy("bucket").agg(
-        F.max_by("component", "size").alias("main"), (F.sum("size") - F.max("size")).alias("others"),
-    ).where("others > 0")
-    apart = joined.join(split, "bucket")
-    every = apart.withColumns({
-        "side": F.lit(1), "row": F.explode(F.sequence(F.lit(0), blocks("others") - 1)),
-        "column": F.pmod(F.xxhash64("id"), blocks("members")),
+        F.max(F.struct("texts", "shingles", "component")).alias("main"),
+        F.sum("texts").alias("texts"), F.sum("shingles").alias("shingles"),
+    ).where("texts > main.texts")
+
+    def blocks(texts: Column, shingles: Column) -> Column:
+        return F.greatest(F.ceil(texts / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES))
+
+    # The texts outside a bucket's main component ask all its texts: a grid of tiles.
+    apart = joined.join(
+        split.select(
+            "bucket", F.col("main.component").alias("main"),
+            blocks(F.col("texts") - F.col("main.texts"), F.col("shingles") - F.col("main.shingles")).alias("rows"),
+            blocks(F.col("texts"), F.col("shingles")).alias("columns"),
+        ),
+        "bucket",
+    )
+    own = F.xxhash64("id")
+    asked = apart.withColumns({
+        "asks": F.lit(False), "row": F.explode(F.sequence(F.lit(0), F.col("rows") - 1)),
+        "column": F.pmod(own, F.col("columns")),
     })
-    other = apart.where("component <> main").withColumns({
-        "side": F.lit(2), "row": F.pmod(F.xxhash64("id"), blocks("others")),
-        "column": F.explode(F.sequence(F.lit(0), blocks("members") - 1)),
+    asking = apart.where("component <> main").withColumns({
+        "asks": F.lit(True), "row": F.pmod(own, F.col("rows")),
+        "column": F.explode(F.sequence(F.lit(0), F.col("columns") - 1)),
     })
-    second = every.unionByName(other).withColumn("tile", F.col("row") * blocks("members") + F.col("column"))
-    more = _links(_candidates(second, similarity, miss, only_joining=False), sets, percent)
+    grid = asked.unionByName(asking).withColumn("tile", F.col("row") * F.col("columns") + F.col("column"))
+    full_sets = sets.join(distinct.select("id", "bands"), "id")
+    more = _joining_links(grid.join(full_sets, "id"), similarity, miss, percent)
 
     # From each text to its set's representative, and from there to the smallest of the group.
     nodes = connected_components(links.unionAll(more))
