@@ -3,9 +3,7 @@
 Only the number of items of each length matters for the plan, and there are at most
 ``capacity`` lengths, so the plan is made from that histogram whatever the number of items.
 It is bin completion: the largest length left is completed with the best undominated filling
-of the room beside it, searched by branch and bound from a best-fit incumbent and cut off by
-the waste that is still possible. A filling is then used for as many sequences as its lengths
-last. Spark numbers the items of each length in parallel and looks up their places in the plan.
+of the room beside it. A filling is then used for as many sequences as its lengths last. Spark numbers the items of each length in parallel and looks up their places in the plan.
 """
 
 from __future__ import annotations
@@ -95,36 +93,31 @@ def token_pieces(
     return map_texts(df, id_col, text_col, rows, "piece int, start long, length long, ids_crc32 long")
 
 
-def best_filling(room: int, counts: np.ndarray, nodes: int = 3000) -> list[int]:
+def best_filling(room: int, counts: np.ndarray) -> list[int]:
     """Lengths, largest first, that fill ``room`` as far as possible, each used at most as often as it is there.
 
-    Depth-first from the best fit. A branch is left when even the lengths it may still use
-    cannot waste less than the incumbent; ``nodes`` bounds the search, not what is packed.
+    Of the best fillings it is the one with the largest lengths, so no others could be joined into
+    one length that is there. Sums are kept as the bits of a number, for all lengths up to each.
     """
-    lengths = np.flatnonzero(counts[: room + 1])[::-1].tolist()
+    within = (1 << room + 1) - 1
+    lengths = np.flatnonzero(counts[: room + 1]).tolist()
+    sums = [1]
+    for length in lengths:
+        reached, left, step = sums[-1], min(int(counts[length]), room // length), 1
+        while left:
+            taken = min(step, left)
+            reached |= reached << taken * length & within
+            left -= taken
+            step *= 2
+        sums.append(reached)
+    filled = sums.pop().bit_length() - 1
     best: list[int] = []
-    best_sum, left = 0, nodes
-    used: list[int] = []
-
-    def search(room_left: int, first: int, filled: int) -> None:
-        nonlocal best, best_sum, left
-        if filled > best_sum:
-            best, best_sum = list(used), filled
-        for i in range(first, len(lengths)):
-            if best_sum == room or left <= 0:
-                return
-            length = lengths[i]
-            free = int(counts[length]) - used.count(length)
-            if length > room_left or free <= 0:
-                continue
-            if i == len(lengths) - 1 and filled + free * length <= best_sum:
-                return
-            left -= 1
-            used.append(length)
-            search(room_left - length, i, filled + length)
-            used.pop()
-
-    search(room, 0, 0)
+    for length in reversed(lengths):
+        smaller = sums.pop()
+        most = min(int(counts[length]), filled // length)
+        taken = next(n for n in range(most, -1, -1) if smaller >> filled - n * length & 1)
+        best += [length] * taken
+        filled -= taken * length
     return best
 
 

@@ -67,6 +67,16 @@ def test_odd_items(spark):
     assert sorted(r["length"] for r in pieces)[:2] == [1, 1] and len(pieces) == 4
 
 
+def test_thousands_of_empty_texts(spark):
+    df = spark.range(5000).selectExpr("id", "if(id % 2 = 0, null, '') as t").unionAll(
+        spark.createDataFrame([(-1, "a " * 1500)], "id long, t string")
+    )
+    pieces = packing.token_pieces(df, "id", "t", 2048, "byte_bpe_50k.tiktoken")
+    rows = packing.pack(pieces, 2048).collect()
+    assert len(rows) == pieces.count() and {r["id"] for r in rows} == set(range(-1, 5000))
+    assert layout_is_valid(rows, 2048) == -(-sum(r["length"] for r in rows) // 2048)
+
+
 def test_filling_is_the_best_one():
     rng = np.random.default_rng(3)
     for _ in range(200):
