@@ -1,34 +1,39 @@
 """Encode text with a merge-type SentencePiece vocabulary while leaving out some merges at random.
 
-Characters are merged into pieces from an agenda, best merge first. Each candidate merge that
-comes up is skipped if a hash, keyed by the seed, of the word and of the merge's place in it
-falls below the dropout rate. So one seed always gives the same pieces, another seed gives
-others, and every segmentation decodes to the same text. Documents are also dealt to a few
-variants of the seed by their id, so that a word does not look alike throughout the corpus.
+Characters are merged into pieces from an agenda, best merge first, and each candidate merge that
+comes up is skipped with the dropout rate. The draws run on through a document: hashes of the
+seed, the document's id and a counter say how many candidates are taken until the next is skipped.
+So one seed always gives the same pieces, another seed gives others, a word is drawn anew wherever
+it occurs, and every segmentation decodes to the same text. What a word becomes after given skips
+is remembered, so that a word costs little more than its draws.
 """
 
 from __future__ import annotations
 
+import math
 import os
 import re
-import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StringType, StructField, StructType
 
 from pitwall.llm.common import map_texts
+from pitwall.llm.words import mixed
 
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
 _WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-_REMEMBERED = 1_000_000  # words a Python worker keeps the pieces of
-_MASK = 2**64 - 1
+_REMEMBERED = 1_000_000  # segmentations a Python worker keeps
+_LONG = 32  # characters from which a word is merged anew each time
+_DRAWS = 256  # drawn at a time
 
 
 class Vocabulary:
@@ -55,22 +60,24 @@ class Vocabulary:
         joined = any("\n" in piece and piece.strip("\n") for piece in self.ids)
         self.words = _WORDS if joined else _WORDS_AND_BREAKS
 
-    def segment(self, word: str, key: int, dropout: float) -> list[int]:
-        """Piece ids of one word, spaces before it included."""
+    def segment(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
+        """Piece ids of one word, spaces before it included, and the number of candidate merges.
+
+        Candidates are numbered as they come up; ``skipped`` is asked once for each, in order.
+        """
         pieces: list[str | None] = list(word)
-        count = len(pieces)
-        after = list(range(1, count + 1))
-        before = list(range(-1, count - 1))
+        length = len(pieces)
+        after = list(range(1, length + 1))
+        before = list(range(-1, length - 1))
         agenda: list[tuple[float, int, str, int]] = []
-        scores, limit = self.scores, int(dropout * 2**64)
-        base = (zlib.crc32(word.encode()) + key * 0x9E3779B97F4A7C15) & _MASK
+        scores, candidates = self.scores, 0
 
         def propose(left: int, right: int) -> None:
             text = pieces[left] + pieces[right]
             if text in scores:
                 heappush(agenda, (-scores[text], left, text, right))
 
-        for i in range(count - 1):
+        for i in range(length - 1):
             propose(i, i + 1)
         while agenda:
             _, left, text, right = heappop(agenda)
@@ -78,15 +85,12 @@ class Vocabulary:
                 continue
             if len(pieces[left]) + len(pieces[right]) != len(text):
                 continue
-            if limit:
-                mixed = (base ^ (left * 0x632BE59BD9B4E019 + len(text) * 0xD1B54A32D192ED03)) & _MASK
-                mixed = (mixed ^ mixed >> 29) * 0xBF58476D1CE4E5B9 & _MASK
-                mixed = (mixed ^ mixed >> 32) * 0x94D049BB133111EB & _MASK
-                if mixed < limit:
-                    continue
+            candidates += 1
+            if skipped(candidates - 1):
+                continue
             pieces[left], pieces[right] = text, None
             after[left] = after[right]
-            if after[left] < count:
+            if after[left] < length:
                 before[after[left]] = left
                 propose(left, after[left])
             if before[left] >= 0:
@@ -96,7 +100,7 @@ class Vocabulary:
             if piece is not None:
                 number = self.ids.get(piece)
                 found += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
-        return found
+        return found, candidates
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded: the pieces joined, without the space put before the first word."""
@@ -108,14 +112,88 @@ def _vocabulary(name: str) -> Vocabulary:
     return Vocabulary(os.path.join(os.environ.get("TOKENIZER_DIR", ""), name))
 
 
+class Segmentation:
+    """A word's pieces after given skips, and how many candidate merges came up since the last of them."""
+
+    __slots__ = ("longer", "pieces", "skips", "taken")
+
+    def __init__(self, model: Vocabulary, word: str, skips: tuple[int, ...]):
+        found, candidates = model.segment(word, skips.__contains__)
+        self.pieces = np.array(found, "<i4").tobytes()
+        self.skips = skips
+        self.taken = candidates - (skips[-1] + 1 if skips else 0)
+        self.longer: dict[float, Segmentation] | None = None  # with one more skip, by the candidates taken before it
+
+
+class Words(dict):
+    """Words to their segmentations without skips, from which those with skips are reached."""
+
+    def __init__(self, model: Vocabulary):
+        super().__init__()
+        self.model = model
+        self.made = 0
+
+    def _make(self, word: str, skips: tuple[int, ...]) -> Segmentation:
+        if self.made >= _REMEMBERED:
+            self.clear()
+            self.made = 0
+        self.made += 1
+        return Segmentation(self.model, word, skips)
+
+    def __missing__(self, word: str) -> Segmentation:
+        made = self._make(word, ())
+        self[word] = made
+        return made
+
+    def encode(self, text: str, draws: Iterator[float]) -> bytes:
+        """Piece ids of a whole text; ``draws`` are the numbers of candidates taken between skips."""
+        encoded = []
+        left = next(draws)
+        for word in self.model.words.findall(" " + text):
+            if len(word) >= _LONG:
+
+                def skipped(_: int) -> bool:
+                    nonlocal left
+                    left = next(draws) if (skip := left == 0) else left - 1
+                    return skip
+
+                encoded.append(np.array(self.model.segment(word, skipped)[0], "<i4").tobytes())
+                continue
+            at = self[word]
+            while left < at.taken:
+                if at.longer is None:
+                    at.longer = {}
+                following = at.longer.get(left)
+                if following is None:
+                    last = at.skips[-1] + 1 if at.skips else 0
+                    following = at.longer[left] = self._make(word, (*at.skips, last + left))
+                at = following
+                left = next(draws)
+            left -= at.taken
+            encoded.append(at.pieces)
+        return b"".join(encoded)
+
+
+def candidates_between_skips(key: int, dropout: float) -> Iterator[float]:
+    """How many candidates are taken before the next is skipped, again and again, each skipped at the same rate."""
+    if dropout <= 0:
+        yield from repeat(math.inf)
+    if dropout >= 1:
+        yield from repeat(0)
+    for start in count(0, _DRAWS):
+        numbers = np.arange(start, start + _DRAWS, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(key)
+        even = ((mixed(numbers) >> np.uint64(11)) + 0.5) * 2.0**-53
+        yield from (np.log(even) / math.log1p(-dropout)).astype(np.int64).tolist()
+
+
 @lru_cache(maxsize=1)
-def _known_words(vocabulary: str, dropout: float, seed: int, variants: int) -> list[dict[str, bytes]]:
-    """Words and their pieces, by variant; a Python worker keeps them from task to task."""
-    return [{} for _ in range(variants)]
+def _words(vocabulary: str) -> Words:
+    """A Python worker keeps the words it has seen from task to task."""
+    return Words(_vocabulary(vocabulary))
 
 
 def encode(
-    df: DataFrame, id_col: str, text_col: str, vocabulary: str, dropout: float = 0.1, seed: int = 0, variants: int = 2
+    df: DataFrame, id_col: str, text_col: str, vocabulary: str, dropout: float = 0.1, seed: int = 0
 ) -> DataFrame:
     """One row per input row: its id and ``pieces``, the piece ids of the whole text.
 
@@ -125,23 +203,12 @@ def encode(
     """
 
     def rows(batches: Iterator) -> Iterator[dict]:
-        model = _vocabulary(vocabulary)
-        known = _known_words(vocabulary, dropout, seed, variants)
+        words = _words(vocabulary)
         for ids, texts in batches:
             parts, ends = [], [0]
             for doc, text in zip(ids, texts, strict=True):
-                variant = zlib.crc32(str(doc).encode()) % variants
-                words = known[variant]
-                encoded = []
-                for word in model.words.findall(" " + text):
-                    pieces = words.get(word)
-                    if pieces is None:
-                        if len(words) * variants >= _REMEMBERED:
-                            words.clear()
-                        pieces = np.array(model.segment(word, seed * variants + variant, dropout), "<i4").tobytes()
-                        words[word] = pieces
-                    encoded.append(pieces)
-                parts.append(b"".join(encoded))
+                key = xxhash.xxh3_64_intdigest(f"{seed} {doc}")
+                parts.append(words.encode(text, candidates_between_skips(key, dropout)))
                 ends.append(ends[-1] + len(parts[-1]) // 4)
             flat = pa.array(np.frombuffer(b"".join(parts), "<i4"))
             yield {id_col: ids, "pieces": pa.ListArray.from_arrays(pa.array(ends, pa.int32()), flat)}

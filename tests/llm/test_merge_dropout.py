@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pytest
 import sentencepiece
 
@@ -42,3 +43,27 @@ def test_seeds_repeat_and_differ(documents):
     other, plain = pieces(documents, dropout=0.1, seed=2), pieces(documents, dropout=0.0)
     assert sum(first[d] != other[d] for d in first) > 0.9 * len(first)
     assert 1.02 < sum(map(len, first.values())) / sum(map(len, plain.values())) < 1.5
+
+
+def test_a_word_is_drawn_anew_wherever_it_occurs(spark, documents):
+    df = spark.createDataFrame([(i, "understanding " * 2000, None) for i in (1, 2)], documents.schema)
+    found = pieces(df, dropout=0.1, seed=1)
+    assert found[1] != found[2]
+    model = merge_dropout._vocabulary(MODEL)
+    for own in found.values():
+        words = "|".join(model.texts[i].decode() for i in own).split("| ")
+        assert len(set(words)) > 20
+
+
+def test_remembered_segmentations_are_those_of_merging_anew(documents, monkeypatch):
+    text = " ".join(r["text"] for r in documents.limit(50).collect())
+    model = merge_dropout._vocabulary(MODEL)
+
+    def encoded():
+        return merge_dropout.Words(model).encode(text, merge_dropout.candidates_between_skips(7, 0.1))
+
+    remembered = encoded()
+    monkeypatch.setattr(merge_dropout, "_LONG", 0)
+    assert remembered == encoded()
+    draws = merge_dropout.candidates_between_skips(7, 0.1)
+    assert np.mean([next(draws) for _ in range(100_000)]) == pytest.approx(9, abs=0.15)
