@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pitwall.llm import jobs, near_duplicates, packing, quality, repeated_passages, secrets
 from pitwall.llm.common import read_table, staged
 
+REPEATED_WORDS = 51
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
@@ -25,8 +26,10 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without passages that also occur elsewhere."""
-    cut = repeated_passages.remove_repeated_passages(docs, "doc_id", "text").withColumn("n_chars", F.length("text"))
+    """Documents without passages of over 50 words that also occur elsewhere."""
+    cut = repeated_passages.remove_repeated_passages(
+        docs, "doc_id", "text", REPEATED_WORDS, repeated_passages.WORDS
+    ).withColumn("n_chars", F.length("text"))
     return cut.select(*[F.col(c).cast(docs.schema[c].dataType) for c in docs.columns])
 
 

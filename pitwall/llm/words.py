@@ -41,6 +41,12 @@ def text_bytes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[edges[0] : edges[-1]], edges - edges[0]
 
 
+def word_edges(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each word of one text begins and where it ends, in bytes."""
+    change = np.diff(~_SPACE[data], prepend=False, append=False)
+    return np.flatnonzero(change)[::2], np.flatnonzero(change)[1::2]
+
+
 def word_hashes(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word, in order, and the number of words before each text and in all."""
     data, edges = text_bytes(texts)

@@ -22,3 +22,17 @@ def test_every_stage_takes_effect(spark, data_root):
     assert any("[secret]" in t for t in left.values() if t)
     packed = corpus_pipeline.pack_sequences(spark, docs, tables)
     assert {r["doc_id"] for r in packed.select("doc_id").collect()} == set(left)
+
+
+def test_short_passages_of_over_50_words_are_cut(spark):
+    def words(name, count):
+        return " ".join(f"{name}{i}" for i in range(count))
+
+    passage, shorter = " ".join(f"{i:02}" for i in range(51)), " ".join(f"x{i}" for i in range(50))
+    texts = [f"{words('a', 30)} {passage} {shorter} end", f"{passage}\n{words('b', 9)}", f"{words('c', 9)} {shorter}", None]
+    docs = spark.createDataFrame(
+        [(i, t, "en", "web", 0) for i, t in enumerate(texts)],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    cut = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert cut == {0: f"{words('a', 30)}  {shorter} end", 1: f"\n{words('b', 9)}", 2: texts[2], 3: None}

@@ -64,3 +64,26 @@ def test_phrases_do_not_depend_on_the_step(monkeypatch):
     at_once = rp.phrases_of(data, 400)
     monkeypatch.setattr(rp, "_STEP", 333)
     assert all((a == b).all() for a, b in zip(at_once, rp.phrases_of(data, 400)))
+
+
+def test_strings_of_words(spark, monkeypatch):
+    monkeypatch.setattr(rp, "TASK_ENTRIES", 20)
+    rng = np.random.default_rng(8)
+    passages = [[f"p{k}w{i}" for i in range(60)] for k in range(4)]
+    texts = {0: None, 1: " ", 2: "x " * 300}
+    for i in range(3, 90):
+        parts = [str(n) for n in rng.integers(0, 10**9, rng.integers(0, 40))]
+        for _ in range(rng.integers(0, 4)):
+            a = int(rng.integers(0, 30))
+            parts += [*passages[rng.integers(4)][a : a + int(rng.integers(10, 60))], str(rng.integers(10**9))]
+        texts[i] = "".join(w.upper() * (i % 2) + w * (1 - i % 2) + str(rng.choice([" ", "\n", "  "])) for w in parts)
+    words = {i: (t or "").lower().split() for i, t in texts.items()}
+    seen = Counter(tuple(w[k : k + 20]) for w in words.values() for k in range(len(w) - 19))
+    left = {}
+    for i, w in words.items():
+        gone = {k + j for k in range(len(w) - 19) if seen[tuple(w[k : k + 20])] > 1 for j in range(20)}
+        left[i] = [x for k, x in enumerate(w) if k not in gone]
+    df = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    rows = rp.remove_repeated_passages(df, "doc_id", "text", 20, rp.WORDS).collect()
+    assert {r["doc_id"]: (r["text"] or "").lower().split() for r in rows} == left
+    assert sum(map(len, left.values())) < 0.8 * sum(map(len, words.values()))
