@@ -14,21 +14,29 @@ from pitwall.llm.common import read_table, staged
 
 REPEATED_WORDS = 51
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a fixed number for each row, ``_row``, since ids may repeat or be null."""
+    return staged(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality model does not reject."""
     return quality.keep_good(docs, "text", jobs.document_quality_model(spark, tables_dir), jobs.MIN_QUALITY)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicates(docs, "doc_id", "text")
-    return docs.join(groups.where("kept").select("doc_id"), "doc_id", "left_semi")
+    """One row of each group of near duplicates, the one with the smallest id; null ids come last."""
+    rows = _numbered(docs)
+    groups = near_duplicates.near_duplicates(rows, "_row", "text").join(rows.select("_row", "doc_id"), "_row")
+    order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "_row")
+    kept = groups.groupBy("component_id").agg(F.min(order).alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents without passages of over 50 words that also occur elsewhere."""
     cut = repeated_passages.remove_repeated_passages(
-        docs, "doc_id", "text", REPEATED_WORDS, repeated_passages.WORDS
+        _numbered(docs), "_row", "text", REPEATED_WORDS, repeated_passages.WORDS
     ).withColumn("n_chars", F.length("text"))
     return cut.select(*[F.col(c).cast(docs.schema[c].dataType) for c in docs.columns])
 

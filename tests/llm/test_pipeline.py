@@ -36,3 +36,21 @@ def test_short_passages_of_over_50_words_are_cut(spark):
     )
     cut = {r["doc_id"]: r["text"] for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
     assert cut == {0: f"{words('a', 30)}  {shorter} end", 1: f"\n{words('b', 9)}", 2: texts[2], 3: None}
+
+
+def test_repeated_rows_and_null_ids_keep_one_document_each(spark):
+    def text(name):
+        return " ".join(f"{name}{i}" for i in range(200))
+
+    rows = [(7, "a"), (7, "a"), (None, "b"), (None, "c"), (None, "d"), (3, "d"), (5, "d"), (7, "e")]
+    docs = spark.createDataFrame(
+        [(i, text(name), "en", "web", len(text(name))) for i, name in rows],
+        "doc_id long, text string, lang string, source string, n_chars long",
+    )
+    kept = corpus_pipeline.staged(corpus_pipeline.keep_one_of_each_group(spark, docs, ""), "test")
+    cut = corpus_pipeline.cut_repeated_passages(spark, kept, "")
+    assert kept.columns == cut.columns == docs.columns
+    expected = {(7, text("a")), (None, text("b")), (None, text("c")), (3, text("d")), (7, text("e"))}
+    for result in (kept, cut):
+        found = [(r["doc_id"], r["text"]) for r in result.collect()]
+        assert len(found) == 5 and set(found) == expected
