@@ -16,10 +16,13 @@ from pitwall.llm import (
     near_duplicates,
     packing,
     personal_data,
+    prefix_tokens,
     quality,
     repeated_passages,
     secrets,
+    spelling,
     suffix_tree,
+    word_runs,
 )
 from pitwall.llm.common import read_table, span_digest
 
@@ -27,6 +30,7 @@ MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "byte_bpe_50k.tiktoken"
 PIECES = "piece_bpe_32k.model"
+WORD_VOCABULARY = "word_bpe_49k.json"
 
 
 def _fold(id_col: str) -> Column:
@@ -117,3 +121,43 @@ def repeated_passages_in_documents(spark: SparkSession, tables_dir: str) -> Data
     """What is left of every document without strings of 400 bytes that also begin elsewhere."""
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeated_passages(documents, "doc_id", "text", length=400).drop("text")
+
+
+def document_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document encoded with the word-end vocabulary and decoded again, as fingerprints."""
+    encoded = prefix_tokens.encode(read_table(spark, tables_dir, "documents"), "doc_id", "text", WORD_VOCABULARY)
+    decoded = prefix_tokens.decode(encoded, "ids", WORD_VOCABULARY)
+    ids = F.concat_ws(" ", F.col("ids").cast("array<string>"))
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def word_run_summary(documents: DataFrame) -> DataFrame:
+    """Of each document's periodic runs of words: their number, the longest, and fingerprints.
+
+    Of equally long runs the first counts, then the one with the smallest period.
+    """
+    found = word_runs.periodic_runs(documents, "doc_id", "text")
+    order = F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"]))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    best = found.withColumns({"best": F.array_max(order), "lines": F.array_join(lines, "")})
+    length, period = F.col("best.length"), -F.col("best.col3")
+    return best.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        (-F.col("best.col2")).alias("start"),
+        length.alias("length"),
+        period.alias("period"),
+        F.floor(1000 * length / period).alias("exponent_milli"),
+        F.sha2(F.col("lines").cast("binary"), 256).alias("runs_sha256"),
+        F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"),
+    )
+
+
+def document_spellings(documents: DataFrame) -> DataFrame:
+    """Every frequent word of the documents, the far more frequent word it is a variant of, and the last of these."""
+    return spelling.group_spellings(documents, "text")
