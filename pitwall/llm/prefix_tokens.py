@@ -26,7 +26,7 @@ from tokenizers import Tokenizer
 from pitwall.llm.common import map_texts
 
 END = " "  # stands for the sign of a word's end, which byte-level text cannot hold
-_REMEMBERED = 300_000  # entries that each cache of a Python worker holds before it starts anew
+_REMEMBERED = 200_000  # entries that each cache of a Python worker holds before it starts anew
 _LONG = 64  # bytes from which a text is encoded anew each time
 _NEVER = 1 << 40
 
@@ -53,10 +53,17 @@ class PrefixEncoder:
     def __init__(self, path: str):
         with open(path, encoding="utf-8") as file:
             text = file.read()
-        settings = json.loads(text)["model"]
+        definition = json.loads(text)
+        settings = definition["model"]
         suffix = settings.get("end_of_word_suffix") or ""
         rules = Tokenizer.from_str(text)
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
+        # Printable ASCII text is split here by the definition's own pattern, at a third of the cost.
+        first, *others = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
+        plain = first.get("type") == "Split" and first["invert"] and first["behavior"] == "Removed"
+        plain = plain and [(o["type"], o["use_regex"], o["add_prefix_space"]) for o in others] == [("ByteLevel", False, False)]
+        self.pattern = regex.compile(first["pattern"]["Regex"], regex.ASCII) if plain else None
+        self.lowers = bool(self.normalizer) and self.normalizer.normalize_str("A") == "a"
         self.texts = {i: token for token, i in rules.get_vocab(with_added_tokens=True).items()}
         self.special = {t.content: i for i, t in rules.get_added_tokens_decoder().items()}
         self.special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")")
@@ -126,7 +133,10 @@ class PrefixEncoder:
 
     def chunk(self, data: bytes) -> bytes:
         """Token ids of text without white space or special tokens."""
-        text = self.normalizer.normalize_str(data.decode()) if self.normalizer else data.decode()
+        text = data.decode()
+        if self.pattern and text.isascii() and text.isprintable():
+            return b"".join([self.words[word] for word in self.pattern.findall(text.lower() if self.lowers else text)])
+        text = self.normalizer.normalize_str(text) if self.normalizer else text
         return b"".join([self.words[word] for word, _ in self.splitter.pre_tokenize_str(text)])
 
     def encode(self, text: str) -> bytes:
@@ -141,10 +151,24 @@ class PrefixEncoder:
         return b"".join([self.chunks[data] for data in text.encode().split()])
 
 
+def _path(vocabulary: str) -> str:
+    return os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)
+
+
 @lru_cache(maxsize=1)
 def load_encoder(vocabulary: str) -> PrefixEncoder:
     """A Python worker keeps the encoder from task to task."""
-    return PrefixEncoder(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary))
+    return PrefixEncoder(_path(vocabulary))
+
+
+@lru_cache(maxsize=1)
+def load_tokens(vocabulary: str) -> pa.Array:
+    """The text of every token, by id."""
+    with open(_path(vocabulary), encoding="utf-8") as file:
+        definition = json.load(file)
+    texts = {i: token for token, i in definition["model"]["vocab"].items()}
+    texts |= {token["id"]: token["content"] for token in definition["added_tokens"]}
+    return pa.array([texts.get(i, "") for i in range(max(texts) + 1)], pa.large_string())
 
 
 def encode(df: DataFrame, id_col: str, text_col: str, vocabulary: str) -> DataFrame:
@@ -176,8 +200,7 @@ def decode(df: DataFrame, ids_col: str, vocabulary: str, text_col: str = "decode
     schema = StructType([*(df.schema[c] for c in kept), StructField(text_col, StringType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = load_encoder(vocabulary).texts
-        tokens = pa.array([texts.get(i, "") for i in range(max(texts) + 1)], pa.large_string())
+        tokens = load_tokens(vocabulary)
         for batch in batches:
             ids = batch.column(at)
             ends = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False).cumsum()
