@@ -20,10 +20,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitwall.llm.common import staged
 from pitwall.llm.vector_tiles import best_in_rows, top_k, usable
 
 _QUERIES_AT_ONCE = 128
 _PAIRS_AT_ONCE = 100_000
+_WIDER = 8  # times as many lists for queries that found too few vectors
 _DOUBT = 2.1  # width of the test: larger abandons less
 
 
@@ -72,8 +74,8 @@ def fit_index(rows: DataFrame, k: int, recall: float, sample_rows: int = 20_000,
     return ListIndex(centres, probes)
 
 
-def _assign(rows: DataFrame, index: ListIndex, every_probe: bool) -> DataFrame:
-    """Rows with ``grp``, the number of their list, or once for each list to look into."""
+def _assign(rows: DataFrame, index: ListIndex, wider: int = 0) -> DataFrame:
+    """Rows with ``grp``, the number of their list, or once for each of ``wider`` times the lists to look into."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -85,7 +87,7 @@ def _assign(rows: DataFrame, index: ListIndex, every_probe: bool) -> DataFrame:
                 units = _unit(part.column(1).flatten().to_numpy(zero_copy_only=False).reshape(len(rows_of), size))
                 # Lengths that the sample did not hold make one list each.
                 centres = index.centres.get(size, np.zeros((1, size)))
-                wanted = min(index.probes.get(size, 1), len(centres)) if every_probe else 1
+                wanted = min(wider * index.probes.get(size, 1), len(centres)) if wider else 1
                 lists = np.argsort(-(units @ centres.T), axis=1, kind="stable")[:, :wanted]
                 taken = part.take(pa.array(np.repeat(np.arange(len(rows_of)), wanted)))
                 numbers = pa.array(lists.ravel() + (size << 20), pa.int64())
@@ -150,7 +152,8 @@ def nearest_by_cosine(
 
     Ties go to smaller ids. Rows whose vector is null, empty, zero or holds null or non-finite
     components take no part, and only vectors of the same length are compared. Rows that share
-    a query's id are not among its answers.
+    a query's id are not among its answers. A query whose lists hold fewer than ``k`` vectors looks
+    into more of them, in the end into all.
     """
     vector = F.col("vector")
     rows = df.select(
@@ -158,5 +161,15 @@ def nearest_by_cosine(
     ).where(F.col("id").isNotNull() & usable(vector) & F.exists(vector, lambda x: x != 0))
     rows = rows.withColumn("vector", vector.cast("array<double>"))
     index = fit_index(rows, k, recall)
-    asked = _assign(rows.where("asks"), index, every_probe=True)
-    return top_k(_assign(rows, index, every_probe=False), asked, k, _scan_list(k, column_block), "double")
+    lists, asking, wider, found = _assign(rows, index), rows.where("asks"), 1, None
+    while True:
+        answers = top_k(lists, _assign(asking, index, wider), k, _scan_list(k, column_block), "double")
+        answers = staged(answers, "neighbours")
+        full = answers.where(F.col("rank") == k).select(F.col("query_id").alias("id"))
+        short = asking.join(full, "id", "left_anti")
+        everywhere = all(wider * index.probes[size] >= len(index.centres[size]) for size in index.centres)
+        if everywhere or not short.limit(1).count():
+            return found.unionAll(answers) if found else answers
+        done = answers.join(full, answers["query_id"] == full["id"], "left_semi")
+        found = found.unionAll(done) if found else done
+        asking, wider = short, wider * _WIDER

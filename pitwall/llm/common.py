@@ -27,6 +27,23 @@ def staged(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_ROWS = 1024  # rows with texts looked at at a time
+
+
+def in_parts(
+    run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run`` on parts of the batches, so that work on texts needs little memory, which is given back at the end."""
+
+    def limited(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from run(b.slice(start, _ROWS) for b in batches for start in range(0, b.num_rows, _ROWS))
+        finally:
+            pa.default_memory_pool().release_unused()
+
+    return limited
+
+
 def map_texts(
     df: DataFrame,
     id_col: str,
@@ -56,7 +73,7 @@ def map_texts(
                 schema=arrow,
             )
 
-    return df.select(id_col, text_col).mapInArrow(run, full)
+    return df.select(id_col, text_col).mapInArrow(in_parts(run), full)
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:

@@ -29,6 +29,7 @@ from pitwall.llm.common import read_table, span_digest
 MIN_QUALITY = 0.3
 SEQUENCE_TOKENS = 2048
 VOCABULARY = "byte_bpe_50k.tiktoken"
+DEFINITION = "byte_bpe_50k.json"
 PIECES = "piece_bpe_32k.model"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
@@ -75,7 +76,8 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's tokens, in pieces of at most 2048, with their place in a training sequence."""
     documents = read_table(spark, tables_dir, "documents")
-    return packing.pack(packing.token_pieces(documents, "doc_id", "text", SEQUENCE_TOKENS, VOCABULARY), SEQUENCE_TOKENS)
+    pieces = packing.token_pieces(documents, "doc_id", "text", SEQUENCE_TOKENS, VOCABULARY, DEFINITION)
+    return packing.pack(pieces, SEQUENCE_TOKENS)
 
 
 def largest_embedding_products(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,7 +31,8 @@ from pitwall.llm.words import mixed
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
 _WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-_REMEMBERED = 1_000_000  # segmentations a Python worker keeps
+_REMEMBERED = 300_000  # segmentations a Python worker keeps, the first it makes
+_NEVER = 1 << 40
 _LONG = 32  # characters from which a word is merged anew each time
 _DRAWS = 256  # drawn at a time
 
@@ -56,6 +57,8 @@ class Vocabulary:
                 self.ids[piece.replace(SPACE, " ")] = i
                 self.scores[piece.replace(SPACE, " ")] = model.get_score(i)
                 self.texts.append(piece.replace(SPACE, " ").encode())
+        ranks = {score: rank for rank, score in enumerate(sorted(set(self.scores.values()), reverse=True))}
+        self.order = {piece: ranks[score] for piece, score in self.scores.items()}
         # Where no piece joins a line break to anything else, words end there too and repeat more often.
         joined = any("\n" in piece and piece.strip("\n") for piece in self.ids)
         self.words = _WORDS if joined else _WORDS_AND_BREAKS
@@ -65,6 +68,9 @@ class Vocabulary:
 
         Candidates are numbered as they come up; ``skipped`` is asked once for each, in order.
         """
+        return self._merge_few(word, skipped) if len(word) < _LONG else self._merge_many(word, skipped)
+
+    def _merge_many(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
         pieces: list[str | None] = list(word)
         length = len(pieces)
         after = list(range(1, length + 1))
@@ -95,12 +101,34 @@ class Vocabulary:
                 propose(left, after[left])
             if before[left] >= 0:
                 propose(before[left], left)
+        return self.numbers([piece for piece in pieces if piece is not None]), candidates
+
+    def _merge_few(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
+        """The same with an agenda that lists the neighbours' places in the merge order: quicker for short words."""
+        pieces, order = list(word), self.order
+        agenda = [order.get(a + b, _NEVER) for a, b in zip(pieces, pieces[1:])]
+        candidates = 0
+        while agenda and (best := min(agenda)) < _NEVER:
+            at = agenda.index(best)
+            if skipped(candidates):
+                agenda[at] = _NEVER
+            else:
+                merged = pieces[at] = pieces[at] + pieces.pop(at + 1)
+                del agenda[at]
+                if at:
+                    agenda[at - 1] = order.get(pieces[at - 1] + merged, _NEVER)
+                if at < len(agenda):
+                    agenda[at] = order.get(merged + pieces[at + 1], _NEVER)
+            candidates += 1
+        return self.numbers(pieces), candidates
+
+    def numbers(self, pieces: list[str]) -> list[int]:
+        """The ids of pieces; characters without a piece become bytes."""
         found: list[int] = []
         for piece in pieces:
-            if piece is not None:
-                number = self.ids.get(piece)
-                found += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
-        return found, candidates
+            number = self.ids.get(piece)
+            found += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
+        return found
 
     def decode(self, ids: list[int]) -> str:
         """The text that was encoded: the pieces joined, without the space put before the first word."""
@@ -133,41 +161,42 @@ class Words(dict):
         self.model = model
         self.made = 0
 
-    def _make(self, word: str, skips: tuple[int, ...]) -> Segmentation:
-        if self.made >= _REMEMBERED:
-            self.clear()
-            self.made = 0
-        self.made += 1
-        return Segmentation(self.model, word, skips)
-
-    def __missing__(self, word: str) -> Segmentation:
-        made = self._make(word, ())
-        self[word] = made
-        return made
+    def find(self, word: str) -> Segmentation | None:
+        """The segmentation without skips; none if the word is long, or new when no more are remembered."""
+        at = self.get(word)
+        if at is None and len(word) < _LONG and self.made < _REMEMBERED:
+            self.made += 1
+            at = self[word] = Segmentation(self.model, word, ())
+        return at
+
+    def skipping(self, at: Segmentation, word: str, taken: int) -> Segmentation:
+        """The segmentation of ``word`` that also skips a candidate, ``taken`` others after the last skip of ``at``."""
+        following = at.longer.get(taken) if at.longer else None
+        if following is None:
+            following = Segmentation(self.model, word, (*at.skips, (at.skips[-1] + 1 if at.skips else 0) + taken))
+            if self.made < _REMEMBERED:
+                self.made += 1
+                at.longer = at.longer or {}
+                at.longer[taken] = following
+        return following
 
     def encode(self, text: str, draws: Iterator[float]) -> bytes:
         """Piece ids of a whole text; ``draws`` are the numbers of candidates taken between skips."""
         encoded = []
         left = next(draws)
-        for word in self.model.words.findall(" " + text):
-            if len(word) >= _LONG:
 
-                def skipped(_: int) -> bool:
-                    nonlocal left
-                    left = next(draws) if (skip := left == 0) else left - 1
-                    return skip
+        def skipped(_: int) -> bool:
+            nonlocal left
+            left = next(draws) if (skip := left == 0) else left - 1
+            return skip
 
+        for word in self.model.words.findall(" " + text):
+            at = self.find(word)
+            if at is None:
                 encoded.append(np.array(self.model.segment(word, skipped)[0], "<i4").tobytes())
                 continue
-            at = self[word]
             while left < at.taken:
-                if at.longer is None:
-                    at.longer = {}
-                following = at.longer.get(left)
-                if following is None:
-                    last = at.skips[-1] + 1 if at.skips else 0
-                    following = at.longer[left] = self._make(word, (*at.skips, last + left))
-                at = following
+                at = self.skipping(at, word, left)
                 left = next(draws)
             left -= at.taken
             encoded.append(at.pieces)

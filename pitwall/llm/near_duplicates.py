@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pitwall.llm.common import maybe_among, staged, whole_groups
+from pitwall.llm.common import in_parts, maybe_among, staged, whole_groups
 from pitwall.llm.components import connected_components
 from pitwall.llm.words import mixed, shingle_sets
 
@@ -93,7 +93,7 @@ def _sketches(df: DataFrame, id_col: str, text_col: str, words: int, rows: int)
                 pa.ListArray.from_arrays(ends, pa.array(keys.ravel().view(np.int64))),
             ], names=schema.names)
 
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return df.select(id_col, text_col).mapInArrow(in_parts(run), schema)
 
 
 def _forest(count: int, a: np.ndarray, b: np.ndarray, matches: np.ndarray) -> np.ndarray:
@@ -322,4 +322,4 @@ def _sets(df: DataFrame, id_col: str, text_col: str, words: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(packed, pa.binary())], names=["id", "shingles"])
 
     schema = StructType([StructField("id", df.schema[id_col].dataType), *StructType.fromDDL("shingles binary").fields])
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return df.select(id_col, text_col).mapInArrow(in_parts(run), schema)

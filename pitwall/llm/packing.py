@@ -18,6 +18,7 @@ import numpy as np
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from pitwall.llm.common import map_texts, staged
 
@@ -25,23 +26,27 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 END_OF_TEXT = "<|endoftext|>"
 _SPACES = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
-_REMEMBERED = 400_000  # words a task keeps the tokens of
+_REMEMBERED = 150_000  # words a worker keeps the tokens of, the first it meets
 
 
 class WordTokens(dict):
     """Word, without the space before it, to the bytes of its 32-bit token ids."""
 
-    def __init__(self, encoding: tiktoken.Encoding):
+    def __init__(self, encoding: tiktoken.Encoding, definition: str):
         super().__init__()
-        self.encoding = encoding
+        self.encoding, self.definition = encoding, definition
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            ids = self.encoding.encode(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on runs of very many spaces
+            ids = Tokenizer.from_file(self.definition).encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        self[word] = ids = self.ids(" " + word)
+        ids = self.ids(" " + word)
+        if len(self) < _REMEMBERED:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
@@ -63,21 +68,23 @@ def load_encoding(path: str) -> tiktoken.Encoding:
 
 
 def token_pieces(
-    df: DataFrame, id_col: str, text_col: str, capacity: int, vocabulary: str, end_id: int = 0
+    df: DataFrame, id_col: str, text_col: str, capacity: int, vocabulary: str, definition: str, end_id: int = 0
 ) -> DataFrame:
     """The pieces of at most ``capacity`` tokens into which each tokenised text, ended by ``end_id``, is cut.
 
     Columns: the id, ``piece`` from 0, ``start`` and ``length`` in tokens, ``ids_crc32`` of the
     little-endian 32-bit ids. Only the first piece of a longer text may be shorter than
-    ``capacity``. A null or empty text is its end alone. ``vocabulary`` is a rank file on every
-    executor, relative to ``TOKENIZER_DIR`` if that is set.
+    ``capacity``. A null or empty text is its end alone. ``vocabulary`` is a rank file and
+    ``definition`` the full definition of the same vocabulary, for texts that the quicker library
+    cannot split; both are on every executor, relative to ``TOKENIZER_DIR`` if that is set.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
     end = np.array([end_id], "<u4").tobytes()
 
     def rows(batches: Iterator) -> Iterator[dict]:
-        words = WordTokens(load_encoding(os.path.join(os.environ.get("TOKENIZER_DIR", ""), vocabulary)))
+        folder = os.environ.get("TOKENIZER_DIR", "")
+        words = WordTokens(load_encoding(os.path.join(folder, vocabulary)), os.path.join(folder, definition))
         for ids, texts in batches:
             out: dict[str, list] = {id_col: [], "piece": [], "start": [], "length": [], "ids_crc32": []}
             for doc, text in zip(ids, texts, strict=True):

@@ -9,15 +9,14 @@ logistic curve fitted on labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from pitwall.llm.common import map_texts
 
@@ -146,14 +145,14 @@ def score_quality(df: DataFrame, id_col: str, text_col: str, model: QualityModel
 
 
 def keep_good(df: DataFrame, text_col: str, model: QualityModel, min_score: float) -> DataFrame:
-    """The rows of ``df``, unchanged, whose text scores at least ``min_score``; nothing is shuffled."""
-    at = df.columns.index(text_col)
+    """The rows of ``df``, unchanged, whose text scores at least ``min_score``.
 
-    def run(batches: Iterator) -> Iterator:
-        import pyarrow as pa
+    Null texts score as empty ones; an empty table stays empty. Nothing is shuffled, and only the
+    texts go to Python: the other columns wait for the scores.
+    """
 
-        for batch in batches:
-            scores = model.scores([t or "" for t in batch.column(at).to_pylist()])
-            yield batch.filter(pa.array([s >= min_score for s in scores], pa.bool_()))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array([model.scores([text.as_py() or ""])[0] for text in texts], pa.float64())
 
-    return df.mapInArrow(run, StructType(df.schema.fields))
+    return df.where(score(F.col(text_col)) >= min_score)

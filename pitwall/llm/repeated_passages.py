@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from pitwall.llm.common import maybe_among, staged, whole_groups
+from pitwall.llm.common import in_parts, maybe_among, staged, whole_groups
 from pitwall.llm.words import mixed, text_bytes, word_edges, word_hashes
 
 TASK_ENTRIES = 4096  # different phrases with equal trigger bytes that one task compares
@@ -129,7 +129,7 @@ def _parse(df: DataFrame, id_col: str, text_col: str, length: int, unit: Unit) -
                     *map(pa.array, np.concatenate(places, axis=1)),
                 ], names=schema.names)
 
-    return df.select(id_col, text_col).mapInArrow(run, schema)
+    return df.select(id_col, text_col).mapInArrow(in_parts(run), schema)
 
 
 def _entry_texts(texts: DataFrame, length: int, unit: Unit) -> DataFrame:
@@ -146,7 +146,7 @@ def _entry_texts(texts: DataFrame, length: int, unit: Unit) -> DataFrame:
             if rows:
                 yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["mark", "phrase", "text"])
 
-    return texts.select("text", "entries").mapInArrow(run, "mark long, phrase long, text binary")
+    return texts.select("text", "entries").mapInArrow(in_parts(run), "mark long, phrase long, text binary")
 
 
 def _prints(texts: list[bytes], length: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -303,4 +303,4 @@ def remove_repeated_passages(
     flagged = maybe_among(source, id_col, spans, "_hit")
     joined = flagged.where("_hit").join(spans, id_col, "left").select(*columns, "hits")
     alone = flagged.where("not _hit").select(*columns, F.lit(None).cast(spans.schema["hits"].dataType).alias("hits"))
-    return joined.unionAll(alone).mapInArrow(run, StructType([*source.schema.fields, *added]))
+    return joined.unionAll(alone).mapInArrow(in_parts(run), StructType([*source.schema.fields, *added]))

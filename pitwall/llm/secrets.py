@@ -18,7 +18,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from pitwall.llm.common import map_texts
+from pitwall.llm.common import in_parts, map_texts
 
 KINDS = ["assign", "access", "hex"]
 SPANS = "spans array<struct<kind: string, start: int, end: int, origin: string, novelty: double>>"
@@ -153,4 +153,4 @@ def redact_secrets(df: DataFrame, text_col: str, mask: str = "[secret]", **setti
             arrays[at] = pa.array(texts, arrays[at].type)
             yield pa.RecordBatch.from_arrays(arrays, schema=batch.schema)
 
-    return df.mapInArrow(run, df.schema)
+    return df.mapInArrow(in_parts(run), df.schema)

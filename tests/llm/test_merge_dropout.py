@@ -55,6 +55,39 @@ def test_a_word_is_drawn_anew_wherever_it_occurs(spark, documents):
         assert len(set(words)) > 20
 
 
+def plain_merging(model, word, draws, left):
+    """The best pair of neighbours again and again, skipped where the draws say so."""
+    pieces, dead = [(i, c) for i, c in enumerate(word)], set()
+    while True:
+        pairs = [
+            (-model.scores[a[1] + b[1]], k) for k, (a, b) in enumerate(zip(pieces, pieces[1:]))
+            if a[1] + b[1] in model.scores and (a, b) not in dead
+        ]
+        if not pairs:
+            return [p for _, p in pieces], left
+        k = min(pairs)[1]
+        if left == 0:
+            dead.add((pieces[k], pieces[k + 1]))
+            left = next(draws)
+        else:
+            pieces[k : k + 2] = [(pieces[k][0], pieces[k][1] + pieces[k + 1][1])]
+            left -= 1
+
+
+@pytest.mark.parametrize("remembered", [0, 40, 100_000])
+def test_equals_plain_merging_with_the_same_draws(documents, monkeypatch, remembered):
+    monkeypatch.setattr(merge_dropout, "_REMEMBERED", remembered)
+    text = " ".join(r["text"] for r in documents.limit(20).collect()) + " " + "understanding" * 5
+    model = merge_dropout._vocabulary(MODEL)
+    draws = merge_dropout.candidates_between_skips(3, 0.2)
+    left, expected = next(draws), []
+    for word in model.words.findall(" " + text):
+        pieces, left = plain_merging(model, word, draws, left)
+        expected += model.numbers(pieces)
+    found = merge_dropout.Words(model).encode(text, merge_dropout.candidates_between_skips(3, 0.2))
+    assert np.frombuffer(found, "<i4").tolist() == expected
+
+
 def test_remembered_segmentations_are_those_of_merging_anew(documents, monkeypatch):
     text = " ".join(r["text"] for r in documents.limit(50).collect())
     model = merge_dropout._vocabulary(MODEL)

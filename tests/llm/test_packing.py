@@ -45,8 +45,10 @@ def test_documents_fill_few_sequences(spark, data_root):
 def test_odd_texts_tokenise_alike():
     directory = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(directory, "byte_bpe_50k.json"))
-    words = packing.WordTokens(packing.load_encoding(os.path.join(directory, "byte_bpe_50k.tiktoken")))
-    for text in ("", " ", "  a  b\n c ", "a<|endoftext|> b", "it's\t 12ab ,,\n\n x", "\x1c 　 é 😀", "a\x00 b", " \n "):
+    words = packing.WordTokens(
+        packing.load_encoding(os.path.join(directory, jobs.VOCABULARY)), os.path.join(directory, jobs.DEFINITION)
+    )
+    for text in ("", " ", "  a  b\n c ", "a<|endoftext|> b", "it's\t 12ab ,,\n\n x", "\x1c 　 é 😀", "a\x00 b", " \n ", " " * 1_000_000 + "b"):
         ids = np.frombuffer(words.encode(text), "<u4").tolist()
         assert ids == tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
@@ -63,7 +65,7 @@ def test_odd_items(spark):
     with pytest.raises(ValueError):
         packing.pack(items, 9)
     df = spark.createDataFrame([(1, None), (1, ""), (2, "a " * 30)], "id int, t string")
-    pieces = packing.token_pieces(df, "id", "t", 16, "byte_bpe_50k.tiktoken").collect()
+    pieces = packing.token_pieces(df, "id", "t", 16, jobs.VOCABULARY, jobs.DEFINITION).collect()
     assert sorted(r["length"] for r in pieces)[:2] == [1, 1] and len(pieces) == 4
 
 
@@ -71,7 +73,7 @@ def test_thousands_of_empty_texts(spark):
     df = spark.range(5000).selectExpr("id", "if(id % 2 = 0, null, '') as t").unionAll(
         spark.createDataFrame([(-1, "a " * 1500)], "id long, t string")
     )
-    pieces = packing.token_pieces(df, "id", "t", 2048, "byte_bpe_50k.tiktoken")
+    pieces = packing.token_pieces(df, "id", "t", 2048, jobs.VOCABULARY, jobs.DEFINITION)
     rows = packing.pack(pieces, 2048).collect()
     assert len(rows) == pieces.count() and {r["id"] for r in rows} == set(range(-1, 5000))
     assert layout_is_valid(rows, 2048) == -(-sum(r["length"] for r in rows) // 2048)

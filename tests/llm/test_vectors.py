@@ -71,3 +71,15 @@ def test_odd_vectors(spark, search):
         found = answers(approximate_search.nearest_by_cosine(df, "id", "v", ask, 3))
         assert [i for i, _ in found[0]] == [1, 10, 7] and set(found) == {0, 10}
         assert approximate_search.nearest_by_cosine(df.limit(0), "id", "v", ask, 3).count() == 0
+
+
+def test_isolated_queries_look_into_more_lists(spark):
+    rng = np.random.default_rng(8)
+    crowd = rng.normal(size=(3000, 8)) * 0.05 + np.eye(8)[0]
+    vectors = np.concatenate([crowd, -np.eye(8)[:1], -np.eye(8)[:1] + 0.3 * np.eye(8)[1:2]])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "id long, v array<double>")
+    found = answers(approximate_search.nearest_by_cosine(df, "id", "v", F.col("id") >= 2990, 5))
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    wanted = brute(np.arange(len(vectors)), units @ units.T, np.arange(len(vectors)) >= 2990, 5)
+    assert set(found) == set(wanted) and all(len(hits) == 5 for hits in found.values())
+    assert [i for i, _ in found[3000]] == [i for i, _ in wanted[3000]]
