@@ -49,7 +49,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Where each piece of the tokenised documents lies in sequences of 2048 tokens."""
-    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.SEQUENCE_TOKENS, jobs.VOCABULARY)
+    pieces = packing.token_pieces(docs, "doc_id", "text", jobs.SEQUENCE_TOKENS, jobs.VOCABULARY, jobs.DEFINITION)
     return packing.pack(pieces, jobs.SEQUENCE_TOKENS)
 
 
