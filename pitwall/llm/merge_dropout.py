@@ -13,10 +13,12 @@ from __future__ import annotations
 import math
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
 from itertools import count, repeat
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +33,7 @@ from pitwall.llm.words import mixed
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
 _WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-_REMEMBERED = 300_000  # segmentations a Python worker keeps, the first it makes
+_REMEMBERED = 600_000  # segmentations a Python worker keeps, the first it makes
 _NEVER = 1 << 40
 _LONG = 32  # characters from which a word is merged anew each time
 _DRAWS = 256  # drawn at a time
@@ -106,7 +108,7 @@ class Vocabulary:
     def _merge_few(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
         """The same with an agenda that lists the neighbours' places in the merge order: quicker for short words."""
         pieces, order = list(word), self.order
-        agenda = [order.get(a + b, _NEVER) for a, b in zip(pieces, pieces[1:])]
+        agenda = list(map(order.get, map(add, word, word[1:]), repeat(_NEVER)))
         candidates = 0
         while agenda and (best := min(agenda)) < _NEVER:
             at = agenda.index(best)
@@ -124,7 +126,10 @@ class Vocabulary:
 
     def numbers(self, pieces: list[str]) -> list[int]:
         """The ids of pieces; characters without a piece become bytes."""
-        found: list[int] = []
+        try:
+            return [self.ids[piece] for piece in pieces]
+        except KeyError:
+            found: list[int] = []
         for piece in pieces:
             number = self.ids.get(piece)
             found += [number] if number is not None else [self.bytes[b] for b in piece.encode()]
@@ -147,7 +152,7 @@ class Segmentation:
 
     def __init__(self, model: Vocabulary, word: str, skips: tuple[int, ...]):
         found, candidates = model.segment(word, skips.__contains__)
-        self.pieces = np.array(found, "<i4").tobytes()
+        self.pieces = array("i", found).tobytes()
         self.skips = skips
         self.taken = candidates - (skips[-1] + 1 if skips else 0)
         self.longer: dict[float, Segmentation] | None = None  # with one more skip, by the candidates taken before it
@@ -160,13 +165,18 @@ class Words(dict):
         super().__init__()
         self.model = model
         self.made = 0
-
-    def find(self, word: str) -> Segmentation | None:
-        """The segmentation without skips; none if the word is long, or new when no more are remembered."""
-        at = self.get(word)
-        if at is None and len(word) < _LONG and self.made < _REMEMBERED:
-            self.made += 1
-            at = self[word] = Segmentation(self.model, word, ())
+        self.met = bytearray(1 << 22)
+
+    def __missing__(self, word: str) -> Segmentation | None:
+        """The segmentation without skips; none for long words, first occurrences, and when enough are remembered."""
+        if len(word) >= _LONG or self.made >= _REMEMBERED:
+            return None
+        place = hash(word) % len(self.met)
+        if not self.met[place]:  # most words that occur once never come again
+            self.met[place] = 1
+            return None
+        self.made += 1
+        at = self[word] = Segmentation(self.model, word, ())
         return at
 
     def skipping(self, at: Segmentation, word: str, taken: int) -> Segmentation:
@@ -191,9 +201,9 @@ class Words(dict):
             return skip
 
         for word in self.model.words.findall(" " + text):
-            at = self.find(word)
+            at = self[word]
             if at is None:
-                encoded.append(np.array(self.model.segment(word, skipped)[0], "<i4").tobytes())
+                encoded.append(array("i", self.model.segment(word, skipped)[0]).tobytes())
                 continue
             while left < at.taken:
                 at = self.skipping(at, word, left)

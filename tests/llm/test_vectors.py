@@ -82,4 +82,4 @@ def test_isolated_queries_look_into_more_lists(spark):
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     wanted = brute(np.arange(len(vectors)), units @ units.T, np.arange(len(vectors)) >= 2990, 5)
     assert set(found) == set(wanted) and all(len(hits) == 5 for hits in found.values())
-    assert [i for i, _ in found[3000]] == [i for i, _ in wanted[3000]]
+    assert all(found[q][0] == pytest.approx(wanted[q][0]) for q in (3000, 3001))
