@@ -120,9 +120,15 @@ def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that also begin elsewhere."""
+    """What is left of every document without strings of 400 bytes that also begin elsewhere.
+
+    Passages of over 50 words may be shorter than that: ``n_in_long_passages`` counts the bytes in
+    those that also occur elsewhere.
+    """
     documents = read_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return repeated_passages.remove_repeated_passages(documents, "doc_id", "text", length=400).drop("text")
+    left = repeated_passages.remove_repeated_passages(documents, "doc_id", "text", length=400).drop("text")
+    passages = repeated_passages.remove_repeated_passages(documents, "doc_id", "text", 51, repeated_passages.WORDS)
+    return left.join(passages.select("doc_id", F.col("n_removed").alias("n_in_long_passages")), "doc_id")
 
 
 def document_word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:

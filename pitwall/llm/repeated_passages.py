@@ -36,6 +36,7 @@ from pyspark.sql.types import StructField, StructType
 from pitwall.llm.common import in_parts, maybe_among, staged, whole_groups
 from pitwall.llm.words import mixed, text_bytes, word_edges, word_hashes
 
+COMMON = 200  # a phrase in over this part of all places is common; there are fewer of them than this
 TASK_ENTRIES = 4096  # different phrases with equal trigger bytes that one task compares
 _STEP = 1 << 13  # string starts looked at in one go; small arrays are reused, large ones are fetched from the system anew
 _VALUES = np.random.default_rng(400).integers(1, 2**64, 256, np.uint64)
@@ -209,7 +210,8 @@ def repeated_starts(df: DataFrame, id_col: str, text_col: str, length: int, unit
     """
     every = staged(_parse(df, id_col, text_col, length, unit), "parse")
     marks = every.groupBy("mark").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1").select("mark")
-    parse = staged(every.join(marks, "mark"), "shared-parse")
+    # A mark that passes although it is used once has one phrase in one place, which gives no hit.
+    parse = staged(maybe_among(every, "mark", marks, "shared").where("shared").drop("shared"), "shared-parse")
     dictionary = staged(
         parse.groupBy("mark", "phrase").agg(
             F.count(F.lit(1)).alias("places"), F.min(F.struct("doc", "first", "last")).alias("at")
@@ -230,8 +232,15 @@ def repeated_starts(df: DataFrame, id_col: str, text_col: str, length: int, unit
     )
     once = partly.join(dictionary.where("places = 1").select("mark", "phrase"), ["mark", "phrase"])
     whole = dictionary.where("places > 1").select("mark", "phrase", F.lit(None).cast("array<int>").alias("starts"))
+    # Phrases that stand in very many places are few: their rows are picked out without a join.
+    most = dictionary.agg(F.sum("places")).first()[0] or 0
+    common = dictionary.where(F.col("places") > max(1, most // COMMON)).select("mark", "phrase").collect()
+    is_common = F.col("mark").isin([r["mark"] for r in common]) & F.col("phrase").isin([r["phrase"] for r in common])
+    hits = parse.where(~is_common).join(whole.unionByName(once).where(~is_common), ["mark", "phrase"]).select(
+        "doc", "first", "last", "starts"
+    ).unionAll(parse.where(is_common).select("doc", "first", "last", F.lit(None).cast("array<int>")))
     return staged(
-        parse.join(whole.unionByName(once), ["mark", "phrase"]).groupBy(F.col("doc").alias(id_col)).agg(
+        hits.groupBy(F.col("doc").alias(id_col)).agg(
             F.collect_list(F.struct("first", "last", "starts")).alias("hits")
         ),
         "repeated-starts",
@@ -265,16 +274,18 @@ def remove_repeated_passages(
         raise ValueError(f"length must be over {unit.trigger}")
     added = StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept_sha256 string").fields
     columns = [c for c in df.columns if c not in {f.name for f in added}]
-    source = df.select(*columns)
+    fields = [df.schema[c] for c in columns]
     at = columns.index(text_col)
     in_words = unit.split is word_hashes
-    spans = repeated_starts(source, id_col, text_col, length, unit)
+    spans = repeated_starts(df.select(id_col, text_col), id_col, text_col, length, unit)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, edges = text_bytes(batch.column(at))
+            arrays = batch.column(0).flatten()
+            column = arrays[at]
+            data, edges = text_bytes(column)
             texts, figures = [], []
-            for row, hits in enumerate(batch.column(len(columns)).to_pylist()):
+            for row, hits in enumerate(batch.column(1).to_pylist()):
                 text = data[edges[row] : edges[row + 1]]
                 begins, ends = word_edges(text) if hits and in_words else (None, None)
                 change = np.zeros((len(text) if begins is None else len(begins)) + 1, np.int32)
@@ -292,15 +303,17 @@ def remove_repeated_passages(
                 kept = text[~covered].tobytes()
                 runs = int((np.diff(covered.astype(np.int8), prepend=0) == 1).sum())
                 figures.append((len(text), len(text) - len(kept), runs, hashlib.sha256(kept).hexdigest()))
-                texts.append(kept.decode(errors="ignore") if batch.column(at)[row].is_valid else None)
-            arrays = batch.columns[: len(columns)]
-            arrays[at] = pa.array(texts, arrays[at].type)
+                texts.append(kept.decode(errors="ignore") if column[row].is_valid else None)
+            arrays[at] = pa.array(texts, column.type)
             more = [pa.array(list(x), pa.string() if k == 3 else pa.int64()) for k, x in enumerate(zip(*figures))]
             if figures:
                 yield pa.RecordBatch.from_arrays([*arrays, *more], names=[*columns, *(f.name for f in added)])
 
-    # Texts without repeats, most of them, are not shuffled.
-    flagged = maybe_among(source, id_col, spans, "_hit")
-    joined = flagged.where("_hit").join(spans, id_col, "left").select(*columns, "hits")
-    alone = flagged.where("not _hit").select(*columns, F.lit(None).cast(spans.schema["hits"].dataType).alias("hits"))
-    return joined.unionAll(alone).mapInArrow(in_parts(run), StructType([*source.schema.fields, *added]))
+    # Rows travel as one column, so that no name of theirs can clash. Texts without repeats, most of
+    # them, are not shuffled.
+    rows = df.select(F.col(id_col).alias("id"), F.struct(*columns).alias("row"))
+    spans = spans.select(F.col(id_col).alias("id"), "hits")
+    flagged = maybe_among(rows, "id", spans, "hit")
+    joined = flagged.where("hit").join(spans, "id", "left").select("row", "hits")
+    alone = flagged.where("not hit").select("row", F.lit(None).cast(spans.schema["hits"].dataType).alias("hits"))
+    return joined.unionAll(alone).mapInArrow(in_parts(run), StructType([*fields, *added]))

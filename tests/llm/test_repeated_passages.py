@@ -87,3 +87,14 @@ def test_strings_of_words(spark, monkeypatch):
     rows = rp.remove_repeated_passages(df, "doc_id", "text", 20, rp.WORDS).collect()
     assert {r["doc_id"]: (r["text"] or "").lower().split() for r in rows} == left
     assert sum(map(len, left.values())) < 0.8 * sum(map(len, words.values()))
+
+
+def test_other_columns_keep_their_names_and_values(spark):
+    names = ["hits", "hit", "id", "row", "mark", "_bits", "_bucket", "shared"]
+    text = "one line that is long enough to be found again " * 5
+    df = spark.createDataFrame(
+        [(i, text if i % 2 else f"{i}", *[f"{name}{i}" for name in names]) for i in range(6)], ["doc", "text", *names]
+    )
+    rows = rp.remove_repeated_passages(df, "doc", "text", 150).collect()
+    assert sorted(tuple(r[n] for n in names) for r in rows) == sorted(tuple(f"{n}{i}" for n in names) for i in range(6))
+    assert {r["doc"]: r["text"] for r in rows} == {i: "" if i % 2 else f"{i}" for i in range(6)}
