@@ -63,14 +63,15 @@ def clock_parts(clock: Column | str) -> tuple[Column, Column, Column, Column]:
 def combine_date_clock(day: Column | str, clock: Column | str) -> Column:
     """Timestamp of the wall-clock ``clock`` on ``day`` in the session time zone.
 
-    NULL when the day or clock is NULL, the clock does not have exactly three
-    numeric parts, or the moment does not exist (hour 25, minute 60, second 60).
+    A second of exactly 60 is second 0 of the next minute. NULL when the day or clock is NULL, the
+    clock does not have exactly three numeric parts, or the moment does not exist (hour 25, minute 60,
+    second 61).
     """
     d = _col(day)
     hour, minute, second, three = clock_parts(clock)
     year, month, dom = date_parts(d)
     stamp = F.try_make_timestamp(year, month, dom, hour, minute, second)
-    return F.when(three & d.isNotNull() & (second < 60), stamp)
+    return F.when(three & d.isNotNull() & (second <= 60), stamp)
 
 
 def race_start(day: Column | str, clock: Column | str) -> Column:
@@ -83,13 +84,14 @@ def clock_on_date(clock: Column | str, anchor: date | str) -> Column:
     return combine_date_clock(F.lit(anchor).cast("date"), clock)
 
 
-def or_raise(parsed: Column, text: Column | str) -> Column:
+def or_raise(parsed: Column, text: Column | str, readable: Column | None = None) -> Column:
     """``parsed``, failing the query where ``text`` is there but could not be read.
 
-    NULL and the missing-value token count as missing and stay NULL.
+    NULL and the missing-value token count as missing and stay NULL. ``readable`` is NULL where the
+    text cannot be read, if ``parsed`` may be NULL for other reasons too.
     """
     c = _col(text)
-    fine = parsed.isNotNull() | c.isNull() | (c == NULL_TOKEN)
+    fine = (parsed if readable is None else readable).isNotNull() | c.isNull() | (c == NULL_TOKEN)
     return F.when(fine, parsed).otherwise(F.raise_error(F.concat(F.lit("not a valid date or clock: "), c)))
 
 

@@ -45,6 +45,30 @@ def _kind(name: str) -> F.Column:
     return F.schema_of_variant(F.try_variant_get("_doc", f"$.{name}", "variant"))
 
 
+def _digits_as_written(name: str) -> F.Column:
+    """The number that the line's object itself, not one nested in it, holds under a key.
+
+    Parsers rewrite numbers, so the text comes from the line. It is cut after each such key; braces
+    and brackets outside strings tell how deep the next piece begins.
+    """
+    def deeper(piece: F.Column) -> F.Column:
+        bare = F.regexp_replace(piece, r'"(?:[^"\\]|\\.)*+"', "")
+        return F.length(F.translate(bare, "]}", "")) - F.length(F.translate(bare, "[{", ""))
+
+    def look(found: F.Column, piece: F.Column) -> F.Column:
+        number = F.regexp_extract(piece, r"^-?[0-9][0-9.eE+-]*", 0)
+        own = F.when(found["behind_key"] & (found["depth"] == 1) & (number != ""), number)
+        return F.struct(
+            (found["depth"] + deeper(piece)).cast("int").alias("depth"), F.coalesce(found["text"], own).alias("text"),
+            F.lit(True).alias("behind_key"),
+        )
+
+    start = F.struct(
+        F.lit(0).alias("depth"), F.lit(None).cast("string").alias("text"), F.lit(False).alias("behind_key")
+    )
+    return F.aggregate(F.split("line", rf'(?<!\\)"{name}"\s*:\s*'), start, look)["text"]
+
+
 def _value(field: T.StructField) -> F.Column:
     """A field under its declared type; NULL if the JSON value is of another kind."""
     kind, path = _kind(field.name), f"$.{field.name}"
@@ -55,8 +79,7 @@ def _value(field: T.StructField) -> F.Column:
     if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
         return F.when(number, F.try_variant_get("_doc", path, field.dataType.simpleString()))
     # A number in a text field keeps its digits as written, which only the line still has.
-    written = F.regexp_extract("line", rf'(?<!\\)"{field.name}"\s*:\s*(-?[0-9][0-9.eE+-]*)', 1)
-    return F.when(number, written).otherwise(F.try_variant_get("_doc", path, "string"))
+    return F.when(number, _digits_as_written(field.name)).otherwise(F.try_variant_get("_doc", path, "string"))
 
 
 def parse_feed(feed: DataFrame, *more: str) -> DataFrame:

@@ -53,9 +53,11 @@ def clean_drivers(df: DataFrame, options: LoadOptions) -> DataFrame:
 
 def clean_races(df: DataFrame, options: LoadOptions) -> DataFrame:
     """Parse the race date, then replace ``time`` with the start timestamp on that date."""
-    dated = df.withColumn("date", _checked(parse_date("date"), "date", options))
-    clock = F.when(F.col("date").isNotNull(), F.col("time"))
-    return dated.withColumn("time", _checked(race_start("date", "time"), clock, options))
+    day = parse_date("date")
+    start = race_start(day, "time")
+    if options.strict:  # the clock is judged by itself, whatever the date beside it
+        start = or_raise(start, "time", readable=race_start(F.lit("2000-01-01").cast("date"), "time"))
+    return df.withColumns({"date": _checked(day, "date", options), "time": start})
 
 
 def clean_qualifying(df: DataFrame, options: LoadOptions) -> DataFrame:
@@ -192,8 +194,9 @@ def clock_on_day_sql(day: str, clock: str) -> str:
     sec = f"try_cast({part.format(c=clock, i=3)} AS DECIMAL(16, 6))"
     return (
         f"CASE WHEN {day} IS NOT NULL AND len(string_split({clock}, ':')) = 3 "
-        f"AND {h} BETWEEN 0 AND 23 AND {m} BETWEEN 0 AND 59 AND {sec} >= 0 AND {sec} < 60 "
-        f"THEN make_timestamp(year({day}), month({day}), day({day}), {h}, {m}, {sec}::DOUBLE) END"
+        f"AND {h} BETWEEN 0 AND 23 AND {m} BETWEEN 0 AND 59 AND {sec} >= 0 AND {sec} <= 60 "
+        f"THEN make_timestamp(year({day}), month({day}), day({day}), {h}, {m}, 0) "
+        f"+ to_microseconds(({sec} * 1000000)::BIGINT) END"
     )
 
 

@@ -3,8 +3,11 @@
 A :class:`Lake` maps a layer to a namespace ``<prefix>_<layer>`` stored under
 one root folder, so several lakes can live in one catalog. Appends never
 deduplicate; promotions and published queries are created only when absent.
-Each write is its own job, committed through Spark's file committer, so a table
-never holds part of a write.
+
+Every load is a partition of its own, written aside and moved into the table as
+one folder, so a table never holds part of a load, and a load that is repeated
+under its name replaces itself. Keyed tables keep the versions of a bucket as
+partitions in the same way. ``read_table`` shows the rows without these columns.
 """
 
 from __future__ import annotations
@@ -58,10 +61,37 @@ def create_empty_table(spark: SparkSession, name: str, schema: T.StructType, fmt
         spark.createDataFrame([], schema).write.format(fmt).mode("ignore").saveAsTable(name)
 
 
-def append_table(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
-    """Append rows, creating the table on first use; never deduplicates. Returns the table."""
-    df.write.format(fmt).mode("append").saveAsTable(name)
-    return df.sparkSession.table(name)
+LOAD = "load_id"
+
+
+def _create_partitioned(spark: SparkSession, name: str, schema: T.StructType, columns: list[str], fmt: str) -> None:
+    """Create an empty table whose overwritten partitions replace only themselves, if it is absent."""
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {name} ({fields}) USING {fmt} "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(columns)})"
+    )
+
+
+def append_table(df: DataFrame, name: str, fmt: str = "parquet", load: str | None = None) -> DataFrame:
+    """Append rows as one load, creating the table on first use; never deduplicates. Returns the table's rows.
+
+    A load of a given name replaces an earlier one of that name, so it can be repeated after a stop.
+    If ``df`` has a column ``load_id``, its values name several loads.
+    """
+    spark = df.sparkSession
+    if LOAD not in df.columns:
+        df = df.withColumn(LOAD, F.lit(load or uuid.uuid4().hex))
+    _create_partitioned(spark, name, df.schema, [LOAD], fmt)
+    df.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    return read_table(spark, name)
+
+
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """The rows of a table: of a loaded one, without the names of its loads; of a keyed one, those in force."""
+    table = spark.table(name)
+    column = next((c for c in table.columns if c.startswith(BUCKET)), None)
+    return _in_force(spark, name, column).drop(column, MERGE) if column else table.drop(LOAD)
 
 
 def materialize_query(df: DataFrame, name: str, fmt: str = "parquet") -> DataFrame:
@@ -76,7 +106,7 @@ def promote_table(spark: SparkSession, source: str, target: str, fmt: str = "par
     """Copy a table unchanged to the next layer, only if the target is absent."""
     if spark.catalog.tableExists(target):
         return spark.table(target)
-    return materialize_query(spark.table(source), target, fmt)
+    return materialize_query(read_table(spark, source), target, fmt)
 
 
 def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]]) -> DataFrame:
@@ -91,28 +121,29 @@ def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]
 
 
 BUCKET = "key_bucket_of_"  # the bucket column's name ends in the table's number of buckets
-APPLIED = "merge_applied"
+MERGE = "merge_number"
 
 
 def _key_bucket(keys: list[str], buckets: int) -> F.Column:
     return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
-def _finish_merges(spark: SparkSession, name: str) -> None:
-    """Swap in again what merges staged completely but may not have swapped in before they stopped.
+def _latest_merges(spark: SparkSession, name: str) -> dict[int, list[int]]:
+    """The buckets of a keyed table by the number of the last merge that wrote them."""
+    latest: dict[int, int] = {}
+    for row in spark.sql(f"SHOW PARTITIONS {name}").collect():
+        bucket, merge = (int(part.split("=")[1]) for part in row[0].split("/"))
+        latest[bucket] = max(merge, latest.get(bucket, 0))
+    by_merge: dict[int, list[int]] = {}
+    for bucket, merge in latest.items():
+        by_merge.setdefault(merge, []).append(bucket)
+    return by_merge
 
-    A staged table holds whole buckets, so repeating the swap changes nothing if it had succeeded.
-    It is marked as applied and left in place, since another run made it.
-    """
-    namespace, _, table = name.rpartition(".")
-    left = spark.sql(f"SHOW TABLES IN {namespace} LIKE '{table}__staging_*'" if namespace
-                     else f"SHOW TABLES LIKE '{table}__staging_*'").collect()
-    for row in left:
-        staging = f"{namespace}.{row.tableName}" if namespace else row.tableName
-        properties = {r["key"] for r in spark.sql(f"SHOW TBLPROPERTIES {staging}").collect()}
-        if APPLIED not in properties:
-            spark.table(staging).write.mode("overwrite").insertInto(name)
-            spark.sql(f"ALTER TABLE {staging} SET TBLPROPERTIES ('{APPLIED}' = 'true')")
+
+def _in_force(spark: SparkSession, name: str, column: str) -> DataFrame:
+    """The last version of every bucket; older ones are pruned from the scan."""
+    chosen = [(F.col(MERGE) == m) & F.col(column).isin(b) for m, b in _latest_merges(spark, name).items()]
+    return spark.table(name).where(reduce(lambda a, b: a | b, chosen, F.lit(False)))
 
 
 def best_per_key(df: DataFrame, keys: list[str], version: str | None) -> DataFrame:
@@ -142,37 +173,31 @@ def upsert_table(
 
     A new key is inserted; an existing key takes the delivered row, or, when
     ``version`` names a column, whichever row has the greater version. The
-    table is partitioned by a hash bucket of the key, and a merge rewrites only
-    the buckets the delivery touches: the merged rows of those buckets are
-    written completely to a staging table of this call's own (dropped after
-    use), then swapped in by dynamic partition overwrite (a table option, so the
-    session's setting is left alone). A merge that was stopped during the swap
-    is finished by the next one. Rerunning the same delivery changes nothing.
-    ``buckets`` is chosen when the table is created, by default the session's
-    shuffle partition count, and kept in the name of its bucket column.
+    table is partitioned by a hash bucket of the key and a merge number: a merge
+    writes new versions of the buckets its delivery touches, beside those in
+    force, which it never changes. They count once the catalog lists their
+    partitions, after all are written. Rerunning the same delivery changes no
+    row, so a merge that stopped is simply run again. Old versions stay until
+    their partitions are dropped. ``buckets`` is chosen when the table is
+    created, by default the session's shuffle partition count, and kept in the
+    name of its bucket column.
     """
     incoming = best_per_key(delivery, keys, version)
     if not spark.catalog.tableExists(name):
-        count = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        column = f"{BUCKET}{count}"
-        (
-            incoming.withColumn(column, _key_bucket(keys, count)).repartition(column).write.format(fmt)
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(column)
-            .saveAsTable(name)
-        )
-        return spark.table(name).drop(column)
+        column = f"{BUCKET}{buckets or int(spark.conf.get('spark.sql.shuffle.partitions'))}"
+        schema = T.StructType(incoming.schema.fields).add(column, T.IntegerType()).add(MERGE, T.IntegerType())
+        _create_partitioned(spark, name, schema, [column, MERGE], fmt)
     column = next(c for c in spark.table(name).columns if c.startswith(BUCKET))
     bucket = _key_bucket(keys, int(column.removeprefix(BUCKET)))
-    _finish_merges(spark, name)
-    touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
-    current = spark.table(name).where(F.col(column).isin(touched)).drop(column)
-    if version is None:
-        merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
-    else:
-        merged = best_per_key(current.unionByName(incoming), keys, version)
-    staging = f"{name}__staging_{uuid.uuid4().hex[:12]}"
-    merged.withColumn(column, bucket).repartition(column).write.format(fmt).saveAsTable(staging)
-    spark.table(staging).write.mode("overwrite").insertInto(name)
-    spark.sql(f"DROP TABLE {staging}")
-    return spark.table(name).drop(column)
+    merge = max(_latest_merges(spark, name), default=0) + 1
+    merged = incoming
+    if merge > 1:
+        touched = [r[0] for r in incoming.select(bucket.alias("b")).distinct().collect()]
+        current = _in_force(spark, name, column).where(F.col(column).isin(touched)).drop(column, MERGE)
+        if version is None:
+            merged = current.join(incoming.select(*keys), keys, "left_anti").unionByName(incoming)
+        else:
+            merged = best_per_key(current.unionByName(incoming), keys, version)
+    placed = merged.withColumns({column: bucket, MERGE: F.lit(merge)}).repartition(column)
+    placed.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    return read_table(spark, name)

@@ -15,9 +15,8 @@ from pitwall.jobs import DEFAULT_ANCHOR_DATE, fresh_lake, table
 from pitwall.operators.numbering import sequential_id as number_rows
 from pitwall.plans.ingest import parquet_folder
 from pitwall.plans.lake import append_table as append_rows
-from pitwall.plans.lake import create_layers
+from pitwall.plans.lake import create_layers, read_table
 from pitwall.plans import ingest
-from pitwall.sources.readers import scan_table as read_table
 
 
 def scan_table(spark: SparkSession, folder: str) -> DataFrame:

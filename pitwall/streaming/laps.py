@@ -9,12 +9,14 @@ without losing or repeating rows.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.lake import create_empty_table
+from pitwall.plans.lake import append_table
 from pitwall.streaming.changelog import batch_writer, current
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -37,38 +39,17 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _take_files(spark: SparkSession, batch_folder: str, location: str, prefix: str) -> None:
-    """Move a finished batch's files into a table's folder, each under a name of its own."""
-    path = spark._jvm.org.apache.hadoop.fs.Path
-    target = path(location)
-    files = target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
-    for status in files.listStatus(path(batch_folder)):
-        name = status.getPath().getName()
-        if name.startswith("part-") and not files.rename(status.getPath(), path(target, f"{prefix}-{name}")):
-            raise OSError(f"could not move {status.getPath().toString()} to {location}")
-
-
 def append_to_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
     """Append every arriving row to a table exactly once, beside whatever batch loads append to it.
 
-    A micro-batch is first written as a whole to a folder beside the stream's checkpoint and its
-    files are then moved into the table. If the job stops in between, the replayed batch finds its
-    finished folder and moves only the files still there. The table is created if absent; it must
-    be a file table without partitions.
+    Each micro-batch is a load of its own, named after the stream's checkpoint and the batch's
+    number. A batch that is replayed after a stop therefore replaces its own earlier attempt. The
+    table is created if absent.
     """
-    spark = stream.sparkSession
-    create_empty_table(spark, table, stream.schema, fmt)
-    location = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
-    batches = f"{checkpoint.rstrip('/')}_batches"
-    path = spark._jvm.org.apache.hadoop.fs.Path
+    stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        folder = f"{batches}/batch={batch_id}"
-        done = path(folder, "_SUCCESS")
-        if not done.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(done):
-            batch.write.format(fmt).mode("overwrite").save(folder)
-        _take_files(spark, folder, location, f"stream-{batch_id}")
-        spark.catalog.refreshTable(table)
+        append_table(batch, table, fmt, load=f"{stream_name}-{batch_id}")
 
     return _run(
         stream.writeStream.option("checkpointLocation", checkpoint)

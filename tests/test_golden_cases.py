@@ -81,7 +81,10 @@ def test_cleaning_is_idempotent(spark):
         ("2021-02-30", "13:05:09", None),
         ("2020-02-29", "25:00:00", None),
         ("2020-02-29", "13:60:00", None),
-        ("2020-02-29", "13:05:60", None),
+        ("2020-02-29", "13:05:60", datetime.datetime(2020, 2, 29, 13, 6, 0)),
+        ("2020-12-31", "23:59:60", datetime.datetime(2021, 1, 1, 0, 0, 0)),
+        ("2020-02-29", "13:05:60.5", None),
+        ("2020-02-29", "13:05:61", None),
         ("2020-02-29", "13:05", None),
         ("2020-02-29", "x:00:00", None),
         ("2020-02-29", " 13:05:09", datetime.datetime(2020, 2, 29, 13, 5, 9)),

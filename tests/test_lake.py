@@ -14,6 +14,7 @@ from pitwall.plans.lake import (
     create_layers,
     materialize_query,
     promote_table,
+    read_table,
     upsert_table,
 )
 
@@ -97,19 +98,30 @@ def test_upsert_keeps_every_row_when_the_shuffle_setting_changes(spark, tmp_path
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
-def test_a_merge_stopped_during_the_swap_is_finished(spark, tmp_path):
-    lake = _lake(tmp_path, "t_swap")
+def test_a_merge_that_stopped_halfway_is_run_again(spark, tmp_path):
+    lake = _lake(tmp_path, "t_stop")
     create_layers(spark, lake, ["gold"])
     target = lake.table("gold", "points")
     upsert_table(spark, spark.range(100).selectExpr("id", "0 AS points"), target, ["id"], buckets=4)
+    delivery = spark.range(50).selectExpr("id", "5 AS points")
+    upsert_table(spark, delivery, target, ["id"])
     column = next(c for c in spark.table(target).columns if c.startswith("key_bucket"))
-    # What such a stop leaves: a complete staged bucket, and the table without that bucket.
-    spark.table(target).where(f"{column} = 1").write.saveAsTable(f"{target}__staging_0123456789ab")
-    spark.sql(f"ALTER TABLE {target} DROP PARTITION ({column} = 1)")
-    assert spark.table(target).count() < 100
+    # What such a stop leaves: only some of the touched buckets in their new version.
+    spark.sql(f"ALTER TABLE {target} DROP PARTITION ({column} = 1, merge_number = 2)")
+    assert read_table(spark, target).count() == 100
+    assert 0 < read_table(spark, target).where("points = 5").count() < 50
     for _ in range(2):
-        assert upsert_table(spark, spark.range(1).selectExpr("id", "5 AS points"), target, ["id"]).count() == 100
-    assert spark.table(target).where("points = 5").count() == 1
+        assert upsert_table(spark, delivery, target, ["id"]).count() == 100
+    assert read_table(spark, target).where("points = 5").count() == 50
+
+
+def test_a_named_load_replaces_itself_and_no_other(spark, tmp_path):
+    lake = _lake(tmp_path, "t_load")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "points")
+    for name, rows in (("a", 5), ("b", 3), ("a", 4)):
+        out = append_table(spark.range(rows), target, load=name)
+    assert out.columns == ["id"] and out.count() == 7
 
 
 def test_layers_carry_comments_and_the_ledger_its_columns(spark, tmp_path):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 
 
-from pitwall.plans.lake import Lake, append_table, create_layers
+from pitwall.plans.lake import Lake, append_table, create_layers, read_table
 from pitwall.sources import schemas
 from pitwall.streaming import laps, pits
 
@@ -37,7 +37,20 @@ def test_append_survives_restart_exactly_once(spark, tmp_path):
     laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, checkpoint)
     _deliver(spark, WAVE2, source, "b")
     laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, checkpoint)
-    assert sorted(tuple(r) for r in spark.table(target).collect()) == sorted(WAVE1 + WAVE2)
+    assert sorted(tuple(r) for r in read_table(spark, target).collect()) == sorted(WAVE1 + WAVE2)
+
+
+def test_a_replayed_batch_replaces_its_first_attempt(spark, tmp_path):
+    lake = Lake(root=str(tmp_path / "lake"), prefix="stream_r")
+    create_layers(spark, lake, ["gold"])
+    target, source, checkpoint = lake.table("gold", "lap_times"), str(tmp_path / "src"), tmp_path / "ckpt"
+    _deliver(spark, WAVE1, source, "a")
+    laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, str(checkpoint))
+    # What a stop after the write but before the batch was marked as done leaves behind.
+    for name in os.listdir(checkpoint / "commits"):
+        os.remove(checkpoint / "commits" / name)
+    laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, str(checkpoint))
+    assert sorted(tuple(r) for r in read_table(spark, target).collect()) == sorted(WAVE1)
 
 
 def test_dedup_and_latest_positions_ignore_arrival_order(spark, tmp_path):
@@ -51,7 +64,7 @@ def test_dedup_and_latest_positions_ignore_arrival_order(spark, tmp_path):
         stream = laps.read_files(spark, source, schemas.LAP_TIMES)
         laps.append_to_table(laps.dedup_laps(stream), target, str(tmp_path / "ckpt_dedup"))
         laps.run_changelog(laps.latest_positions(stream), changelog, str(tmp_path / "ckpt_latest"), laps.CAR, 1)
-    assert spark.table(target).count() == 4
+    assert read_table(spark, target).count() == 4
     latest = {(r.raceId, r.driverId): (r.last_lap, r.position) for r in laps.latest_positions_table(spark, changelog).collect()}
     assert latest == {(1, 1): (2, 1), (1, 2): (2, None)}
 
@@ -108,7 +121,7 @@ def test_feed_stream_upsert_ignores_file_order(spark, tmp_path):
             laps.read_files(spark, source, schemas.RESULT_FEED), spark, target, str(tmp_path / "quarantine"),
             str(tmp_path / "ckpt"),
         )
-    got = sorted((r.resultId, r.points) for r in spark.table(target).select(*FIELDS).collect())
+    got = sorted((r.resultId, r.points) for r in read_table(spark, target).select(*FIELDS).collect())
     all_lines = spark.createDataFrame(files["late"] + files["early"], schemas.nullable(schemas.RESULT_FEED))
     want = sorted((r.resultId, r.points) for r in merge_result_corrections(results, parse_feed(all_lines)).collect())
     assert got == want == [(1, 9.0), (2, 2.0), (3, 1.0)]
@@ -124,6 +137,6 @@ def test_batch_and_streamed_appends_share_a_table(spark, tmp_path):
     five.write.parquet(source)
     for _ in range(2):  # the second run starts from the checkpoint and finds nothing new
         laps.append_to_table(laps.read_files(spark, source, schemas.LAP_TIMES), target, str(tmp_path / "progress"))
-        assert spark.table(target).count() == 10
+        assert read_table(spark, target).count() == 10
     append_table(five, target)
-    assert spark.table(target).count() == 15
+    assert read_table(spark, target).count() == 15
