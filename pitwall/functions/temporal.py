@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.missing import NULL_TOKEN, default_clock
 
+NOT_READABLE = "not a valid date or clock"  # begins the message of a failed strict load
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _STRICT_CLOCK = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 _LAP_TIME = r"^([0-9]{1,2}):([0-5][0-9])\.([0-9]{3})\z"
@@ -92,7 +93,7 @@ def or_raise(parsed: Column, text: Column | str, readable: Column | None = None)
     """
     c = _col(text)
     fine = (parsed if readable is None else readable).isNotNull() | c.isNull() | (c == NULL_TOKEN)
-    return F.when(fine, parsed).otherwise(F.raise_error(F.concat(F.lit("not a valid date or clock: "), c)))
+    return F.when(fine, parsed).otherwise(F.raise_error(F.concat(F.lit(f"{NOT_READABLE}: "), c)))
 
 
 def is_strict_clock(clock: Column | str) -> Column:

@@ -12,7 +12,9 @@ from __future__ import annotations
 import uuid
 from datetime import date
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitwall.functions.columns import preview_rows
 from pitwall.operators.numbering import sequential_id
@@ -399,6 +401,70 @@ def export_results_by_season(spark: SparkSession, folder: str) -> DataFrame:
     return read_export(spark, target, enriched.columns)
 
 
+def result_version_history(spark: SparkSession, folder: str) -> DataFrame:
+    results, feed = _t(spark, folder, "results", "result_feed")
+    return corrections.result_version_history(results, corrections.parse_feed(feed))
+
+
+def correction_impact_on_standings(spark: SparkSession, folder: str) -> DataFrame:
+    results, feed, races = _t(spark, folder, "results", "result_feed", "races")
+    return corrections.correction_impact_on_standings(results, corrections.parse_feed(feed), races)
+
+
+def refresh_gold_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the delivered results, then replace the gold tables by the corrected ones; gives driverStandings."""
+    lake = fresh_lake(spark)
+    ingest.load(spark, lake, "results", parquet_folder(folder)["results"], _options(None))
+    publish.gold_results(spark, lake)
+    for step in (publish.gold_driver_standings, publish.gold_constructor_standings, publish.gold_constructor_results):
+        step(spark, lake)
+    results, feed = _t(spark, folder, "results", "result_feed")
+    merged = corrections.merge_result_corrections(results, corrections.parse_feed(feed))
+    return publish.refresh_gold_results(spark, lake, merged)
+
+
+def publish_trusted_results(spark: SparkSession, folder: str) -> DataFrame:
+    referenced = {name: table(spark, folder, name) for name in publish.REFERENCES.values()}
+    return publish.publish_trusted_results(spark, fresh_lake(spark), *_t(spark, folder, "results"), referenced)
+
+
+def longest_winning_streaks(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.longest_winning_streaks(*_t(spark, folder, "results", "races"))
+
+
+def championship_margin_by_round(spark: SparkSession, folder: str) -> DataFrame:
+    return championship.championship_margin_by_round(*_t(spark, folder, "results", "races"))
+
+
+def reconcile_results_with_laps(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.reconcile_results_with_laps(*_t(spark, folder, "results", "lap_times"))
+
+
+def pace_loss_by_circuit(spark: SparkSession, folder: str) -> DataFrame:
+    return laps.pace_loss_by_circuit(*_t(spark, folder, "lap_times", "pit_stops", "races"))
+
+
+def contradictory_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.contradictory_race_results(*_t(spark, folder, "results"))
+
+
+def ingest_strict_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Load drivers and races once as usual and once in strict mode, which fails on an unreadable date or clock."""
+    lake, deliveries, rows = fresh_lake(spark), parquet_folder(folder), []
+    for name in ("drivers", "races"):
+        ingest.load(spark, lake, name, deliveries[name])
+        try:
+            ingest.load(spark, lake, name, deliveries[name], LoadOptions(strict=True))
+            failed = False
+        except PySparkException as error:
+            if ingest.NOT_READABLE not in str(error):
+                raise
+            failed = True
+        counted = row_counts(spark, lake, [(ingest.DATASETS[name].layer, name)])
+        rows.append(counted.select("table_name", F.lit(failed).alias("failed"), "row_count"))
+    return rows[0].unionAll(rows[1])
+
+
 def driver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.driver_pagerank(*_t(spark, folder, "results"))
 
@@ -451,3 +517,21 @@ SELECT row_number() OVER (ORDER BY raceId NULLS FIRST, driverId NULLS FIRST, lap
                                    time NULLS FIRST, milliseconds NULLS FIRST)::BIGINT AS lap_row_id, *
 FROM lap_times
 """
+
+REFRESH_GOLD_RESULTS_SQL = f"""
+WITH results AS ({corrections.MERGE_RESULT_CORRECTIONS_SQL}),
+cleaned AS ({ingest.INGEST_RESULTS_SQL})
+{publish.DRIVER_STANDINGS_SQL.replace("FROM results", "FROM cleaned")}
+"""
+
+_ISO_DOB, _ISO_DAY = ingest.ISO_DATE_SQL.format("dob"), ingest.ISO_DATE_SQL.format("date")
+_CLOCK = ingest.clock_on_day_sql("DATE '2000-01-01'", "time")
+
+INGEST_STRICT_DATES_SQL = f"""
+WITH b AS (SELECT 'drivers' AS table_name, dob <> '\\N' AND ({_ISO_DOB}) IS NULL AS bad FROM drivers
+           UNION ALL SELECT 'races', (date <> '\\N' AND ({_ISO_DAY}) IS NULL) OR (time <> '\\N' AND ({_CLOCK}) IS NULL)
+           FROM races)
+SELECT table_name, coalesce(bool_or(bad), false) AS failed,
+       (CASE WHEN coalesce(bool_or(bad), false) THEN 1 ELSE 2 END * count(*))::BIGINT AS row_count
+FROM b GROUP BY table_name
+"""

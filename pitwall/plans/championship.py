@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitwall.functions.temporal import completed_years, lap_time_ms, parse_date
+from pitwall.operators.neighbours import with_neighbours
 from pitwall.operators.ranking import competition_rank
 from pitwall.operators.running import running_aggregates
 
@@ -372,6 +373,80 @@ def championship_leader_by_round(results: DataFrame, races: DataFrame) -> DataFr
     )
 
 
+def _dated_races(races: DataFrame) -> DataFrame:
+    """Races with a valid date: raceId, year and race_date."""
+    dated = unique_races(races).select("raceId", "year", parse_date("date").alias("race_date"))
+    return dated.where(F.col("race_date").isNotNull())
+
+
+def longest_winning_streaks(results: DataFrame, races: DataFrame) -> DataFrame:
+    """Every winning driver's longest run of won races among the races the driver entered.
+
+    Wins with the same number of lost races before them follow each other. That number is a running
+    total, and a streak is a count with its ends, which tasks combine, so no career is in one task.
+    """
+    won = F.max(F.when(F.col("position") == 1, 1).otherwise(0))
+    entered = unique_results(results).join(_dated_races(races), "raceId").groupBy("driverId", "race_date", "raceId").agg(
+        won.alias("won")
+    )
+    lost = running_aggregates(entered, ["driverId"], ["race_date", "raceId"], {"lost": (1 - F.col("won"), "sum")})
+    race = F.struct("race_date", "raceId")
+    streaks = entered.where("won = 1").join(lost, ["driverId", "race_date", "raceId"]).groupBy("driverId", "lost").agg(
+        F.count(F.lit(1)).alias("wins"), F.min(race).alias("first"), F.max(race).alias("last")
+    )
+    best = F.min(F.struct((-F.col("wins")).alias("less"), "first", "last")).alias("best")
+    return streaks.groupBy("driverId").agg(best).select(
+        "driverId", (-F.col("best.less")).alias("wins"), F.col("best.first.raceId").alias("first_raceId"),
+        F.col("best.last.raceId").alias("last_raceId"),
+    )
+
+
+def championship_margin_by_round(results: DataFrame, races: DataFrame) -> DataFrame:
+    """After every dated race of a season, by how much the leader of the drivers' championship is ahead.
+
+    Totals can fall, so any driver may lead again later. A driver's total holds from one of their
+    races to the next. These stretches of a season are cut into blocks whose lengths are powers of two,
+    each block keeps its two best drivers, and a race looks only at the few blocks it lies in.
+    Ties go to more wins, then the lower driverId.
+    """
+    dated = _dated_races(races)
+    nth = running_aggregates(dated, ["year"], ["race_date", "raceId"], {"nth": (F.lit(1), "sum")})
+    seasons = dated.groupBy("year").agg(F.count(F.lit(1)).alias("races"))
+    calendar = nth.join(seasons, "year")
+    entries = unique_results(results).where(F.col("driverId").isNotNull()).join(dated, "raceId")
+    totals = running_aggregates(
+        entries, ["year", "driverId"], ["race_date", "raceId"],
+        {"points": (_points(), "sum"), "wins": (F.when(F.col("position") == 1, 1).otherwise(0), "sum")},
+    )
+    held = with_neighbours(totals.join(calendar, ["year", "race_date", "raceId"]), ["year", "driverId"], ["nth"], ["nth"])
+
+    size = F.expr("shiftleft(1L, level)")
+    levels = F.explode(F.sequence(F.lit(0), F.ceil(F.log2("races")).cast("int"))).alias("level")
+    stretch = held.select(
+        "year", "driverId", "points", "wins", (F.col("nth") - 1).alias("begin"),
+        F.coalesce(F.col("following.nth") - 1, "races").alias("end"), levels,
+    )
+    begin, end = F.ceil(F.col("begin") / size), F.floor(F.col("end") / size)
+    blocks = stretch.where(begin < end).select(
+        "year", "level", "driverId", "points", "wins",
+        F.explode(F.array(F.when(begin % 2 == 1, begin), F.when(end % 2 == 1, end - 1))).alias("block"),
+    ).where("block is not null")
+    two_best = Window.partitionBy("year", "level", "block").orderBy(F.desc("points"), F.desc("wins"), "driverId")
+    kept = blocks.withColumn("place", F.row_number().over(two_best)).where("place <= 2")
+
+    record = F.struct("points", "wins", (-F.col("driverId")).alias("less"))
+    candidates = calendar.select("year", "raceId", "nth", levels).withColumn(
+        "block", F.floor((F.col("nth") - 1) / size)
+    ).join(kept, ["year", "level", "block"])
+    ranked = candidates.groupBy("year", "raceId").agg(F.sort_array(F.collect_list(record), False).alias("best"))
+    first, second = F.get("best", F.lit(0)), F.get("best", F.lit(1))
+    return ranked.select(
+        "year", "raceId", (-first["less"]).alias("leaderId"), first["points"].alias("leader_points"),
+        (-second["less"]).alias("secondId"), second["points"].alias("second_points"),
+        (first["points"] - second["points"]).alias("margin"),
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # query returns; the test suite compares the DataFrame jobs with it.
 
@@ -384,8 +459,12 @@ r AS (SELECT DISTINCT * FROM results),
 y AS (SELECT DISTINCT raceId, year FROM races),
 ry AS (SELECT r.*, y.year FROM r JOIN y ON y.raceId = r.raceId)"""
 
-DRIVER_SEASON_STANDINGS_SQL = f"""
-WITH {_RESULTS_YEAR_SQL},
+def driver_season_standings_sql(results: str) -> str:
+    """The final drivers' tables made from the given results."""
+    return f"""
+WITH r AS (SELECT DISTINCT * FROM {results}),
+y AS (SELECT DISTINCT raceId, year FROM races),
+ry AS (SELECT r.*, y.year FROM r JOIN y ON y.raceId = r.raceId),
 s AS (SELECT year, driverId, sum(coalesce(points::DOUBLE, 0)) AS points,
              count(*) FILTER (WHERE position = 1) AS wins, count(DISTINCT raceId) AS races
       FROM ry GROUP BY year, driverId)
@@ -394,6 +473,9 @@ SELECT year, driverId, points, wins::BIGINT AS wins, races::BIGINT AS races,
 FROM s
 """
 
+
+DRIVER_SEASON_STANDINGS_SQL = driver_season_standings_sql("results")
+
 CONSTRUCTOR_SEASON_STANDINGS_SQL = f"""
 WITH {_RESULTS_YEAR_SQL},
 s AS (SELECT year, constructorId, sum(coalesce(points::DOUBLE, 0)) AS points,
@@ -592,3 +674,33 @@ lead AS (SELECT year, raceId, race_date,
 SELECT year, raceId, race_date, (-l.neg_driver)::BIGINT AS driverId, l.points AS points, l.wins::BIGINT AS wins
 FROM lead
 """
+
+_DATED_SQL = f"""
+r AS (SELECT DISTINCT * FROM results),
+d AS (SELECT DISTINCT raceId, year, {_ISO_DATE_SQL.format('date')} AS day FROM races),
+y AS (SELECT * FROM d WHERE day IS NOT NULL)"""
+
+LONGEST_WINNING_STREAKS_SQL = f"""
+WITH {_DATED_SQL},
+e AS (SELECT driverId, day, y.raceId, max(coalesce((position = 1)::INT, 0)) AS won
+      FROM r JOIN y ON y.raceId = r.raceId GROUP BY driverId, day, y.raceId),
+n AS (SELECT *, row_number() OVER (PARTITION BY driverId ORDER BY day, raceId)
+               - row_number() OVER (PARTITION BY driverId, won ORDER BY day, raceId) AS streak FROM e),
+s AS (SELECT driverId, count(*) AS wins, min((day, raceId)) AS first, max((day, raceId)) AS last
+      FROM n WHERE won = 1 GROUP BY driverId, streak)
+SELECT driverId, wins::BIGINT AS wins, first[2] AS first_raceId, last[2] AS last_raceId FROM s
+QUALIFY row_number() OVER (PARTITION BY driverId ORDER BY wins DESC, first) = 1
+"""
+
+CHAMPIONSHIP_MARGIN_BY_ROUND_SQL = f"""
+WITH {_DATED_SQL},
+t AS (SELECT y.year, y.raceId, r.driverId, sum(coalesce(r.points::DOUBLE, 0)) AS points,
+             count(*) FILTER (WHERE r.position = 1) AS wins
+      FROM y JOIN y AS e ON e.year = y.year AND (e.day, e.raceId) <= (y.day, y.raceId)
+             JOIN r ON r.raceId = e.raceId
+      WHERE r.driverId IS NOT NULL GROUP BY y.year, y.raceId, r.driverId),
+n AS (SELECT *, row_number() OVER (PARTITION BY raceId ORDER BY points DESC, wins DESC, driverId) AS place FROM t)
+SELECT a.year, a.raceId, a.driverId AS leaderId, a.points AS leader_points, b.driverId AS secondId,
+       b.points AS second_points, a.points - b.points AS margin
+FROM n AS a LEFT JOIN n AS b ON b.raceId = a.raceId AND b.place = 2 WHERE a.place = 1
+"""

@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitwall.functions.missing import NULL_TOKEN
+from pitwall.operators.neighbours import with_neighbours
+from pitwall.operators.running import running_aggregates
+from pitwall.plans.championship import driver_season_standings, driver_season_standings_sql
 from pitwall.sources import schemas
 
 FIELDS = [f.name for f in schemas.RESULTS.fields]
@@ -179,6 +182,49 @@ def merge_result_corrections(results: DataFrame, parsed_feed: DataFrame) -> Data
     return kept.unionByName(winners)
 
 
+def result_version_history(results: DataFrame, parsed_feed: DataFrame) -> DataFrame:
+    """Every version a result has had, numbered, with the time from which and until which it held.
+
+    A result's first version is its row in ``results``; the feed's follow in the order of their
+    delivery. A version equal to the one before it in all fields gives no row.
+    """
+    first = results.dropDuplicates(["resultId"]).select(
+        *FIELDS, F.lit(0).alias("delivered"), F.lit(None).cast("timestamp").alias("received_at"),
+        F.lit("").alias("path"), F.lit(0).alias("line_no"),
+    )
+    later = parsed_feed.where(F.col("resultId").isNotNull()).select(
+        *FIELDS, F.lit(1).alias("delivered"), "received_at", "path", "line_no"
+    )
+    order = ["delivered", "received_at", "path", "line_no"]
+    versions = with_neighbours(first.unionByName(later), ["resultId"], order, FIELDS)
+    same = F.col("previous").isNotNull() & F.col("previous").eqNullSafe(F.struct(*FIELDS))
+    held = with_neighbours(
+        versions.where(~same).select(*FIELDS, *order), ["resultId"], order, ["received_at"]
+    ).withColumn("_order", F.struct("delivered", F.coalesce("received_at", F.timestamp_seconds(F.lit(0))), "path", "line_no"))
+    numbers = running_aggregates(held, ["resultId"], ["_order"], {"version": (F.lit(1), "sum")})
+    return held.join(numbers, ["resultId", "_order"]).select(
+        "resultId", F.col("version").cast("int").alias("version"), F.col("received_at").alias("valid_from"),
+        F.col("following.received_at").alias("valid_to"), *FIELDS[1:],
+    )
+
+
+def correction_impact_on_standings(results: DataFrame, parsed_feed: DataFrame, races: DataFrame) -> DataFrame:
+    """Drivers whose points, wins or place in a season's championship the corrections change.
+
+    Each figure is given before and after; a side that lacks the driver has NULLs.
+    """
+    merged = merge_result_corrections(results, parsed_feed).where(F.col("driverId").isNotNull())
+    figures = ["points", "wins", "position"]
+    before, after = (
+        driver_season_standings(rows, races).select("year", "driverId", *[F.col(c).alias(f"{c}_{side}") for c in figures])
+        for rows, side in ((results, "before"), (merged, "after"))
+    )
+    same = [F.col(f"{c}_before").eqNullSafe(F.col(f"{c}_after")) for c in figures]
+    return before.join(after, ["year", "driverId"], "full").where(~(same[0] & same[1] & same[2])).select(
+        "year", "driverId", *[f"{c}_{side}" for c in figures for side in ("before", "after")]
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # query returns; the test suite compares the DataFrame jobs with it.
 
@@ -243,3 +289,32 @@ c AS (
   FROM g)
 SELECT path, line_no, line, reason FROM c WHERE reason IS NOT NULL
 """
+
+
+RESULT_VERSION_HISTORY_SQL = f"""
+WITH f AS ({PARSE_FEED_SQL}),
+v AS (SELECT {_COLUMNS_SQL}, 0 AS delivered, NULL::TIMESTAMP AS received_at, '' AS path, 0 AS line_no
+      FROM (SELECT DISTINCT * FROM results)
+      UNION ALL SELECT {_COLUMNS_SQL}, 1, received_at, path, line_no FROM f WHERE resultId IS NOT NULL),
+c AS (SELECT *, ROW({_COLUMNS_SQL})::VARCHAR AS own,
+             lag(ROW({_COLUMNS_SQL})::VARCHAR) OVER (PARTITION BY resultId ORDER BY delivered, received_at, path, line_no) AS before
+      FROM v),
+k AS (SELECT * FROM c WHERE before IS NULL OR own <> before)
+SELECT resultId,
+       (row_number() OVER (PARTITION BY resultId ORDER BY delivered, received_at, path, line_no))::INT AS version,
+       received_at AS valid_from,
+       lead(received_at) OVER (PARTITION BY resultId ORDER BY delivered, received_at, path, line_no) AS valid_to,
+       {', '.join(FIELDS[1:])}
+FROM k
+"""
+
+CORRECTION_IMPACT_ON_STANDINGS_SQL = f"""
+WITH merged AS ({MERGE_RESULT_CORRECTIONS_SQL}),
+b AS ({driver_season_standings_sql("results")}),
+a AS ({driver_season_standings_sql("(SELECT * FROM merged WHERE driverId IS NOT NULL)")})
+SELECT coalesce(b.year, a.year) AS year, coalesce(b.driverId, a.driverId) AS driverId,
+       b.points AS points_before, a.points AS points_after, b.wins AS wins_before, a.wins AS wins_after,
+       b.position AS position_before, a.position AS position_after
+FROM b FULL JOIN a ON a.year = b.year AND a.driverId = b.driverId
+WHERE b.points IS DISTINCT FROM a.points OR b.wins IS DISTINCT FROM a.wins OR b.position IS DISTINCT FROM a.position
+"""

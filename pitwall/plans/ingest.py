@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from pitwall.functions.columns import flatten_struct
 from pitwall.functions.missing import default_null, fill_numeric, label_sentinel
-from pitwall.functions.temporal import clock_on_date, or_raise, parse_date, race_start
+from pitwall.functions.temporal import NOT_READABLE, clock_on_date, or_raise, parse_date, race_start
 from pitwall.plans.lake import Lake, append_table, create_empty_table, create_layers, row_counts
 from pitwall.sources import schemas
 from pitwall.sources.readers import scan

@@ -258,6 +258,57 @@ def lap_consistency_by_season(lap_times: DataFrame, races: DataFrame, slow_facto
     )
 
 
+def reconcile_results_with_laps(results: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Every car's reported laps and race time beside what was recorded lap by lap.
+
+    Cars of races with recorded laps, found in either table; one that is only in the other has NULL
+    or no laps there and does not agree.
+    """
+    recorded = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).groupBy(*CAR).agg(
+        F.count(F.lit(1)).alias("recorded_laps"), F.sum("milliseconds").cast("bigint").alias("recorded_ms")
+    )
+    reported = results.dropDuplicates(["resultId"]).groupBy(*CAR).agg(
+        F.sum("laps").cast("bigint").alias("reported_laps"), F.sum("milliseconds").cast("bigint").alias("reported_ms")
+    ).join(lap_times.select("raceId").distinct(), "raceId", "left_semi")
+    recorded_laps = F.coalesce("recorded_laps", F.lit(0)).cast("bigint")
+    return reported.join(recorded, CAR, "full").select(
+        *CAR, "reported_laps", recorded_laps.alias("recorded_laps"), "reported_ms", "recorded_ms",
+        F.coalesce(F.col("reported_laps") == recorded_laps, F.lit(False)).alias("laps_agree"),
+    )
+
+
+def pace_loss_by_circuit(lap_times: DataFrame, pit_stops: DataFrame, races: DataFrame) -> DataFrame:
+    """Milliseconds that cars lose per lap between pit stops, at each circuit.
+
+    The slope of lap time over lap number, with a level of its own for every stint, fitted by least
+    squares over all laps that are neither the first, nor beside a stop, nor over 7 % slower than the
+    car's best of these. Sums per stint are all that leaves a car's rows.
+    """
+    stopped = distinct_stops(pit_stops).select(*CAR, "lap").distinct().withColumn("stopped", F.lit(True))
+    by_lap = Window.partitionBy(*CAR).orderBy("lap")
+    until = by_lap.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    marked = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).join(stopped, LAP_KEY, "full")
+    stints = marked.withColumns({
+        "stint": F.count("stopped").over(until),
+        "last_stop": F.max(F.when(F.col("stopped"), F.col("lap"))).over(until),
+    }).where(
+        (F.col("lap") != 1) & F.col("milliseconds").isNotNull() & F.col("stopped").isNull()
+        & (F.col("last_stop").isNull() | (F.col("lap") > F.col("last_stop") + 1))
+    )
+    clean = stints.withColumn("best", F.min("milliseconds").over(Window.partitionBy(*CAR))).where(
+        100 * F.col("milliseconds").cast("bigint") <= 107 * F.col("best").cast("bigint")
+    )
+    lap, ms = F.col("lap").cast("double"), F.col("milliseconds").cast("double")
+    sums = clean.groupBy(*CAR, "stint").agg(
+        F.count(F.lit(1)).alias("laps"), F.covar_pop(lap, ms).alias("together"), F.var_pop(lap).alias("spread")
+    )
+    places = races.dropDuplicates(["raceId"]).select("raceId", "circuitId")
+    slope = F.sum(F.col("laps") * F.col("together")) / F.nullif(F.sum(F.col("laps") * F.col("spread")), F.lit(0.0))
+    return sums.join(places, "raceId").groupBy("circuitId").agg(
+        F.sum("laps").cast("bigint").alias("laps"), slope.alias("ms_per_lap")
+    )
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # query returns; the test suite compares the DataFrame jobs with it.
 
@@ -357,3 +408,27 @@ SELECT y.year, c.driverId, count(DISTINCT c.raceId)::BIGINT AS races, count(*)::
        (stddev_samp(c.ratio) * 100.0)::DOUBLE AS spread_pct
 FROM c JOIN y ON y.raceId = c.raceId GROUP BY y.year, c.driverId
 """
+
+RECONCILE_RESULTS_WITH_LAPS_SQL = """
+WITH l AS (SELECT DISTINCT raceId, driverId, lap, milliseconds FROM lap_times),
+c AS (SELECT raceId, driverId, count(DISTINCT lap) AS laps, sum(milliseconds)::BIGINT AS ms FROM l GROUP BY ALL),
+r AS (SELECT raceId, driverId, sum(laps)::BIGINT AS laps, sum(milliseconds)::BIGINT AS ms
+      FROM (SELECT DISTINCT * FROM results) WHERE raceId IN (SELECT raceId FROM l) GROUP BY ALL)
+SELECT coalesce(r.raceId, c.raceId) AS raceId, coalesce(r.driverId, c.driverId) AS driverId, r.laps AS reported_laps,
+       coalesce(c.laps, 0)::BIGINT AS recorded_laps, r.ms AS reported_ms, c.ms AS recorded_ms,
+       coalesce(r.laps = coalesce(c.laps, 0), false) AS laps_agree
+FROM r FULL JOIN c ON c.raceId = r.raceId AND c.driverId = r.driverId
+"""
+
+PACE_LOSS_BY_CIRCUIT_SQL = """
+WITH l AS (SELECT DISTINCT t.raceId, driverId, lap, milliseconds, circuitId
+           FROM lap_times AS t JOIN (SELECT DISTINCT raceId, circuitId FROM races) AS r ON r.raceId = t.raceId),
+p AS (SELECT DISTINCT raceId, driverId, lap FROM pit_stops),
+k AS (SELECT l.*, (SELECT count(*) FROM p WHERE p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap < l.lap) AS stint
+      FROM l WHERE lap <> 1 AND milliseconds IS NOT NULL
+        AND NOT EXISTS (SELECT 1 FROM p WHERE p.raceId = l.raceId AND p.driverId = l.driverId AND p.lap IN (l.lap, l.lap - 1))),
+q AS (SELECT * FROM k QUALIFY 100 * milliseconds::BIGINT <= 107 * min(milliseconds) OVER (PARTITION BY raceId, driverId)),
+d AS (SELECT circuitId, lap - avg(lap) OVER w AS x, milliseconds - avg(milliseconds) OVER w AS y FROM q
+      WINDOW w AS (PARTITION BY raceId, driverId, stint))
+SELECT circuitId, count(*)::BIGINT AS laps, sum(x * y) / nullif(sum(x * x), 0) AS ms_per_lap FROM d GROUP BY circuitId
+"""

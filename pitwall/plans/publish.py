@@ -10,14 +10,15 @@ single-task window.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.operators.numbering import sequential_id
 from pitwall.plans import ingest
-from pitwall.plans.lake import Lake, create_layers, materialize_query, promote_table, row_counts
+from pitwall.plans.lake import Lake, append_table, create_layers, materialize_query, promote_table, row_counts
+from pitwall.workspace import new_folder
 
 PROMOTED = ("drivers", "qualifying", "races", "results")
 
@@ -71,6 +72,13 @@ def constructor_results_of(results: DataFrame) -> DataFrame:
     return sequential_id(results.select(*cols), cols, "constructorResultsId")
 
 
+def constructor_results_from(standings: DataFrame) -> DataFrame:
+    """constructorResults from constructorStandings, whose numbering is valid for it too."""
+    return standings.select(
+        F.col("constructorStandingsId").alias("constructorResultsId"), "raceId", "constructorId", "points"
+    )
+
+
 def gold_seasons(spark: SparkSession, lake: Lake) -> DataFrame:
     return _create_once(spark, lake, "seasons", lambda: seasons_of(spark.table(lake.table("gold", "races"))))
 
@@ -115,13 +123,7 @@ def _publish_constructor_tables(spark: SparkSession, lake: Lake) -> None:
         gold_constructor_results(spark, lake)
         return
     published = gold_constructor_standings(spark, lake)
-    materialize_query(
-        published.select(
-            F.col("constructorStandingsId").alias("constructorResultsId"), "raceId", "constructorId", "points"
-        ),
-        results,
-        lake.fmt,
-    )
+    materialize_query(constructor_results_from(published), results, lake.fmt)
 
 
 def publish_all(spark: SparkSession, lake: Lake) -> DataFrame:
@@ -134,6 +136,58 @@ def publish_all(spark: SparkSession, lake: Lake) -> DataFrame:
     return row_counts(spark, lake, [("gold", name) for name in PUBLISHED])
 
 
+def refresh_gold_results(spark: SparkSession, lake: Lake, results: DataFrame) -> DataFrame:
+    """Replace gold results, given as delivered and corrected, and the three tables numbered from them.
+
+    All four are computed to the end before the first is replaced. A run that stopped in between is
+    simply repeated; with the same results nothing changes. Returns gold driverStandings.
+    """
+    create_layers(spark, lake, ["gold"])
+    folder = new_folder(spark, "refresh")
+
+    def computed(name: str, df: DataFrame) -> DataFrame:
+        df.write.parquet(f"{folder}/{name}")
+        return spark.read.schema(df.schema).parquet(f"{folder}/{name}")
+
+    current = computed("results", ingest.clean_results(results, ingest.LoadOptions()))
+    standings = computed("constructorStandings", constructor_standings_of(current))
+    tables = {
+        "results": current,
+        "driverStandings": computed("driverStandings", driver_standings_of(current)),
+        "constructorStandings": standings,
+        "constructorResults": constructor_results_from(standings),
+    }
+    for name, df in tables.items():
+        df.write.format(lake.fmt).mode("overwrite").saveAsTable(lake.table("gold", name))
+    return spark.table(lake.table("gold", "driverStandings"))
+
+
+REFERENCES = {"raceId": "races", "driverId": "drivers", "constructorId": "constructors"}
+
+
+def publish_trusted_results(
+    spark: SparkSession, lake: Lake, results: DataFrame, referenced: Mapping[str, DataFrame]
+) -> DataFrame:
+    """Split results into the gold table ``trusted_results`` and the quarantine ``untrusted_results``.
+
+    A result is trusted if its race, driver and team are in ``referenced``, by table name. The
+    quarantine gives each other result once, with a reason naming every id that is not. Returns the
+    trusted ones.
+    """
+    create_layers(spark, lake, ["gold", "tracking"])
+    checked = results.dropDuplicates(["resultId"])
+    columns = checked.columns
+    for column, name in REFERENCES.items():
+        known = referenced[name].select(column).where(F.col(column).isNotNull()).distinct()
+        checked = checked.join(known.withColumn(f"known_{column}", F.lit(True)), column, "left")
+    unknown = [F.when(F.col(f"known_{c}").isNull(), F.lit(f"unknown {c}")) for c in REFERENCES]
+    path = new_folder(spark, "checked-results")
+    checked.select(*columns, F.concat_ws(", ", *unknown).alias("reason")).write.parquet(path)
+    split = spark.read.parquet(path)
+    append_table(split.where("reason <> ''"), lake.table("tracking", "untrusted_results"), lake.fmt)
+    return append_table(split.where("reason = ''").drop("reason"), lake.table("gold", "trusted_results"), lake.fmt)
+
+
 # Reference SQL (DuckDB, over silver tables registered under their names) stating
 # what each published table holds; the test suite compares publication with it.
 
@@ -176,3 +230,10 @@ SELECT 'gold' AS layer, t.table_name, t.row_count FROM (
   UNION ALL SELECT 'constructorStandings', (SELECT count(*) FROM results)::BIGINT
   UNION ALL SELECT 'constructorResults', (SELECT count(*) FROM results)::BIGINT) AS t
 """
+
+PUBLISH_TRUSTED_RESULTS_SQL = """
+SELECT DISTINCT * FROM results
+WHERE raceId IN (SELECT raceId FROM races WHERE raceId IS NOT NULL)
+  AND driverId IN (SELECT driverId FROM drivers WHERE driverId IS NOT NULL)
+  AND constructorId IN (SELECT constructorId FROM constructors WHERE constructorId IS NOT NULL)
+"""

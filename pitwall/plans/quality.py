@@ -151,6 +151,27 @@ def dedup_drivers(drivers: DataFrame) -> DataFrame:
     )
 
 
+def contradictory_race_results(results: DataFrame) -> DataFrame:
+    """Values that several results of one race hold, and places held though the one before is free.
+
+    One row per race, fault and value, with the number of the race's results that hold it.
+    """
+    named = {"place": "position", "grid": "grid", "number": "number", "driver": "driverId"}
+    held = results.dropDuplicates(["resultId"]).select(
+        "raceId", F.inline(F.array(*[
+            F.struct(F.lit(kind).alias("kind"), F.col(column).cast("bigint").alias("value"))
+            for kind, column in named.items()
+        ])),
+    ).where("value is not null").groupBy("raceId", "kind", "value").agg(F.count(F.lit(1)).alias("results"))
+    fault = F.when(F.col("kind") == "driver", "driver_repeated").otherwise(F.concat("kind", F.lit("_shared")))
+    shared = held.where("results > 1 and not (kind = 'grid' and value <= 0)").select("raceId", fault.alias("fault"), "value", "results")
+    places = held.where("kind = 'place'")
+    skipped = places.where("value > 1").join(
+        places.select("raceId", (F.col("value") + 1).alias("value")), ["raceId", "value"], "left_anti"
+    )
+    return shared.unionAll(skipped.select("raceId", F.lit("place_skipped").alias("fault"), "value", "results"))
+
+
 # Reference SQL (DuckDB, over the delivered tables as views) stating what each
 # report returns; the test suite compares the DataFrame jobs with it.
 
@@ -223,3 +244,16 @@ SELECT driverId, driverRef, number, code, struct_extract(name, 'forename') AS fo
        struct_extract(name, 'surname') AS surname, dob, nationality, url
 FROM (SELECT DISTINCT * FROM drivers)
 """
+
+CONTRADICTORY_RACE_RESULTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM results),
+h AS (SELECT raceId, 'place_shared' AS fault, position::BIGINT AS value FROM r
+      UNION ALL SELECT raceId, 'grid_shared', grid FROM r WHERE grid > 0
+      UNION ALL SELECT raceId, 'number_shared', number FROM r
+      UNION ALL SELECT raceId, 'driver_repeated', driverId FROM r)
+SELECT raceId, fault, value, count(*)::BIGINT AS results FROM h WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) > 1
+UNION ALL
+SELECT raceId, 'place_skipped', position, count(*)::BIGINT FROM r
+WHERE position > 1 AND NOT EXISTS (SELECT 1 FROM r AS o WHERE o.raceId = r.raceId AND o.position = r.position - 1)
+GROUP BY raceId, position
+"""

@@ -74,6 +74,16 @@ CASES = [
     (jobs.sequential_id_laps, jobs.SEQUENTIAL_ID_LAPS_SQL),
     (jobs.upsert_lap_times, laps.DEDUP_LAP_TIMES_SQL),
     (jobs.export_results_by_season, championship.RACE_RESULTS_ENRICHED_SQL),
+    (jobs.result_version_history, corrections.RESULT_VERSION_HISTORY_SQL),
+    (jobs.correction_impact_on_standings, corrections.CORRECTION_IMPACT_ON_STANDINGS_SQL),
+    (jobs.refresh_gold_results, jobs.REFRESH_GOLD_RESULTS_SQL),
+    (jobs.publish_trusted_results, publish.PUBLISH_TRUSTED_RESULTS_SQL),
+    (jobs.longest_winning_streaks, championship.LONGEST_WINNING_STREAKS_SQL),
+    (jobs.championship_margin_by_round, championship.CHAMPIONSHIP_MARGIN_BY_ROUND_SQL),
+    (jobs.reconcile_results_with_laps, laps.RECONCILE_RESULTS_WITH_LAPS_SQL),
+    (jobs.pace_loss_by_circuit, laps.PACE_LOSS_BY_CIRCUIT_SQL),
+    (jobs.contradictory_race_results, quality.CONTRADICTORY_RACE_RESULTS_SQL),
+    (jobs.ingest_strict_dates, jobs.INGEST_STRICT_DATES_SQL),
     (steps.scan_table, ingest.INGEST_CIRCUITS_SQL),
     (steps.append_table, "SELECT * FROM results"),
     (steps.project_columns, steps.PROJECT_COLUMNS_SQL),
