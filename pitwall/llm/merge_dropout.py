@@ -33,7 +33,7 @@ from pitwall.llm.words import mixed
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
 _WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-_REMEMBERED = 600_000  # segmentations a Python worker keeps, the first it makes
+_REMEMBERED = 250_000  # segmentations a Python worker keeps, the first it makes
 _NEVER = 1 << 40
 _LONG = 32  # characters from which a word is merged anew each time
 _DRAWS = 256  # drawn at a time
@@ -167,13 +167,17 @@ class Words(dict):
         self.made = 0
         self.met = bytearray(1 << 22)
 
+    def is_new(self, key: object) -> bool:
+        """Whether something is met for the first time. Most of it never comes again, so it is not remembered yet."""
+        place = hash(key) % len(self.met)
+        new, self.met[place] = not self.met[place], 1
+        return new
+
     def __missing__(self, word: str) -> Segmentation | None:
         """The segmentation without skips; none for long words, first occurrences, and when enough are remembered."""
         if len(word) >= _LONG or self.made >= _REMEMBERED:
             return None
-        place = hash(word) % len(self.met)
-        if not self.met[place]:  # most words that occur once never come again
-            self.met[place] = 1
+        if self.is_new(word):
             return None
         self.made += 1
         at = self[word] = Segmentation(self.model, word, ())
@@ -183,8 +187,9 @@ class Words(dict):
         """The segmentation of ``word`` that also skips a candidate, ``taken`` others after the last skip of ``at``."""
         following = at.longer.get(taken) if at.longer else None
         if following is None:
-            following = Segmentation(self.model, word, (*at.skips, (at.skips[-1] + 1 if at.skips else 0) + taken))
-            if self.made < _REMEMBERED:
+            skips = (*at.skips, (at.skips[-1] + 1 if at.skips else 0) + taken)
+            following = Segmentation(self.model, word, skips)
+            if self.made < _REMEMBERED and not self.is_new((word, skips)):
                 self.made += 1
                 at.longer = at.longer or {}
                 at.longer[taken] = following

@@ -2,8 +2,12 @@
 
 Only the number of items of each length matters for the plan, and there are at most
 ``capacity`` lengths, so the plan is made from that histogram whatever the number of items.
-It is bin completion: the largest length left is completed with the best undominated filling
-of the room beside it. A filling is then used for as many sequences as its lengths last. Spark numbers the items of each length in parallel and looks up their places in the plan.
+It is bin completion by branch and bound: best fit gives a first solution, then the largest length
+left is completed with the undominated fillings of the room beside it, the fullest first. A branch is
+left once it wastes more than a better solution may, and the search ends at the least number of
+sequences that could hold all lengths, or after ``SEARCH`` fillings beyond its first branch.
+A filling is used for as many sequences as its lengths last. Spark numbers the items of each length
+in parallel and looks up their places in the plan.
 """
 
 from __future__ import annotations
@@ -12,6 +16,7 @@ import base64
 import os
 import re
 import zlib
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,6 +29,8 @@ from pitwall.llm.common import map_texts, staged
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_TEXT = "<|endoftext|>"
+ALTERNATIVES = 3  # fillings tried for one largest length
+SEARCH = 2000  # fillings looked into after the first branch
 _SPACES = re.compile(r"\s ")
 _BEFORE_SPACE = re.compile(r"(?<=\S)(?= )")
 _REMEMBERED = 150_000  # words a worker keeps the tokens of, the first it meets
@@ -128,6 +135,77 @@ def best_filling(room: int, counts: np.ndarray) -> list[int]:
     return best
 
 
+def undominated_fillings(room: int, counts: np.ndarray) -> list[list[int]]:
+    """The fullest filling of ``room`` and some less full ones that are not simply the same with smaller lengths."""
+    found = [best_filling(room, counts)]
+    while len(found) < ALTERNATIVES and (filled := sum(found[-1])) > 1:
+        other = best_filling(filled - 1, counts)
+        if not other:
+            break
+        found.append(other)
+    return [
+        f for i, f in enumerate(found)
+        if not any(len(g) >= len(f) and all(a >= b for a, b in zip(g, f)) for g in found[:i])
+    ]
+
+
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Fillings and how often each is used if every length, largest first, goes where the least room is left."""
+    open_by_room: dict[int, list[tuple[list[int], int]]] = {capacity: []}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        while left:
+            room = min((r for r, bins in open_by_room.items() if r >= length and bins), default=None)
+            if room is None:
+                per = capacity // length
+                filling, times = ([length] * per, left // per) if left >= per else ([length] * left, 1)
+            else:
+                old, times = open_by_room[room].pop()
+                if times > left:
+                    open_by_room[room].append((old, times - left))
+                    times = left
+                filling = [*old, length]
+            left -= times * (filling.count(length) if room is None else 1)
+            open_by_room.setdefault(capacity - sum(filling), []).append((filling, times))
+    return [bin_ for bins in open_by_room.values() for bin_ in bins]
+
+
+def few_sequences(counts: np.ndarray, capacity: int) -> list[tuple[list[int], int]]:
+    """Fillings that hold all lengths, and how often each is used, by bin completion."""
+    total = int(counts @ np.arange(len(counts)))
+    best, used = best_fit(counts, capacity), 0
+    fewest = sum(times for _, times in best)
+    branches = deque([(counts, 0, None, None)], maxlen=SEARCH)  # lengths left, waste, filling to take, what was taken
+    first = True  # the first branch is followed to its end at any length
+    while branches and fewest > -(-total // capacity) and used < SEARCH:
+        left, waste, filling, taken = branches.pop()
+        while True:
+            if filling:
+                per = np.bincount(filling, minlength=len(left))
+                times = int((left[per > 0] // per[per > 0]).min())
+                left, waste = left - times * per, waste + times * (capacity - sum(filling))
+                taken = (taken, filling, times)
+            if waste > (fewest - 1) * capacity - total:
+                break
+            if not left.any():
+                best = []
+                while taken:
+                    taken, filling, times = taken
+                    best.append((filling, times))
+                fewest = sum(times for _, times in best)
+                break
+            largest = int(np.flatnonzero(left)[-1])
+            rest = left.copy()
+            rest[largest] -= 1
+            filling, *others = ([largest, *f] for f in undominated_fillings(capacity - largest, rest))
+            branches.extend((left, waste, other, taken) for other in reversed(others))
+            used += not first
+            if used >= SEARCH:
+                break
+        first = False
+    return best
+
+
 def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int, int]]:
     """Places for all items: (length, first rank, last rank, per sequence, first sequence, first offset).
 
@@ -140,21 +218,14 @@ def plan_sequences(histogram: dict[int, int], capacity: int) -> list[tuple[int,
         counts[length] = count
     ranks = np.zeros(capacity + 1, np.int64)
     plan, sequence = [], 0
-    for largest in range(capacity, 0, -1):
-        while counts[largest]:
-            counts[largest] -= 1
-            filling = [largest, *best_filling(capacity - largest, counts)]
-            counts[largest] += 1
-            per = {length: filling.count(length) for length in filling}
-            times = min(int(counts[length]) // n for length, n in per.items())
-            offset = 0
-            for length, n in per.items():
-                rank = int(ranks[length])
-                plan.append((length, rank, rank + n * times - 1, n, sequence, offset))
-                ranks[length] += n * times
-                counts[length] -= n * times
-                offset += n * length
-            sequence += times
+    for filling, times in few_sequences(counts, capacity):
+        offset = 0
+        for length in sorted(set(filling), reverse=True):
+            n, rank = filling.count(length), int(ranks[length])
+            plan.append((length, rank, rank + n * times - 1, n, sequence, offset))
+            ranks[length] += n * times
+            offset += n * length
+        sequence += times
     return plan
 
 

@@ -9,16 +9,17 @@ logistic curve fitted on labelled texts that the dictionaries have not seen.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitwall.llm.common import map_texts
+from pitwall.llm.common import in_parts, map_texts
 
 PIECE = 2048  # bytes that are compressed at a time
 
@@ -66,9 +67,8 @@ class QualityModel:
         return (1 / (1 + np.exp(-np.array([self.measures(t) for t in texts]) @ self.weights))).tolist()
 
 
-def _dictionary(texts: list[str], size: int) -> bytes:
-    """A dictionary trained on pieces of the texts; the pieces themselves where they are too few to train on."""
-    pieces = [p for t in texts for p in _pieces(t)]
+def _dictionary(pieces: list[bytes], size: int) -> bytes:
+    """A dictionary trained on pieces of texts; the pieces themselves where they are too few to train on."""
     try:
         return zstandard.train_dictionary(size, pieces, k=64, d=8, level=3).as_bytes()
     except zstandard.ZstdError:
@@ -93,14 +93,16 @@ def fit_quality_model(
     text_col: str,
     label_col: str,
     rows_per_class: int = 1500,
-    excerpt: int = 8192,
+    pieces_per_class: int = 1500,
     dictionary_bytes: int = 65536,
 ) -> QualityModel:
     """Fit on at most ``rows_per_class`` labelled rows of either class, chosen by a hash of the id.
 
-    Of each, one stretch of ``excerpt`` characters at a hashed place is read, so the sample stays
-    small whatever the texts' lengths. Null labels, ids and texts are skipped. With no example of
-    a class, the score is the share of the other class.
+    Every other of them trains the dictionaries: of all pieces of their whole texts, those
+    ``pieces_per_class`` of either class with the smallest hashes. The rest fit the curve, measured
+    as whole texts in the tasks, so only pieces and figures reach the driver, whatever the texts'
+    lengths. Null labels, ids and texts are skipped. With no example of a class, the score is the
+    share of the other class; with no example at all, as in an empty table, it is one half.
     """
     marked = labels.select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     marked = marked.where("id is not null and label in (0, 1)")
@@ -109,32 +111,51 @@ def fit_quality_model(
     chosen = marked.where("label = 0").orderBy(order, "id").limit(rows_per_class).unionAll(
         marked.where("label = 1").orderBy(order, "id").limit(rows_per_class)
     )
-    room = F.greatest(F.length("text") - F.lit(excerpt), F.lit(0)) + F.lit(1)
-    texts = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null")
-    # The chosen ids number at most twice rows_per_class, which bounds the broadcast.
-    sample = sorted(
-        texts.join(F.broadcast(chosen), "id")
-        .select("label", order.alias("h"), F.substring("text", F.pmod(order, room).cast("int") + 1, F.lit(excerpt)))
-        .collect()
+    place = F.row_number().over(Window.partitionBy("label").orderBy(order, "id"))
+    # The chosen ids number at most twice rows_per_class, which bounds the window and the broadcast.
+    roles = F.broadcast(chosen.select("id", "label", (place % 2 == 1).alias("trains")))
+    sample = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("text is not null").join(roles, "id")
+
+    number = F.explode(F.sequence(F.lit(0), F.floor((F.length("text") - 1) / PIECE).cast("int"))).alias("number")
+    pieces = sample.where("trains and text <> ''").select("id", "label", "text", number).select(
+        "label", F.xxhash64("id", "number").alias("h"), F.substring("text", F.col("number") * PIECE + 1, F.lit(PIECE)).alias("piece")
     )
-    by_class = {c: [text for label, _, text in sample if label == c] for c in (0, 1)}
-    if not by_class[0] or not by_class[1]:
-        share = 0.5 if not sample else 0.999 if by_class[1] else 0.001
+    training: dict[int, list[bytes]] = {0: [], 1: []}
+    for label in training:
+        few = pieces.where(F.col("label") == label).orderBy("h", "piece").limit(pieces_per_class)
+        training[label] = [r["piece"].encode() for r in few.collect()]
+    if not training[0] or not training[1]:
+        share = 0.5 if not any(training.values()) else 0.999 if training[1] else 0.001
         return QualityModel(b"", b"", np.array([np.log(share / (1 - share)), 0, 0, 0, 0]))
     model = QualityModel(
-        _dictionary(by_class[1][::2], dictionary_bytes), _dictionary(by_class[0][::2], dictionary_bytes), np.zeros(5)
+        _dictionary(training[1], dictionary_bytes), _dictionary(training[0], dictionary_bytes), np.zeros(5)
     )
-    fresh = [(c, t) for c in (0, 1) for t in by_class[c][1::2] or by_class[c]]
-    y = np.array([c for c, _ in fresh], float)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            figures = [model.measures(t) for t in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(figures, pa.list_(pa.float64()))], names=["label", "figures"]
+            )
+
+    def measured(rows: DataFrame) -> list[tuple[int, list[float]]]:
+        found = rows.select("label", "text").mapInArrow(in_parts(measure), "label int, figures array<double>").collect()
+        return sorted((r["label"], r["figures"]) for r in found)
+
+    fresh = measured(sample.where("not trains"))
+    if {label for label, _ in fresh} != {0, 1}:  # a class with one example has no other
+        fresh = measured(sample)
+    y = np.array([label for label, _ in fresh], float)
     rows = np.where(y == 1, totals[1] / max(1, y.sum()), totals[0] / max(1, (1 - y).sum()))
-    model.weights = _fit_curve(np.array([model.measures(t) for _, t in fresh]), y, rows * len(y) / rows.sum())
+    model.weights = _fit_curve(np.array([f for _, f in fresh]), y, rows * len(y) / rows.sum())
     return model
 
 
 def score_quality(df: DataFrame, id_col: str, text_col: str, model: QualityModel) -> DataFrame:
     """One row per input row: its id and ``score`` in 0 to 1, higher for texts like the good ones.
 
-    Null texts score as empty ones; repeated rows score alike; other columns are ignored.
+    Null texts score as empty ones; repeated rows score alike; an empty table stays empty; other columns
+    are ignored.
     """
 
     def rows(batches):

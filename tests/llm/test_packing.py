@@ -91,3 +91,41 @@ def test_filling_is_the_best_one():
         for item in items:
             sums |= {s + item for s in sums if s + item <= room}
         assert sum(packing.best_filling(room, counts)) == max(sums)
+
+
+def fewest_bins(items, capacity):
+    """Every way of placing the items, largest first."""
+    best = len(items)
+
+    def place(i, rooms):
+        nonlocal best
+        if len(rooms) >= best:
+            return
+        if i == len(items):
+            best = len(rooms)
+            return
+        for room in {r for r in rooms if r >= items[i]}:
+            others = list(rooms)
+            others.remove(room)
+            place(i + 1, [*others, room - items[i]])
+        place(i + 1, [*rooms, capacity - items[i]])
+
+    place(0, [])
+    return best
+
+
+def test_few_items_take_the_fewest_sequences():
+    rng = np.random.default_rng(11)
+    for _ in range(150):
+        capacity = int(rng.integers(5, 30))
+        items = sorted(rng.integers(max(1, capacity // 5), capacity, rng.integers(1, 10)).tolist(), reverse=True)
+        fillings = packing.few_sequences(np.bincount(items, minlength=capacity + 1), capacity)
+        assert sorted(sum((f * times for f, times in fillings), []), reverse=True) == items
+        assert all(sum(f) <= capacity for f, _ in fillings)
+        assert sum(times for _, times in fillings) == fewest_bins(items, capacity)
+
+
+def test_the_search_ends_where_few_lengths_fit_together():
+    lengths, counts = np.unique(np.random.default_rng(1).integers(500, 1400, 5000), return_counts=True)
+    plan = packing.plan_sequences(dict(zip(lengths.tolist(), counts.tolist())), 2048)
+    assert sum((last - first + 1) for _, first, last, *_ in plan) == 5000
