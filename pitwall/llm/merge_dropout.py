@@ -33,7 +33,7 @@ from pitwall.llm.words import mixed
 SPACE = "▁"
 _WORDS = re.compile(r" +[^ ]*|[^ ]+")
 _WORDS_AND_BREAKS = re.compile(r" +[^ \n]*|[^ \n]+|\n+")
-_REMEMBERED = 250_000  # segmentations a Python worker keeps, the first it makes
+_REMEMBERED = 500_000  # segmentations a Python worker keeps, the first it makes
 _NEVER = 1 << 40
 _LONG = 32  # characters from which a word is merged anew each time
 _DRAWS = 256  # drawn at a time
@@ -43,7 +43,7 @@ class Vocabulary:
     """Pieces, their merge scores and the pieces for single bytes."""
 
     def __init__(self, path: str):
-        model = sentencepiece.SentencePieceProcessor(model_file=path)
+        self.library = model = sentencepiece.SentencePieceProcessor(model_file=path)
         self.texts: list[bytes] = []
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
@@ -72,6 +72,13 @@ class Vocabulary:
         """
         return self._merge_few(word, skipped) if len(word) < _LONG else self._merge_many(word, skipped)
 
+    def whole(self, word: str) -> tuple[list[int], int]:
+        """``segment`` without skips. The library gives the same for plain words, and quicker."""
+        if word.isascii() and word[0] == " " and word[1:].isalnum():
+            ids = self.library.encode(word[1:])
+            return ids, len(word) - len(ids)  # every merge leaves one piece fewer
+        return self.segment(word, ().__contains__)
+
     def _merge_many(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
         pieces: list[str | None] = list(word)
         length = len(pieces)
@@ -151,7 +158,7 @@ class Segmentation:
     __slots__ = ("longer", "pieces", "skips", "taken")
 
     def __init__(self, model: Vocabulary, word: str, skips: tuple[int, ...]):
-        found, candidates = model.segment(word, skips.__contains__)
+        found, candidates = model.segment(word, skips.__contains__) if skips else model.whole(word)
         self.pieces = array("i", found).tobytes()
         self.skips = skips
         self.taken = candidates - (skips[-1] + 1 if skips else 0)
@@ -207,6 +214,11 @@ class Words(dict):
 
         for word in self.model.words.findall(" " + text):
             at = self[word]
+            if at is None and left >= len(word) - 1:  # too few candidates for a skip
+                ids, taken = self.model.whole(word)
+                left -= taken
+                encoded.append(array("i", ids).tobytes())
+                continue
             if at is None:
                 encoded.append(array("i", self.model.segment(word, skipped)[0]).tobytes())
                 continue
