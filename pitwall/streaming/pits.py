@@ -1,4 +1,4 @@
-"""Streaming counts of pit stops in ten-minute windows of the stop clock."""
+"""Streams of pit stops: counts in ten-minute windows of the stop clock, and stops with their laps."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.temporal import clock_parts
+from pitwall.plans.laps import LAP_KEY
 from pitwall.streaming.changelog import current
 
 WINDOW_MINUTES = 10
@@ -34,3 +35,17 @@ WINDOW_KEY = ["raceId", "window_start"]
 
 def pit_stop_windows_table(spark: SparkSession, changelog: str) -> DataFrame:
     return current(spark, changelog, WINDOW_KEY, [*WINDOW_KEY, "stops"])
+
+
+def stops_with_laps(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+    """Each pit stop with the lap it was made on, both arriving as streams, whichever comes first.
+
+    Repeats count once. A stop or lap waits for the other however long that takes, so both are kept as state.
+    """
+    stops = pit_stops.dropDuplicates(["raceId", "driverId", "stop"]).select(
+        *LAP_KEY, "stop", F.col("milliseconds").alias("stop_ms")
+    )
+    laps = lap_times.dropDuplicates(LAP_KEY).select(*LAP_KEY, F.col("milliseconds").alias("lap_ms"), "position")
+    return stops.join(laps, LAP_KEY).select(
+        "raceId", "driverId", "stop", "lap", "stop_ms", "lap_ms", "position"
+    )

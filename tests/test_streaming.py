@@ -69,6 +69,26 @@ def test_dedup_and_latest_positions_ignore_arrival_order(spark, tmp_path):
     assert latest == {(1, 1): (2, 1), (1, 2): (2, None)}
 
 
+def test_stops_and_laps_wait_for_each_other(spark, tmp_path):
+    lake = Lake(root=str(tmp_path / "lake"), prefix="stream_p")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "pit_stop_laps")
+    stop = lambda driver, stop, lap: (1, driver, stop, lap, "13:00:00", "20.1", 20100)
+    waves = [  # made-up stops and laps: a lap first, then its stops; a stop first, then its lap; both repeated late
+        ([stop(1, 1, 9)], [(1, 2, 5, 3, None, None)]),
+        ([stop(2, 1, 5), stop(2, 2, 5), stop(1, 1, 9), stop(3, 1, 1)], [(1, 1, 9, 1, "1:30.000", 90000), (1, 2, 5, 3, None, None)]),
+    ]
+    for stops, times in waves:
+        for name, rows, schema in (("stops", stops, schemas.PIT_STOPS), ("laps", times, schemas.LAP_TIMES)):
+            spark.createDataFrame(rows, schemas.nullable(schema)).write.mode("append").parquet(str(tmp_path / name))
+        arriving = (laps.read_files(spark, str(tmp_path / name), schema)
+                    for name, schema in (("stops", schemas.PIT_STOPS), ("laps", schemas.LAP_TIMES)))
+        laps.append_to_table(pits.stops_with_laps(*arriving), target, str(tmp_path / "ckpt"))
+    assert sorted(map(tuple, read_table(spark, target).collect())) == [
+        (1, 1, 1, 9, 20100, 90000, 1), (1, 2, 1, 5, 20100, None, 3), (1, 2, 2, 5, 20100, None, 3),
+    ]
+
+
 def test_pit_windows_count_distinct_stops(spark, tmp_path):
     source = str(tmp_path / "src")
     # made-up stops: (race, driver, stop, lap, clock, duration, ms), one repeated and one bad clock
