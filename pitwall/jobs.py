@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from pitwall.functions.columns import preview_rows
 from pitwall.operators.numbering import sequential_id
-from pitwall.plans import championship, corrections, ingest, laps, pace, prediction, publish, quality, ratings
+from pitwall.plans import championship, corrections, documents, ingest, laps, pace, prediction, publish, quality, ratings
 from pitwall.plans.export import export_by_season, read_export
 from pitwall.plans.ingest import LoadOptions, parquet_folder
 from pitwall.plans.lake import Lake, append_table, create_layers, row_counts, upsert_table
@@ -465,6 +465,14 @@ def ingest_strict_dates(spark: SparkSession, folder: str) -> DataFrame:
     return rows[0].unionAll(rows[1])
 
 
+def publish_race_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every race as one nested JSON document and read the documents back."""
+    names = ("races", "circuits", "drivers", "constructors", "results", "qualifying", "pit_stops")
+    return documents.publish_race_documents(
+        {name: table(spark, folder, name) for name in names}, new_folder(spark, "documents")
+    )
+
+
 def driver_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return ratings.driver_pagerank(*_t(spark, folder, "results"))
 

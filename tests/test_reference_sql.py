@@ -8,7 +8,7 @@ import os
 import pytest
 
 from pitwall import jobs, steps
-from pitwall.plans import championship, corrections, ingest, laps, publish, quality
+from pitwall.plans import championship, corrections, documents, ingest, laps, publish, quality
 from tests.reference import differences, duck
 
 CASES = [
@@ -78,6 +78,7 @@ CASES = [
     (jobs.correction_impact_on_standings, corrections.CORRECTION_IMPACT_ON_STANDINGS_SQL),
     (jobs.refresh_gold_results, jobs.REFRESH_GOLD_RESULTS_SQL),
     (jobs.publish_trusted_results, publish.PUBLISH_TRUSTED_RESULTS_SQL),
+    (jobs.publish_race_documents, documents.PUBLISH_RACE_DOCUMENTS_SQL),
     (jobs.longest_winning_streaks, championship.LONGEST_WINNING_STREAKS_SQL),
     (jobs.championship_margin_by_round, championship.CHAMPIONSHIP_MARGIN_BY_ROUND_SQL),
     (jobs.reconcile_results_with_laps, laps.RECONCILE_RESULTS_WITH_LAPS_SQL),
