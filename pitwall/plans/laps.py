@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitwall.operators.partitioning import partition_by_rows
+
 LAP_KEY = ["raceId", "driverId", "lap"]
 CAR = ["raceId", "driverId"]
 
@@ -27,9 +29,10 @@ def laps_by_car(lap_times: DataFrame) -> DataFrame:
 
     That one partitioning serves both the de-duplication and any later
     per-car window, so they share a single shuffle of the lap rows. A car's
-    laps in one race are bounded by the race length, so no partition is hot.
+    laps in one race are bounded by the race length, so no partition is hot,
+    and the number of partitions follows the number of laps.
     """
-    return lap_times.repartition("raceId", "driverId").dropDuplicates(LAP_KEY)
+    return partition_by_rows(lap_times, CAR).dropDuplicates(LAP_KEY)
 
 
 def distinct_stops(pit_stops: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 import pytest
 
 from pitwall import jobs
+from pitwall.operators import partitioning
 from pitwall.plans import ingest
 from pitwall.plans.ingest import Delivery, LoadOptions, parquet_folder, prepare
 
@@ -41,6 +42,19 @@ def test_per_car_lap_jobs_share_one_partitioning(spark, folder, capsys, job, mos
     assert _hash_shuffles(_plan(job(spark, folder), capsys)) <= most
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.lap_overtakes,
+    ],
+)
+def test_tasks_hold_a_bounded_number_of_laps(spark, folder, capsys, monkeypatch, job):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    least = jobs.table(spark, folder, "lap_times").where("position is not null").count() // 100
+    by_car_or_lap = re.findall(r"hashpartitioning\(raceId#\d+L?, (?:driverId|lap)#[^)]*, (\d+)\)", _plan(job(spark, folder), capsys))
+    assert by_car_or_lap and all(int(partitions) >= least for partitions in by_car_or_lap)
+
+
 def test_lap_scans_read_only_needed_columns(spark, folder, capsys):
     plan = _plan(jobs.fastest_lap_per_race(spark, folder), capsys)
     schemas = re.findall(r"ReadSchema: (struct<[^\n]*>)", plan)
