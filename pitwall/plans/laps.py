@@ -113,6 +113,7 @@ def gap_to_leader(lap_times: DataFrame) -> DataFrame:
         .cast("bigint")
         .alias("cum_ms"),
     )
+    running = partition_by_rows(running, ["raceId", "lap"], counted=lap_times)
     leader = Window.partitionBy("raceId", "lap")
     return running.select(*LAP_KEY, "cum_ms", (F.col("cum_ms") - F.min("cum_ms").over(leader)).alias("gap_ms"))
 

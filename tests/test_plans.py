@@ -43,16 +43,18 @@ def test_per_car_lap_jobs_share_one_partitioning(spark, folder, capsys, job, mos
 
 
 @pytest.mark.parametrize(
-    "job",
+    "job, of_other_tables",
     [
-        jobs.lap_overtakes,
+        (jobs.lap_overtakes, 0),
+        (jobs.gap_to_leader, 0),
     ],
 )
-def test_tasks_hold_a_bounded_number_of_laps(spark, folder, capsys, monkeypatch, job):
+def test_tasks_hold_a_bounded_number_of_laps(spark, folder, capsys, monkeypatch, job, of_other_tables):
     monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
     least = jobs.table(spark, folder, "lap_times").where("position is not null").count() // 100
-    by_car_or_lap = re.findall(r"hashpartitioning\(raceId#\d+L?, (?:driverId|lap)#[^)]*, (\d+)\)", _plan(job(spark, folder), capsys))
-    assert by_car_or_lap and all(int(partitions) >= least for partitions in by_car_or_lap)
+    plan = _plan(job(spark, folder), capsys)
+    shuffles = re.findall(r"hashpartitioning\(raceId#\d+L?, (?:driverId|lap)#[^)]*, (\d+)\)", plan)
+    assert len([n for n in shuffles if int(n) < least]) == of_other_tables < len(shuffles)
 
 
 def test_lap_scans_read_only_needed_columns(spark, folder, capsys):
