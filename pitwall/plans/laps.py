@@ -137,7 +137,7 @@ def race_stints(lap_times: DataFrame, pit_stops: DataFrame) -> DataFrame:
     laps = lap_times.select(*CAR, "lap", F.lit(0).alias("pit"))
     pits = pit_stops.select(*CAR, "lap", F.lit(1).alias("pit"))
     seq = Window.partitionBy(*CAR).orderBy("lap", "pit").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = laps.unionByName(pits).repartition(*CAR).dropDuplicates([*LAP_KEY, "pit"]).select(
+    marked = partition_by_rows(laps.unionByName(pits), CAR).dropDuplicates([*LAP_KEY, "pit"]).select(
         *CAR, "lap", "pit", (F.lit(1) + F.sum("pit").over(seq)).cast("int").alias("stint")
     )
     return (
