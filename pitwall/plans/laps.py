@@ -288,15 +288,16 @@ def pace_loss_by_circuit(lap_times: DataFrame, pit_stops: DataFrame, races: Data
     squares over all laps that are neither the first, nor beside a stop, nor over 7 % slower than the
     car's best of these. Sums per stint are all that leaves a car's rows.
     """
-    stopped = distinct_stops(pit_stops).select(*CAR, "lap").distinct().withColumn("stopped", F.lit(True))
-    by_lap = Window.partitionBy(*CAR).orderBy("lap")
-    until = by_lap.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    marked = laps_by_car(lap_times.select(*LAP_KEY, "milliseconds")).join(stopped, LAP_KEY, "full")
+    timed = lap_times.select(*LAP_KEY, "milliseconds", F.lit(False).alias("stopped"))
+    stops = pit_stops.select(*LAP_KEY, F.lit(None).cast("int").alias("milliseconds"), F.lit(True).alias("stopped"))
+    marked = partition_by_rows(timed.unionByName(stops), CAR).dropDuplicates([*LAP_KEY, "stopped"])
+    # A range takes in the rows of the same lap, so a stop on a lap counts for that lap too.
+    until = Window.partitionBy(*CAR).orderBy("lap").rangeBetween(Window.unboundedPreceding, Window.currentRow)
     stints = marked.withColumns({
-        "stint": F.count("stopped").over(until),
+        "stint": F.count_if("stopped").over(until),
         "last_stop": F.max(F.when(F.col("stopped"), F.col("lap"))).over(until),
     }).where(
-        (F.col("lap") != 1) & F.col("milliseconds").isNotNull() & F.col("stopped").isNull()
+        (F.col("lap") != 1) & F.col("milliseconds").isNotNull()
         & (F.col("last_stop").isNull() | (F.col("lap") > F.col("last_stop") + 1))
     )
     clean = stints.withColumn("best", F.min("milliseconds").over(Window.partitionBy(*CAR))).where(
