@@ -52,6 +52,7 @@ def test_per_car_lap_jobs_share_one_partitioning(spark, folder, capsys, job, mos
         (jobs.pace_loss_by_circuit, 0),
         (jobs.career_laps_by_driver, 0),
         (jobs.lap_stats_per_driver_race, 0),
+        (jobs.reconcile_results_with_laps, 1),
     ],
 )
 def test_tasks_hold_a_bounded_number_of_laps(spark, folder, capsys, monkeypatch, job, of_other_tables):
