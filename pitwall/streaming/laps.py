@@ -10,13 +10,16 @@ without losing or repeating rows.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from pitwall.plans.lake import append_table
+from pitwall.operators.partitioning import partition_by_rows
+from pitwall.plans.lake import LOAD, append_table
 from pitwall.streaming.changelog import batch_writer, current
 
 LAP_KEY = ["raceId", "driverId", "lap"]
@@ -39,8 +42,24 @@ def _run(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def append_to_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "parquet") -> StreamingQuery:
-    """Append every arriving row to a table exactly once, beside whatever batch loads append to it.
+@dataclass(frozen=True)
+class Compared:
+    """Arriving rows, and what a batch of them adds to a table in view of all that came before.
+
+    ``added`` gets the batch, its number, the rows that earlier batches added (None if there is no table
+    yet) and a folder of its own. What was seen before is thus read from tables, which Spark sorts and
+    spills, and not held in a streaming operator's memory for each row ever seen. A batch costs a pass
+    over the earlier ones, so many rows should arrive in few batches.
+    """
+
+    arriving: DataFrame
+    added: Callable[[DataFrame, int, DataFrame | None, str], DataFrame]
+
+
+def append_to_table(
+    stream: DataFrame | Compared, table: str, checkpoint: str, fmt: str = "parquet"
+) -> StreamingQuery:
+    """Append every arriving row, or what it adds, to a table exactly once, beside whatever batch loads append to it.
 
     Each micro-batch is a load of its own, named after the stream's checkpoint and the batch's
     number. A batch that is replayed after a stop therefore replaces its own earlier attempt. The
@@ -49,19 +68,39 @@ def append_to_table(stream: DataFrame, table: str, checkpoint: str, fmt: str = "
     stream_name = hashlib.sha256(checkpoint.encode()).hexdigest()[:16]
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        append_table(batch, table, fmt, load=f"{stream_name}-{batch_id}")
-
+        load = f"{stream_name}-{batch_id}"
+        if isinstance(stream, Compared):
+            spark, earlier = batch.sparkSession, None
+            if spark.catalog.tableExists(table):
+                earlier = spark.table(table).where(F.col(LOAD).startswith(f"{stream_name}-") & (F.col(LOAD) != load))
+            batch = stream.added(batch, batch_id, earlier, f"{checkpoint.rstrip('/')}_arrived")
+        append_table(batch, table, fmt, load=load)
+
+    arriving = stream.arriving if isinstance(stream, Compared) else stream
     return _run(
-        stream.writeStream.option("checkpointLocation", checkpoint)
+        arriving.writeStream.option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(append)
         .start()
     )
 
 
-def dedup_laps(stream: DataFrame) -> DataFrame:
-    """Each car's lap once, however late a repeat arrives (the keys seen are kept as state)."""
-    return stream.dropDuplicates(LAP_KEY)
+def dedup_laps(stream: DataFrame) -> Compared:
+    """Each car's lap once, however late a repeat arrives."""
+    return Compared(stream, _laps_not_added)
+
+
+def _laps_not_added(batch: DataFrame, batch_id: int, earlier: DataFrame | None, folder: str) -> DataFrame:
+    """The laps of a batch, each once, without those that earlier batches added."""
+    values = [c for c in batch.columns if c not in LAP_KEY]
+    rows = batch.select(*LAP_KEY, F.struct(*values).alias("row"), F.lit(False).alias("known"))
+    if earlier is not None:
+        nothing = F.lit(None).cast(rows.schema["row"].dataType)
+        rows = rows.unionByName(earlier.select(*LAP_KEY, nothing.alias("row"), F.lit(True).alias("known")))
+    laps = partition_by_rows(rows, LAP_KEY).groupBy(*LAP_KEY).agg(
+        F.max("row").alias("row"), F.max("known").alias("known")
+    )
+    return laps.where(~F.col("known")).select(*LAP_KEY, "row.*").select(*batch.columns)
 
 
 def latest_positions(stream: DataFrame) -> DataFrame:

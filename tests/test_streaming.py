@@ -65,6 +65,7 @@ def test_dedup_and_latest_positions_ignore_arrival_order(spark, tmp_path):
         laps.append_to_table(laps.dedup_laps(stream), target, str(tmp_path / "ckpt_dedup"))
         laps.run_changelog(laps.latest_positions(stream), changelog, str(tmp_path / "ckpt_latest"), laps.CAR, 1)
     assert read_table(spark, target).count() == 4
+    assert not (tmp_path / "ckpt_dedup" / "state").exists()  # no operator holds every lap ever seen
     latest = {(r.raceId, r.driverId): (r.last_lap, r.position) for r in laps.latest_positions_table(spark, changelog).collect()}
     assert latest == {(1, 1): (2, 1), (1, 2): (2, None)}
 
