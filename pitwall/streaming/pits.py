@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.functions.temporal import clock_parts
+from pitwall.operators.partitioning import partition_by_rows
 from pitwall.plans.laps import LAP_KEY
-from pitwall.streaming.changelog import current
+from pitwall.streaming.changelog import BATCH, current
+from pitwall.streaming.laps import Compared
 
 WINDOW_MINUTES = 10
 
@@ -37,15 +39,35 @@ def pit_stop_windows_table(spark: SparkSession, changelog: str) -> DataFrame:
     return current(spark, changelog, WINDOW_KEY, [*WINDOW_KEY, "stops"])
 
 
-def stops_with_laps(pit_stops: DataFrame, lap_times: DataFrame) -> DataFrame:
+STOP_KEY = ["raceId", "driverId", "stop"]
+
+
+def stops_with_laps(pit_stops: DataFrame, lap_times: DataFrame) -> Compared:
     """Each pit stop with the lap it was made on, both arriving as streams, whichever comes first.
 
-    Repeats count once. A stop or lap waits for the other however long that takes, so both are kept as state.
+    Repeats count once. A stop or lap waits for the other however long that takes, so all that arrives is kept.
     """
-    stops = pit_stops.dropDuplicates(["raceId", "driverId", "stop"]).select(
-        *LAP_KEY, "stop", F.col("milliseconds").alias("stop_ms")
+    stops = pit_stops.select(
+        *LAP_KEY, "stop", "milliseconds", F.lit(None).cast("int").alias("position"), F.lit(True).alias("stopped")
+    )
+    laps = lap_times.select(
+        *LAP_KEY, F.lit(None).cast("int").alias("stop"), "milliseconds", "position", F.lit(False).alias("stopped")
+    )
+    return Compared(stops.unionByName(laps), _stops_matched_now)
+
+
+def _stops_matched_now(batch: DataFrame, batch_id: int, earlier: DataFrame | None, folder: str) -> DataFrame:
+    """The stops whose own first arrival or that of their lap, whichever is later, is in this batch."""
+    batch.write.mode("overwrite").parquet(f"{folder}/{BATCH}={batch_id}")
+    arrived = batch.sparkSession.read.parquet(folder).where(F.col(BATCH) <= batch_id)
+    first_stop = F.min(F.struct(BATCH, "lap", F.col("milliseconds").alias("stop_ms")))
+    stops = arrived.where("stopped").groupBy(*STOP_KEY).agg(first_stop.alias("s")).select(
+        *STOP_KEY, "s.lap", "s.stop_ms", F.col(f"s.{BATCH}").alias("stop_batch")
     )
-    laps = lap_times.dropDuplicates(LAP_KEY).select(*LAP_KEY, F.col("milliseconds").alias("lap_ms"), "position")
-    return stops.join(laps, LAP_KEY).select(
-        "raceId", "driverId", "stop", "lap", "stop_ms", "lap_ms", "position"
+    first_lap = F.struct(BATCH, F.col("milliseconds").alias("lap_ms"), "position")
+    laps = arrived.where("not stopped").select(*LAP_KEY, first_lap.alias("l"))
+    stops, laps = (partition_by_rows(rows, LAP_KEY, counted=arrived) for rows in (stops, laps))
+    matched = stops.join(laps, LAP_KEY).groupBy(*STOP_KEY, "lap", "stop_ms", "stop_batch").agg(F.min("l").alias("l"))
+    return matched.where(F.greatest("stop_batch", f"l.{BATCH}") == batch_id).select(
+        *STOP_KEY, "lap", "stop_ms", "l.lap_ms", "l.position"
     )

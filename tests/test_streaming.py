@@ -88,6 +88,7 @@ def test_stops_and_laps_wait_for_each_other(spark, tmp_path):
     assert sorted(map(tuple, read_table(spark, target).collect())) == [
         (1, 1, 1, 9, 20100, 90000, 1), (1, 2, 1, 5, 20100, None, 3), (1, 2, 2, 5, 20100, None, 3),
     ]
+    assert not (tmp_path / "ckpt" / "state").exists()  # no operator holds every stop and lap ever seen
 
 
 def test_pit_windows_count_distinct_stops(spark, tmp_path):
