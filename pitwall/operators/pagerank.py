@@ -7,8 +7,8 @@ placed behind v, which is the race total minus a running sum in place order:
 one window over the race's rows. A member's out-weight W(u) is, likewise, the
 count of members placed ahead of it (a rank within the race) summed over races.
 
-Each iteration joins the current ranks (one row per node) to the cached member
-rows, evaluates that window, and sums per node. Ranks are checkpointed to the
+Each iteration joins the current ranks (one row per node) to the member rows,
+which are cached by node so that they need not move for it, evaluates that window, and sums per node. Ranks are checkpointed to the
 shared checkpoint folder every iteration so lineage stays one step long; only
 two scalars per iteration (the change and the next dangling mass, taken in one
 aggregation) reach the driver.
@@ -45,7 +45,7 @@ def pagerank_by_place(
     out_weight = rows.select("v", ahead.alias("ahead")).groupBy("v").agg(F.sum("ahead").cast("double").alias("w"))
     nodes = out_weight.checkpoint()
     n = nodes.count()
-    rows = rows.repartition("g").persist(StorageLevel.MEMORY_AND_DISK)
+    rows = rows.repartition("v").persist(StorageLevel.MEMORY_AND_DISK)
 
     ranks = nodes.select("v", "w", F.lit(1.0 / n).alias("r")).checkpoint()
     dangling = ranks.where(F.col("w") == 0).agg(F.sum("r")).first()[0] or 0.0
