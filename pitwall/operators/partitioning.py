@@ -9,11 +9,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK = 1_000_000
 
 
+def partitions_for(spark: SparkSession, rows: int) -> int:
+    """As many partitions as the session shuffles to, or more if they would hold over ``ROWS_PER_TASK`` rows."""
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
 def partition_by_rows(df: DataFrame, columns: Sequence[str], counted: DataFrame | None = None) -> DataFrame:
     """``df`` hash-partitioned by ``columns``, with about ``ROWS_PER_TASK`` rows in a partition, or fewer.
 
@@ -23,5 +28,4 @@ def partition_by_rows(df: DataFrame, columns: Sequence[str], counted: DataFrame
     rows = (df if counted is None else counted).count()
     if rows <= ROWS_PER_TASK:
         return df.repartition(*columns)
-    session = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(max(session, -(-rows // ROWS_PER_TASK)), *columns)
+    return df.repartition(partitions_for(df.sparkSession, rows), *columns)

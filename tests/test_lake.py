@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import glob
 import os
+import re
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
+from pitwall.operators import partitioning
 from pitwall.plans.lake import (
     Lake,
     append_table,
@@ -98,6 +101,40 @@ def test_upsert_keeps_every_row_when_the_shuffle_setting_changes(spark, tmp_path
         spark.conf.set("spark.sql.shuffle.partitions", before)
 
 
+def test_a_merge_shuffles_only_its_delivery_and_once(spark, tmp_path, monkeypatch, capsys):
+    lake = _lake(tmp_path, "t_shuffle")
+    create_layers(spark, lake, ["gold"])
+    target = lake.table("gold", "laps")
+    rows = spark.range(3000).selectExpr("id % 50 AS car", "id AS lap", "0 AS ms")
+    write, plans = DataFrameWriter.insertInto, []
+
+    def explained(writer, name):
+        capsys.readouterr()
+        writer._df.explain()
+        plans.append(capsys.readouterr().out)
+        write(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", explained)
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 100)
+    for _ in range(2):
+        out = upsert_table(spark, rows.unionAll(rows), target, ["car", "lap"], leading=1)
+        assert sorted(out.collect()) == sorted(rows.collect())
+    # 6,000 delivered rows, 100 to a task.
+    assert [re.findall(r"Exchange (.*?)#.*, (\d+)\)", plan) for plan in plans] == [[("hashpartitioning(car", "60")]] * 2
+    assert len(glob.glob(os.path.join(lake.location("gold"), "laps", "*", "merge_number=2", "*.parquet"))) == len(
+        glob.glob(os.path.join(lake.location("gold"), "laps", "*"))
+    )
+
+
+def test_a_repeated_merge_keeps_rows_with_a_null_in_their_key_once(spark, tmp_path):
+    lake = _lake(tmp_path, "t_null")
+    create_layers(spark, lake, ["gold"])
+    rows = spark.createDataFrame([(None, 1, 5), (1, None, 6)], "a int, b int, c int")
+    for _ in range(2):
+        out = upsert_table(spark, rows, lake.table("gold", "points"), ["a", "b"])
+        assert out.count() == 2
+
+
 def test_a_merge_that_stopped_halfway_is_run_again(spark, tmp_path):
     lake = _lake(tmp_path, "t_stop")
     create_layers(spark, lake, ["gold"])
