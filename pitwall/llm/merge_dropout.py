@@ -14,10 +14,10 @@ import math
 import os
 import re
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush
-from itertools import count, repeat
+from itertools import chain, count, repeat
 from operator import add
 
 import numpy as np
@@ -65,64 +65,66 @@ class Vocabulary:
         joined = any("\n" in piece and piece.strip("\n") for piece in self.ids)
         self.words = _WORDS if joined else _WORDS_AND_BREAKS
 
-    def segment(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
-        """Piece ids of one word, spaces before it included, and the number of candidate merges.
+    def segment(self, word: str, left: float, draws: Iterator[float]) -> tuple[bytes, float]:
+        """Piece ids of one word, spaces before it included, and how many candidates are still taken after it.
 
-        Candidates are numbered as they come up; ``skipped`` is asked once for each, in order.
+        ``left`` candidate merges are taken before the first is skipped, then as many as ``draws`` says each time.
         """
-        return self._merge_few(word, skipped) if len(word) < _LONG else self._merge_many(word, skipped)
+        pieces, left = (self._merge_few if len(word) < _LONG else self._merge_many)(word, left, draws)
+        return array("i", self.numbers(pieces)).tobytes(), left
 
-    def _merge_many(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
+    def _merge_many(self, word: str, left: float, draws: Iterator[float]) -> tuple[list[str], float]:
         pieces: list[str | None] = list(word)
         length = len(pieces)
         after = list(range(1, length + 1))
         before = list(range(-1, length - 1))
         agenda: list[tuple[float, int, str, int]] = []
-        scores, candidates = self.scores, 0
+        scores = self.scores
 
-        def propose(left: int, right: int) -> None:
-            text = pieces[left] + pieces[right]
+        def propose(first: int, second: int) -> None:
+            text = pieces[first] + pieces[second]
             if text in scores:
-                heappush(agenda, (-scores[text], left, text, right))
+                heappush(agenda, (-scores[text], first, text, second))
 
         for i in range(length - 1):
             propose(i, i + 1)
         while agenda:
-            _, left, text, right = heappop(agenda)
-            if pieces[left] is None or pieces[right] is None or after[left] != right:
+            _, first, text, second = heappop(agenda)
+            if pieces[first] is None or pieces[second] is None or after[first] != second:
                 continue
-            if len(pieces[left]) + len(pieces[right]) != len(text):
+            if len(pieces[first]) + len(pieces[second]) != len(text):
                 continue
-            candidates += 1
-            if skipped(candidates - 1):
+            if not left:
+                left = next(draws)
                 continue
-            pieces[left], pieces[right] = text, None
-            after[left] = after[right]
-            if after[left] < length:
-                before[after[left]] = left
-                propose(left, after[left])
-            if before[left] >= 0:
-                propose(before[left], left)
-        return self.numbers([piece for piece in pieces if piece is not None]), candidates
-
-    def _merge_few(self, word: str, skipped: Callable[[int], bool]) -> tuple[list[int], int]:
+            left -= 1
+            pieces[first], pieces[second] = text, None
+            after[first] = after[second]
+            if after[first] < length:
+                before[after[first]] = first
+                propose(first, after[first])
+            if before[first] >= 0:
+                propose(before[first], first)
+        return [piece for piece in pieces if piece is not None], left
+
+    def _merge_few(self, word: str, left: float, draws: Iterator[float]) -> tuple[list[str], float]:
         """The same with an agenda that lists the neighbours' places in the merge order: quicker for short words."""
-        pieces, order = list(word), self.order
-        agenda = list(map(order.get, map(add, word, word[1:]), repeat(_NEVER)))
-        candidates = 0
+        pieces, place = list(word), self.order.get
+        agenda = list(map(place, map(add, word, word[1:]), repeat(_NEVER)))
         while agenda and (best := min(agenda)) < _NEVER:
             at = agenda.index(best)
-            if skipped(candidates):
-                agenda[at] = _NEVER
-            else:
+            if left:
+                left -= 1
                 merged = pieces[at] = pieces[at] + pieces.pop(at + 1)
                 del agenda[at]
                 if at:
-                    agenda[at - 1] = order.get(pieces[at - 1] + merged, _NEVER)
+                    agenda[at - 1] = place(pieces[at - 1] + merged, _NEVER)
                 if at < len(agenda):
-                    agenda[at] = order.get(merged + pieces[at + 1], _NEVER)
-            candidates += 1
-        return self.numbers(pieces), candidates
+                    agenda[at] = place(merged + pieces[at + 1], _NEVER)
+            else:
+                left = next(draws)
+                agenda[at] = _NEVER
+        return pieces, left
 
     def numbers(self, pieces: list[str]) -> list[int]:
         """The ids of pieces; characters without a piece become bytes."""
@@ -148,13 +150,13 @@ def _vocabulary(name: str) -> Vocabulary:
 class Segmentation:
     """A word's pieces after given skips, and how many candidate merges came up since the last of them."""
 
-    __slots__ = ("longer", "pieces", "skips", "taken")
+    __slots__ = ("gaps", "longer", "pieces", "taken")
 
-    def __init__(self, model: Vocabulary, word: str, skips: tuple[int, ...]):
-        found, candidates = model.segment(word, skips.__contains__)
-        self.pieces = array("i", found).tobytes()
-        self.skips = skips
-        self.taken = candidates - (skips[-1] + 1 if skips else 0)
+    def __init__(self, model: Vocabulary, word: str, gaps: tuple[int, ...]):
+        first, *others = (*gaps, _NEVER)
+        self.pieces, left = model.segment(word, first, iter(others))
+        self.taken = _NEVER - left
+        self.gaps = gaps  # the candidates taken before each skip
         self.longer: dict[float, Segmentation] | None = None  # with one more skip, by the candidates taken before it
 
 
@@ -167,54 +169,51 @@ class Words(dict):
         self.made = 0
         self.met = bytearray(1 << 22)
 
-    def is_new(self, key: object) -> bool:
-        """Whether something is met for the first time. Most of it never comes again, so it is not remembered yet."""
+    def is_kept(self, key: object) -> bool:
+        """Whether to remember something: not the first time, as most of it never comes again, nor when enough is."""
+        if self.made >= _REMEMBERED:
+            return False
         place = hash(key) % len(self.met)
-        new, self.met[place] = not self.met[place], 1
-        return new
+        again, self.met[place] = self.met[place], 1
+        self.made += again
+        return bool(again)
 
     def __missing__(self, word: str) -> Segmentation | None:
-        """The segmentation without skips; none for long words, first occurrences, and when enough are remembered."""
-        if len(word) >= _LONG or self.made >= _REMEMBERED:
+        """The segmentation without skips, if it is to be remembered; long words never are."""
+        if len(word) >= _LONG or not self.is_kept(word):
             return None
-        if self.is_new(word):
-            return None
-        self.made += 1
         at = self[word] = Segmentation(self.model, word, ())
         return at
 
-    def skipping(self, at: Segmentation, word: str, taken: int) -> Segmentation:
-        """The segmentation of ``word`` that also skips a candidate, ``taken`` others after the last skip of ``at``."""
+    def skipping(self, at: Segmentation, word: str, taken: int) -> Segmentation | None:
+        """The segmentation that also skips a candidate, ``taken`` others after the last skip of ``at``, if remembered."""
         following = at.longer.get(taken) if at.longer else None
-        if following is None:
-            skips = (*at.skips, (at.skips[-1] + 1 if at.skips else 0) + taken)
-            following = Segmentation(self.model, word, skips)
-            if self.made < _REMEMBERED and not self.is_new((word, skips)):
-                self.made += 1
-                at.longer = at.longer or {}
-                at.longer[taken] = following
+        if following is None and self.is_kept((word, at.gaps, taken)):
+            at.longer = at.longer or {}
+            following = at.longer[taken] = Segmentation(self.model, word, (*at.gaps, taken))
         return following
 
     def encode(self, text: str, draws: Iterator[float]) -> bytes:
         """Piece ids of a whole text; ``draws`` are the numbers of candidates taken between skips."""
-        encoded = []
+        encoded, segment = [], self.model.segment
         left = next(draws)
-
-        def skipped(_: int) -> bool:
-            nonlocal left
-            left = next(draws) if (skip := left == 0) else left - 1
-            return skip
-
         for word in self.model.words.findall(" " + text):
             at = self[word]
             if at is None:
-                encoded.append(array("i", self.model.segment(word, skipped)[0]).tobytes())
+                pieces, left = segment(word, left, draws)
+                encoded.append(pieces)
                 continue
             while left < at.taken:
-                at = self.skipping(at, word, left)
-                left = next(draws)
-            left -= at.taken
-            encoded.append(at.pieces)
+                following = self.skipping(at, word, left)
+                if following is None:  # merged anew, with the skips that were drawn for it so far
+                    first, *others = (*at.gaps, left)
+                    pieces, left = segment(word, first, chain(others, draws))
+                    break
+                at, left = following, next(draws)
+            else:
+                pieces = at.pieces
+                left -= at.taken
+            encoded.append(pieces)
         return b"".join(encoded)
 
 

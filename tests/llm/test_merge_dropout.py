@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import os
+from itertools import repeat
 
 import numpy as np
 import pytest
@@ -100,3 +102,18 @@ def test_remembered_segmentations_are_those_of_merging_anew(documents, monkeypat
     assert remembered == encoded()
     draws = merge_dropout.candidates_between_skips(7, 0.1)
     assert np.mean([next(draws) for _ in range(100_000)]) == pytest.approx(9, abs=0.15)
+
+
+def test_a_word_with_several_skips_is_merged_once(monkeypatch):
+    model = merge_dropout._vocabulary(MODEL)
+    words, segment, merged = merge_dropout.Words(model), model.segment, []
+    words.encode("understanding understanding understanding", repeat(math.inf))
+    assert " understanding" in words
+
+    def noted(word, *draws):
+        merged.append(word)
+        return segment(word, *draws)
+
+    monkeypatch.setattr(model, "segment", noted)
+    words.encode("understanding", iter([1, 0, 2, math.inf]))
+    assert merged == [" understanding"]
