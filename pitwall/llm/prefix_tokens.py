@@ -26,22 +26,31 @@ from tokenizers import Tokenizer
 from pitwall.llm.common import map_texts
 
 END = " "  # stands for the sign of a word's end, which byte-level text cannot hold
-_REMEMBERED = 200_000  # entries that each cache of a Python worker holds before it starts anew
+_REMEMBERED = 150_000  # newer entries of each cache of a Python worker, which holds as many older ones
 _LONG = 64  # bytes from which a text is encoded anew each time
 _NEVER = 1 << 40
+# Latin letters and common signs. Normalizing only lowers them, and all definitions of letters agree on them.
+_PLAIN = regex.compile("[ -~\u00a1-\u00ac\u00ae-\u017f]*+")
+# Byte-level text has a printable letter for every byte; these are the letters of the bytes without one in Latin-1.
+_LETTERS = {byte: 256 + i for i, byte in enumerate([*range(33), *range(127, 161), 173])}
 
 
 class Remembered(dict):
-    """A function's results for short keys, made when first asked for."""
+    """A function's results for short keys, made when first asked for.
+
+    When they are too many, those not asked for since the last time are forgotten, so frequent ones stay.
+    """
 
     def __init__(self, make: Callable):
         super().__init__()
         self.make = make
+        self.older: dict = {}
 
-    def __missing__(self, key: bytes | str | tuple[int, int]) -> object:
-        made = self.make(key)
-        if len(key) < _LONG:
+    def __missing__(self, key: bytes | str | int) -> object:
+        made = self.older[key] if key in self.older else self.make(key)
+        if isinstance(key, int) or len(key) < _LONG:
             if len(self) >= _REMEMBERED:
+                self.older = dict(self)
                 self.clear()
             self[key] = made
         return made
@@ -58,11 +67,11 @@ class PrefixEncoder:
         suffix = settings.get("end_of_word_suffix") or ""
         rules = Tokenizer.from_str(text)
         self.normalizer, self.splitter = rules.normalizer, rules.pre_tokenizer
-        # Printable ASCII text is split here by the definition's own pattern, at a third of the cost.
+        # Plain text is split here by the definition's own pattern, at a third of the cost.
         first, *others = (definition["pre_tokenizer"] or {}).get("pretokenizers") or [{}]
         plain = first.get("type") == "Split" and first["invert"] and first["behavior"] == "Removed"
         plain = plain and [(o["type"], o["use_regex"], o["add_prefix_space"]) for o in others] == [("ByteLevel", False, False)]
-        self.pattern = regex.compile(first["pattern"]["Regex"], regex.ASCII) if plain else None
+        self.pattern = regex.compile(first["pattern"]["Regex"]) if plain else None
         self.lowers = bool(self.normalizer) and self.normalizer.normalize_str("A") == "a"
         self.texts = {i: token for token, i in rules.get_vocab(with_added_tokens=True).items()}
         self.special = {t.content: i for i, t in rules.get_added_tokens_decoder().items()}
@@ -89,7 +98,8 @@ class PrefixEncoder:
             own = token.removesuffix(suffix) + END if suffix and token.endswith(suffix) else token
             self.tokens.add_word(own, (number, len(own)))
         self.tokens.make_automaton()
-        self.fits = Remembered(lambda pair: self.stay_apart(*pair))
+        self.size = max(self.texts) + 1
+        self.fits = Remembered(lambda pair: self.stay_apart(*divmod(pair, self.size)))  # a pair is one number
         self.words = Remembered(self.word)
         self.chunks = Remembered(self.chunk)
 
@@ -115,27 +125,30 @@ class PrefixEncoder:
 
     def word(self, text: str) -> bytes:
         """Token ids, as 32-bit numbers, of one word in byte-level letters."""
-        size = len(text) + len(self.end)
-        last = [-1] * (size + 1)  # of each prefix's encoding, the last token
-        begin = [0] * (size + 1)  # and where it begins
-        fits = self.fits
-        for at, (number, length) in self.tokens.iter(text + self.end):
-            end = at + 1
-            if last[end] < 0:
-                start = end - length
-                if not start or (last[start] >= 0 and fits[last[start], number]):
-                    last[end], begin[end] = number, start
-        ids, at = [], size
+        at = len(text) + len(self.end)
+        last = [-1] * (at + 1)  # of each prefix's encoding, the last token
+        begin = [0] * (at + 1)  # and where it begins
+        fits, size, done = self.fits, self.size, -1
+        for end, (number, length) in self.tokens.iter(text + self.end):
+            if end != done:
+                start = end + 1 - length
+                if not start or (last[start] >= 0 and fits[last[start] * size + number]):
+                    last[end + 1], begin[end + 1], done = number, start, end
+        ids = []
         while at:
             ids.append(last[at])
             at = begin[at]
-        return array("i", ids[::-1]).tobytes()
+        ids.reverse()
+        return array("i", ids).tobytes()
 
     def chunk(self, data: bytes) -> bytes:
         """Token ids of text without white space or special tokens."""
         text = data.decode()
-        if self.pattern and text.isascii() and text.isprintable():
-            return b"".join([self.words[word] for word in self.pattern.findall(text.lower() if self.lowers else text)])
+        if self.pattern and _PLAIN.fullmatch(text):
+            found = self.pattern.findall(text.lower() if self.lowers else text)
+            if not text.isascii():
+                found = [word.encode().decode("latin-1").translate(_LETTERS) for word in found]
+            return b"".join([self.words[word] for word in found])
         text = self.normalizer.normalize_str(text) if self.normalizer else text
         return b"".join([self.words[word] for word, _ in self.splitter.pre_tokenize_str(text)])
 

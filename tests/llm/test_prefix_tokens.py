@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+from array import array
 
 from tokenizers import Tokenizer
 
@@ -35,3 +36,22 @@ def test_null_ids_and_empty_tables(spark):
         (1, None, None), (2, [], ""),
     ]
     assert prefix_tokens.encode(df.where("false"), "id", "ids", jobs.WORD_VOCABULARY).count() == 0
+
+
+def test_plain_and_other_letters_are_split_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], jobs.WORD_VOCABULARY)
+    library, encoder = Tokenizer.from_file(path), prefix_tokens.PrefixEncoder(path)
+    for sign in map(chr, [*range(1, 0x250), 0x301, 0x2019, 0x3A3, 0x4E2D]):
+        text = f"{sign} a{sign}B {sign}'S{sign}1{sign}. e{sign}\u0301"
+        assert array("i", encoder.encode(text)).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(prefix_tokens, "_REMEMBERED", 10)
+    made = []
+    memory = prefix_tokens.Remembered(lambda key: made.append(key) or key.upper())
+    for i in range(100):
+        assert memory["often"] == "OFTEN"
+        assert memory[f"rare{i}"] == f"RARE{i}"
+    assert made.count("often") == 1
+    assert len(memory) + len(memory.older) <= 20
