Pick the rows of a keyed merge in one sort

Symptom: upsert_lap_times spent most of its time in the two merge stages, where every row was sorted by key, copied through two aggregations and sorted once more before it was written.
Evidence: 15.6 million laps merged twice: the merge stages took 74 s of JVM CPU, and a task held up to 336 MB.
Fix: the row of a key is chosen by a window that leaves rows as they are, and a task that holds one bucket writes it without sorting. Of equal versions the stored row stays, as before.
Effect: at 1 GB of input CPU 2066 -> 1619 s, shuffle 6.13 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 336 -> 201 MB; at 6 GB of input CPU 10336 -> 7960 s, shuffle 36.83 -> 36.83 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 24.23 GB, longest task 23 -> 33 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 1964 -> 1560 s, shuffle 6.13 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 4.05 -> 4.05 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 336 -> 201 MB.

@@ -17,7 +17,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -127,6 +127,8 @@ def row_counts(spark: SparkSession, lake: Lake, tables: Iterable[tuple[str, str]
 BUCKET = "key_bucket_of_"  # the bucket column's name ends in the table's number of buckets
 MERGE = "merge_number"
 DELIVERED = "_delivered"
+NTH = "_nth_of_key"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"  # files that a task may hold open
 
 
 def _latest_merges(spark: SparkSession, name: str) -> dict[int, list[int]]:
@@ -147,15 +149,29 @@ def _in_force(spark: SparkSession, name: str, column: str) -> DataFrame:
     return spark.table(name).where(reduce(lambda a, b: a | b, chosen, F.lit(False)))
 
 
-def best_per_key(df: DataFrame, keys: list[str], version: str) -> DataFrame:
-    """One row per key, the one with the greatest ``version`` (a NULL version loses to any other).
+def best_per_key(df: DataFrame, keys: list[str], *order: Column) -> DataFrame:
+    """One row per key, the first of its rows in ``order``.
 
-    Reduced with an aggregation, so many versions of one key combine in one pass.
+    The rows are sorted once and kept as they are. An aggregation would sort them too, as texts do
+    not fit its hash table, and copy the values of every row twice.
     """
-    values = [c for c in df.columns if c not in keys]
-    order = F.struct(F.col(version).isNotNull(), F.col(version))
-    best = df.groupBy(*keys).agg(F.max_by(F.struct(*values), order).alias("_best"))
-    return best.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in values]).select(*df.columns)
+    nth = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn(NTH, nth).where(F.col(NTH) == 1).drop(NTH)
+
+
+def _overwrite_partitions(df: DataFrame, name: str) -> None:
+    """Write rows to a table in place of the partitions that they belong to.
+
+    A task writes the rows of its first partition as they come, and sorts only those of others.
+    Spark by default sorts all rows of a task by partition first.
+    """
+    conf = df.sparkSession.conf
+    before = conf.get(OPEN_FILES)
+    conf.set(OPEN_FILES, max(1, int(before)))
+    try:
+        df.select(*df.sparkSession.table(name).columns).write.mode("overwrite").insertInto(name)
+    finally:
+        conf.set(OPEN_FILES, before)
 
 
 def upsert_table(
@@ -171,7 +187,8 @@ def upsert_table(
     """Merge a delivery into a keyed table and return the table (without its bucket column).
 
     A new key is inserted; an existing key takes the delivered row, or, when
-    ``version`` names a column, whichever row has the greater version. The
+    ``version`` names a column, whichever row has the greater version (NULL is the
+    least; of equal versions the table's row stays). The
     table is partitioned by a hash bucket of the key and a merge number: a merge
     writes new versions of the buckets its delivery touches, beside those in
     force, which it never changes. They count once the catalog lists their
@@ -201,6 +218,7 @@ def upsert_table(
         touched = [r[0] for r in delivery.select(bucket.alias("b")).distinct().collect()]
         current = _in_force(spark, name, column).where(F.col(column).isin(touched)).drop(column, MERGE)
         rows = rows.unionByName(current.withColumn(DELIVERED, F.lit(False)))
-    merged = best_per_key(rows, keys, version or DELIVERED).withColumns({column: bucket, MERGE: F.lit(merge)})
-    merged.select(*spark.table(name).columns).write.mode("overwrite").insertInto(name)
+    order = [F.col(version).desc_nulls_last(), F.col(DELIVERED)] if version else [F.col(DELIVERED).desc()]
+    merged = best_per_key(rows, keys, *order).withColumns({column: bucket, MERGE: F.lit(merge)})
+    _overwrite_partitions(merged, name)
     return read_table(spark, name)

@@ -76,6 +76,16 @@ def test_versioned_upsert_keeps_the_winning_version(spark, tmp_path):
     assert sorted((r.resultId, r.points) for r in out.collect()) == [(1, 9.0), (2, 2.0), (3, 3.0)]
 
 
+def test_of_equal_versions_the_stored_row_stays(spark, tmp_path):
+    lake = _lake(tmp_path, "t_equal_version")
+    create_layers(spark, lake, ["silver"])
+    schema = "resultId bigint, points float, v int"
+    for points in (1.0, 2.0):
+        delivery = spark.createDataFrame([(1, points, None), (2, points, 7), (None, points, 7)], schema)
+        out = upsert_table(spark, delivery, lake.table("silver", "results"), ["resultId"], version="v")
+        assert sorted(out.collect(), key=str) == sorted([(1, 1.0, None), (2, 1.0, 7), (None, 1.0, 7)], key=str)
+
+
 def test_upsert_leaves_no_staging_table(spark, tmp_path):
     lake = _lake(tmp_path, "t_staging")
     create_layers(spark, lake, ["gold"])
@@ -119,6 +129,8 @@ def test_a_merge_shuffles_only_its_delivery_and_once(spark, tmp_path, monkeypatc
     for _ in range(2):
         out = upsert_table(spark, rows.unionAll(rows), target, ["car", "lap"], leading=1)
         assert sorted(out.collect()) == sorted(rows.collect())
+    # Rows are sorted once, to find those of a key, and not aggregated.
+    assert [(plan.count("Sort ["), plan.count("Aggregate")) for plan in plans] == [(1, 0)] * 2
     # 6,000 delivered rows, 100 to a task.
     assert [re.findall(r"Exchange (.*?)#.*, (\d+)\)", plan) for plan in plans] == [[("hashpartitioning(car", "60")]] * 2
     assert len(glob.glob(os.path.join(lake.location("gold"), "laps", "*", "merge_number=2", "*.parquet"))) == len(
