@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitwall.plans.ingest import DATASETS, LoadOptions
@@ -18,6 +18,18 @@ from pitwall.sources.files import file_inventory
 from pitwall.sources.readers import scan
 
 
+def _folder(path: Column, name: str) -> Column:
+    """The folder of a file, from the folder ``name`` on; ``path`` is percent-encoded.
+
+    This is worked out for every row, so it keeps to plain text functions: a regular expression
+    takes longer than the reading of the row.
+    """
+    start = F.locate(f"{name}/", path)
+    file_name = F.substring_index(path, "/", -1)
+    folder = F.substring(path, start, F.length(path) - F.length(file_name) - start)
+    return F.url_decode(F.replace(folder, F.lit("+"), F.lit("%2B")))  # a plus sign in a path is no space
+
+
 def load_new_folders(
     spark: SparkSession, lake: Lake, root: str, name: str, fmt: str, options: LoadOptions = LoadOptions()
 ) -> list[str]:
@@ -35,7 +47,7 @@ def load_new_folders(
     if new:
         base = root.rstrip("/")
         rows = scan(spark, [f"{base}/{folder}" for folder in new], fmt, dataset.schema)
-        folder = F.regexp_extract(F.url_decode("_metadata.file_path"), f"({name}/.*)/[^/]*$", 1)
+        folder = _folder(F.col("_metadata.file_path"), name)
         named = dataset.clean(rows.withColumn(LOAD, folder), options)
         append_table(named, lake.table(dataset.layer, name), lake.fmt)
         loaded = spark.createDataFrame([(folder, uuid.uuid4().hex) for folder in new], "FOLDER_NAME string, UUID string")

@@ -133,6 +133,17 @@ def test_a_folder_is_loaded_once_even_after_a_stop_before_its_ledger_row(spark,
     assert read_table(spark, lake.table("gold", "lap_times")).count() == 8
 
 
+def test_folders_are_named_as_they_are_listed(spark, tmp_path):
+    lake, root = Lake(root=str(tmp_path / "lake"), prefix="t_names"), str(tmp_path / "raw zone")
+    laps = spark.createDataFrame([(1, 1, lap, 1, "1:30.000", 90000) for lap in range(4)], schemas.LAP_TIMES)
+    names = ["lap_times", "lap_times/2020", "lap_times/50% wet", "lap_times/old/lap_times/a+b"]
+    for rows, name in enumerate(names, 1):
+        laps.limit(rows).write.mode("append").option("header", True).csv(f"{root}/{name}")
+    assert sorted(incremental.load_new_folders(spark, lake, root, "lap_times", "csv")) == sorted(names)
+    folders = incremental.loaded_folders(spark, lake, "lap_times").collect()
+    assert sorted(map(tuple, folders)) == sorted((name, rows) for rows, name in enumerate(names, 1))
+
+
 def test_strict_loads_judge_a_clock_beside_a_bad_date(spark):
     races = spark.createDataFrame([(1, "2020-02-30", "10:00:00")], "raceId bigint, date string, time string")
     start = ingest.clean_races(races.withColumn("date", F.lit(None).cast("string")), ingest.LoadOptions(strict=True))
