@@ -23,6 +23,7 @@ from pitwall.plans.lake import LOAD, append_table
 from pitwall.streaming.changelog import batch_writer, current
 
 LAP_KEY = ["raceId", "driverId", "lap"]
+CAR = ["raceId", "driverId"]
 
 
 def read_files(
@@ -91,13 +92,16 @@ def dedup_laps(stream: DataFrame) -> Compared:
 
 
 def _laps_not_added(batch: DataFrame, batch_id: int, earlier: DataFrame | None, folder: str) -> DataFrame:
-    """The laps of a batch, each once, without those that earlier batches added."""
+    """The laps of a batch, each once, without those that earlier batches added.
+
+    A car's laps stay together, so that its repeated values take little room in the shuffle and the table.
+    """
     values = [c for c in batch.columns if c not in LAP_KEY]
     rows = batch.select(*LAP_KEY, F.struct(*values).alias("row"), F.lit(False).alias("known"))
     if earlier is not None:
         nothing = F.lit(None).cast(rows.schema["row"].dataType)
         rows = rows.unionByName(earlier.select(*LAP_KEY, nothing.alias("row"), F.lit(True).alias("known")))
-    laps = partition_by_rows(rows, LAP_KEY).groupBy(*LAP_KEY).agg(
+    laps = partition_by_rows(rows, CAR).groupBy(*LAP_KEY).agg(
         F.max("row").alias("row"), F.max("known").alias("known")
     )
     return laps.where(~F.col("known")).select(*LAP_KEY, "row.*").select(*batch.columns)
@@ -133,8 +137,5 @@ def run_changelog(
     )
 
 
-CAR = ["raceId", "driverId"]
-
-
 def latest_positions_table(spark: SparkSession, changelog: str) -> DataFrame:
     return current(spark, changelog, CAR, [*CAR, "last_lap", "position"])

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
 
+from pitwall.operators import partitioning
 from pitwall.plans.lake import Lake, append_table, create_layers, read_table
 from pitwall.sources import schemas
 from pitwall.streaming import laps, pits
@@ -70,6 +72,19 @@ def test_dedup_and_latest_positions_ignore_arrival_order(spark, tmp_path):
     assert latest == {(1, 1): (2, 1), (1, 2): (2, None)}
 
 
+def test_new_laps_of_a_car_stay_together(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(partitioning, "ROWS_PER_TASK", 50)
+    lap = lambda car, lap, ms=90000: (1, car, lap, 1, None, ms)
+    batch = [lap(car, n) for car in (*range(10), None) for n in (*range(20), None)]
+    batch += [lap(3, 4), lap(3, 5, 90001), lap(None, None, None)]  # a copy, a greater time, no time
+    earlier = _laps(spark, [lap(2, 7, 1), lap(None, 7), lap(99, 1)])
+    added = laps._laps_not_added(_laps(spark, batch), 1, earlier, str(tmp_path)).withColumn("task", F.spark_partition_id())
+    rows, tasks = added.drop("task").collect(), added.select("driverId", "task").distinct().collect()
+    expected = {lap(car, n, 90001 if (car, n) == (3, 5) else 90000) for car in (*range(10), None) for n in (*range(20), None)}
+    assert sorted(rows, key=str) == sorted(_laps(spark, expected - {lap(2, 7), lap(None, 7)}).collect(), key=str)
+    assert len(tasks) == 11 and len({r.task for r in tasks}) > 1
+
+
 def test_stops_and_laps_wait_for_each_other(spark, tmp_path):
     lake = Lake(root=str(tmp_path / "lake"), prefix="stream_p")
     create_layers(spark, lake, ["gold"])
